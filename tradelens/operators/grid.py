@@ -134,8 +134,11 @@ def grid_size_estimate(v_ik: DataFrame, v_ij: DataFrame, v_jk: DataFrame, cfg: M
     # The importer index is built over a set of at most MAX_BITSET_COUNTRIES names.
     index = importers.withColumn("idx", F.row_number().over(Window.orderBy("importer")) - 1)
     index = F.broadcast(
-        index.select("importer", (F.col("idx") / WORD_BITS).cast("int").alias("word"),
-                     F.shiftleft(F.lit(1).cast("long"), F.col("idx") % WORD_BITS).alias("bit"))
+        index.select(
+            "importer",
+            F.floor(F.col("idx") / WORD_BITS).cast("int").alias("word"),
+            F.expr(f"shiftleft(CAST(1 AS BIGINT), CAST(idx % {WORD_BITS} AS INT))").alias("bit"),
+        )
     )
     market_sets = (
         v_jk.join(index, "importer").groupBy(*s, "hs_code", "word").agg(F.bit_or("bit").alias("m_bits"))
