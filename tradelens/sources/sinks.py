@@ -7,8 +7,9 @@ Staged trade facts are Parquet partitioned by flow, year and reporter:
   rest alone;
 * ``write_append`` appends and keeps duplicates.
 
-Both ask adaptive execution to rebalance rows by the partition columns first: output
-files are grouped per partition, while a hot reporter is split over several tasks.
+Both first hash-partition rows by the partition columns and the source file: every
+file's rows go to one task, so each partition folder gets about one output file per
+delivered file, while the many files of a hot reporter spread over many tasks.
 """
 
 from __future__ import annotations
@@ -31,8 +32,9 @@ STAGED_COLUMNS = ("ref_year", "reporter", "flow", "partner", "hs_code", "value",
 
 
 def _partitioned(df: DataFrame, mode: str):
-    balanced = df.hint("rebalance", *STAGED_PARTITIONS)
-    return balanced.write.mode(mode).partitionBy(*STAGED_PARTITIONS)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*STAGED_PARTITIONS, *(["source_file"] if "source_file" in df.columns else [])]
+    return df.repartition(n, *keys).write.mode(mode).partitionBy(*STAGED_PARTITIONS)
 
 
 def write_replace(df: DataFrame, target: str) -> None:
