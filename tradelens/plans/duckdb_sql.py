@@ -385,3 +385,13 @@ t AS (SELECT country, hs_code, count(*) AS n FROM tariff_rates GROUP BY ALL)
 SELECT w.exporter, w.importer, w.hs_code, w.n_ik, coalesce(t.n, 0) AS n_tariff,
        w.n_ik * greatest(1, coalesce(t.n, 0)) AS row_weight
 FROM w LEFT JOIN t ON t.country = w.exporter AND t.hs_code = w.hs_code"""
+
+
+def _report_for_year(year: int) -> str:
+    body = _MODEL.replace("ref_year = 2021", f"ref_year = {year}")
+    return f"""SELECT * FROM (WITH {body}
+SELECT CAST({year} AS INTEGER) AS base_year, exporter, sum(potential) AS total_potential,
+       sum(unrealized) AS total_unrealized FROM report GROUP BY exporter)"""
+
+
+POTENTIAL_BY_BASE_YEAR = " UNION ALL ".join(_report_for_year(y) for y in range(2017, 2024))
