@@ -195,13 +195,18 @@ class PotentialModel:
     # -- grid -----------------------------------------------------------------------
     @cached_property
     def ik_side(self) -> DataFrame:
-        return self.supply_base.join(self.v_k, [*self.scope, "hs_code"])
+        """Exporter-product rows with every (i, k) indicator; written once as a stage since
+        both grid passes read it (it has one row per exporter and product)."""
+        return self._stage(self.supply_base.join(self.v_k, [*self.scope, "hs_code"]), "exporter_side")
 
     @cached_property
     def jk_side(self) -> DataFrame:
+        """Importer-product rows with every (j, k) indicator; staged like ``ik_side``."""
         if self.cfg.observed_all_records:
-            return self.importer_base
-        return self.importer_base.join(self.trade_by_exporter, [*self.scope, "importer", "hs_code"], "left")
+            side = self.importer_base
+        else:
+            side = self.importer_base.join(self.trade_by_exporter, [*self.scope, "importer", "hs_code"], "left")
+        return self._stage(side, "importer_side")
 
     @cached_property
     def partitions(self) -> int:
@@ -219,7 +224,7 @@ class PotentialModel:
     @cached_property
     def grid_lazy(self) -> DataFrame:
         cfg = self.cfg
-        pairs = self.pairs.join(self.s_ij, [*self.scope, *gr.PAIR], "left")
+        pairs = self._stage(self.pairs.join(self.s_ij, [*self.scope, *gr.PAIR], "left"), "pair_side")
         g = gr.bilateral_estimate(self._expand(pairs)).withColumn("t_ijk", F.col("t_ik"))
         g = gr.normalized_estimate(gr.market_statistics(g, cfg))
         if cfg.share_over_grid_rows:
