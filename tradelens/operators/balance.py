@@ -40,8 +40,9 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 def component_labels(rows: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Rows with a ``component`` label: the smallest node name reachable through rows,
     where a row connects its (importer, exporter) node and its (importer, product) node."""
-    pair_lab = rows.select(*PAIR).distinct().withColumn("lp", F.concat(F.lit("e:"), "exporter"))
-    mkt_lab = rows.select(*MARKET).distinct().withColumn("lm", F.concat(F.lit("p:"), "hs_code"))
+    # Node names are unique: the importer, a tag for the node kind, then the exporter or product.
+    pair_lab = rows.select(*PAIR).distinct().withColumn("lp", F.concat_ws("\u0000", "importer", F.lit("e"), "exporter"))
+    mkt_lab = rows.select(*MARKET).distinct().withColumn("lm", F.concat_ws("\u0000", "importer", F.lit("p"), "hs_code"))
     pair_lab, mkt_lab = _checkpoint(pair_lab), _checkpoint(mkt_lab)
     for _ in range(max_rounds):
         lab = rows.join(pair_lab, PAIR).join(mkt_lab, MARKET).withColumn("l", F.least("lp", "lm"))
