@@ -27,7 +27,9 @@ from tradelens.sources.tables import load_inputs, load_table, raw_lines
 RAW_TEXT = ("source_file", "line_no", *cl.RAW_NAMES)
 
 
-def model(spark: SparkSession, root: str, cfg: ModelConfig | None = None, materialize: bool = False) -> PotentialModel:
+def model(spark: SparkSession, root: str, cfg: ModelConfig | None = None, materialize: bool = True) -> PotentialModel:
+    """The model over a table folder. Materialized by default: the facts are scanned once
+    into a staged base aggregate that every marginal reads."""
     return PotentialModel(spark, load_inputs(spark, root), cfg or standard(), materialize=materialize)
 
 
@@ -332,7 +334,7 @@ def write_report(spark: SparkSession, report: DataFrame, label: str, csv: bool =
 
 def potential_report(spark: SparkSession, root: str) -> DataFrame:
     """Flagship: the full standard report for base year 2021 and target year 2026."""
-    m = model(spark, root, standard(), materialize=True)
+    m = model(spark, root, standard())
     return write_report(spark, m.report.select(*REPORT_COLUMNS), "potential-report")
 
 
