@@ -52,9 +52,9 @@ def select_trade_columns(df: DataFrame, passthrough: tuple[str, ...] = ("source_
     return df.select(*cols, *[c for c in passthrough if c in df.columns])
 
 
-def is_repeated_header(year: str | Column = "ref_year") -> Column:
+def is_repeated_header(year: str = "ref_year") -> Column:
     """True only for the exact header text; NULL years are not headers."""
-    return F.coalesce(F.col(year) == HEADER_YEAR if isinstance(year, str) else year == HEADER_YEAR, F.lit(False))
+    return F.coalesce(F.col(year) == HEADER_YEAR, F.lit(False))
 
 
 def any_missing(columns: tuple[str, ...] = PROJECTED_NAMES) -> Column:
@@ -88,16 +88,12 @@ def cast_trade_types(df: DataFrame, on_error: str = "drop", year: str = "ref_yea
     if on_error not in ("drop", "raise"):
         raise ValueError("on_error must be 'drop' or 'raise'")
     if on_error == "raise":
-        checked = F.when(unparseable(year, value), F.raise_error(F.lit("unparseable year or value")))
-        df = df.withColumn("_check", checked).drop("_check")
-        return df.withColumn(year, F.col(year).try_cast("double").cast("int")).withColumn(
-            value, F.col(value).cast("double")
-        )
-    return (
-        df.where(~unparseable(year, value))
-        .withColumn(year, parse_year(year))
-        .withColumn(value, parse_number(value))
-    )
+        # A filter keeps the check in the plan; it fails the task on the first bad line.
+        failed = F.when(unparseable(year, value), F.raise_error(F.lit("unparseable year or value")))
+        df = df.where(failed.isNull())
+    else:
+        df = df.where(~unparseable(year, value))
+    return df.withColumn(year, parse_year(year)).withColumn(value, parse_number(value))
 
 
 def keep_hs6(df: DataFrame, code: str = "hs_code") -> DataFrame:

@@ -62,7 +62,9 @@ def tariff_key_repeats(tariffs: DataFrame) -> DataFrame:
     )
 
 
-def country_lookup_coverage(facts: DataFrame, gdp: DataFrame, population: DataFrame, elasticity: DataFrame, geo: DataFrame, cfg) -> DataFrame:
+def country_lookup_coverage(
+    facts: DataFrame, gdp: DataFrame, population: DataFrame, elasticity: DataFrame, geo: DataFrame, cfg
+) -> DataFrame:
     """Per trading country (reporter or partner): which lookups have a row for it and
     whether the values the model needs are present."""
     countries = facts.select(F.col("reporter").alias("country")).union(
@@ -80,7 +82,7 @@ def country_lookup_coverage(facts: DataFrame, gdp: DataFrame, population: DataFr
         (elasticity, "elasticity", ["elasticity"]),
         (geo, "geo", ["lat", "lon"]),
     ):
-        out = out.join(F.broadcast(flag(df, name, needed)), "country", "left")
+        out = out.join(flag(df, name, needed), "country", "left")
     names = ("gdp", "population", "elasticity", "geo")
     usable = reduce(lambda a, b: a & b, [F.coalesce(F.col(f"ok_{n}"), F.lit(False)) for n in names])
     return out.select(

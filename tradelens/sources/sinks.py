@@ -15,7 +15,6 @@ delivered file, while the many files of a hot reporter spread over many tasks.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens.sources.tables import FACT_SCHEMA
@@ -119,6 +118,3 @@ def replace_jdbc_groups(
     merged.write.mode("errorifexists").parquet(scratch)
     write_jdbc(spark.read.parquet(scratch), url, table, mode="overwrite", batchsize=batchsize, truncate="true")
 
-
-def cast_like(df: DataFrame, schema: T.StructType) -> DataFrame:
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
