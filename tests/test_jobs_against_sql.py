@@ -68,6 +68,9 @@ CASES = {
     "top_exporters": q.TOP_EXPORTERS,
     "exporter_summary": q.EXPORTER_SUMMARY,
     "new_market_opportunities": q.NEW_MARKET_OPPORTUNITIES,
+    "potential_by_chapter": q.POTENTIAL_BY_CHAPTER,
+    "market_summary": q.MARKET_SUMMARY,
+    "potential_by_base_year": q.POTENTIAL_BY_BASE_YEAR,
     "literal_candidate_grid": q.LITERAL_CANDIDATE_GRID,
     "literal_row_weights": q.LITERAL_ROW_WEIGHTS,
 }

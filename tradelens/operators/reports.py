@@ -88,3 +88,26 @@ def unrealized_check(report: DataFrame) -> DataFrame:
         "holds",
         (F.col("n_positive") == 0) | (F.coalesce(F.col("max_unrealized_share"), F.lit(0.0)) < 1e-9),
     )
+
+
+def potential_by_chapter(report: DataFrame) -> DataFrame:
+    """Per exporter and HS chapter (the first two digits of the product code): products,
+    recorded trade, potential and unrealized potential."""
+    return report.groupBy("exporter", F.substring("hs_code", 1, 2).alias("chapter")).agg(
+        F.countDistinct("hs_code").alias("n_products"),
+        F.sum("trade_value").alias("total_trade"),
+        F.sum("potential").alias("total_potential"),
+        F.sum("unrealized").alias("total_unrealized"),
+    )
+
+
+def market_summary(report: DataFrame) -> DataFrame:
+    """Per importing market: how many exporters and products the model sees for it, the
+    recorded trade, the potential offered and the part still unrealized."""
+    return report.groupBy("importer").agg(
+        F.countDistinct("exporter").alias("n_exporters"),
+        F.countDistinct("hs_code").alias("n_products"),
+        F.sum("trade_value").alias("total_trade"),
+        F.sum("potential").alias("total_potential"),
+        F.sum("unrealized").alias("total_unrealized"),
+    )

@@ -364,6 +364,16 @@ FROM report GROUP BY ALL"""
 NEW_MARKET_OPPORTUNITIES = f"""WITH {_MODEL}
 SELECT exporter, importer, hs_code, potential FROM report WHERE trade_value IS NULL AND potential > 0"""
 
+POTENTIAL_BY_CHAPTER = f"""WITH {_MODEL}
+SELECT exporter, substr(hs_code, 1, 2) AS chapter, count(DISTINCT hs_code) AS n_products,
+       sum(trade_value) AS total_trade, sum(potential) AS total_potential, sum(unrealized) AS total_unrealized
+FROM report GROUP BY ALL"""
+
+MARKET_SUMMARY = f"""WITH {_MODEL}
+SELECT importer, count(DISTINCT exporter) AS n_exporters, count(DISTINCT hs_code) AS n_products,
+       sum(trade_value) AS total_trade, sum(potential) AS total_potential, sum(unrealized) AS total_unrealized
+FROM report GROUP BY ALL"""
+
 # -- literal profile -----------------------------------------------------------------------
 _LITERAL_GRID = f"""{_MARGINALS},
 cik AS (SELECT * FROM v_ik ORDER BY exporter, hs_code LIMIT 10000),

@@ -373,6 +373,14 @@ def new_market_opportunities(spark: SparkSession, root: str) -> DataFrame:
     return rp.new_market_opportunities(_report(spark, root))
 
 
+def potential_by_chapter(spark: SparkSession, root: str) -> DataFrame:
+    return rp.potential_by_chapter(_report(spark, root))
+
+
+def market_summary(spark: SparkSession, root: str) -> DataFrame:
+    return rp.market_summary(_report(spark, root))
+
+
 def potential_by_base_year(spark: SparkSession, root: str) -> DataFrame:
     cfg = standard(all_base_years=True, lookup_base_year=2021)
     return rp.potential_by_base_year(model(spark, root, cfg, materialize=True).report)

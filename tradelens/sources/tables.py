@@ -6,6 +6,7 @@ zeros and a changed file layout fails loudly instead of shifting columns.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -121,3 +122,24 @@ def with_side(df: DataFrame, source_col: str = "source_file") -> DataFrame:
     return df.withColumn(
         "side", F.when(F.col(source_col).startswith("exports/"), "exports").otherwise("imports")
     )
+
+
+def union_tables(spark: SparkSession, tables: list[str] | None = None, database: str | None = None, pattern: str | None = None) -> DataFrame:
+    """Concatenate catalog tables by column name, keeping duplicates.
+
+    ``tables`` names them; otherwise every table of ``database`` whose name matches the
+    regular expression ``pattern`` is taken, in name order (for per-reporter staging
+    tables kept in one database). All tables must have the same columns."""
+    import re
+
+    if tables is None:
+        found = spark.catalog.listTables(database) if database else spark.catalog.listTables()
+        names = sorted(t.name for t in found if pattern is None or re.fullmatch(pattern, t.name))
+        tables = [f"{database}.{n}" if database else n for n in names]
+    if not tables:
+        raise ValueError("no tables to union")
+    frames = [spark.table(t) for t in tables]
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
