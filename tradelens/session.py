@@ -36,24 +36,32 @@ def build_session(master: str | None = None, app_name: str = "tradelens", **conf
     return builder.getOrCreate()
 
 
+_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint directory). When
     neither is set and the session runs in local mode, a new folder is created and set;
     on a cluster a missing setting is an error, since a machine-local folder would not
-    survive the loss of an executor.
+    survive the loss of an executor. The answer is kept per application.
     """
     sc = spark.sparkContext
+    if sc.applicationId in _ROOTS:
+        return _ROOTS[sc.applicationId]
     root = sc.getConf().get(CHECKPOINT_KEY) or spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        root = sc.getCheckpointDir()
+    current = sc.getCheckpointDir()
+    if not root and current:
+        root = current.rstrip("/").rsplit("/", 1)[0]  # the context keeps its files one level down
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_KEY} must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="tradelens-checkpoint-")
-    sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    if not current:
+        sc.setCheckpointDir(root)
+    _ROOTS[sc.applicationId] = root.rstrip("/")
+    return _ROOTS[sc.applicationId]
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
