@@ -405,3 +405,68 @@ SELECT CAST({year} AS INTEGER) AS base_year, exporter, sum(potential) AS total_p
 
 
 POTENTIAL_BY_BASE_YEAR = " UNION ALL ".join(_report_for_year(y) for y in range(2017, 2024))
+
+# The literal report with the original SQL's repeated rows made physical: supply rows fan
+# out over the exporter's tariff rows (n_ik times each), the ease denominator sums over the
+# copies, and every recorded export of any year is joined on.
+POTENTIAL_REPORT_LITERAL_EXPANDED = f"""WITH {_LITERAL_GRID}, {_GROWTH},
+l1 AS (SELECT *, CASE WHEN v_k IS NULL OR v_k = 0 THEN 0 ELSE v_ik / v_k END AS gs,
+              CASE WHEN v_k IS NULL OR v_k = 0 THEN 0 ELSE v_ik * v_jk / v_k END AS ea FROM lgrid),
+l2 AS (SELECT *, sum(ea) OVER (PARTITION BY exporter, importer) AS s_ij FROM l1),
+l3 AS (SELECT *, gs * CASE WHEN s_ij IS NULL OR s_ij = 0 THEN 0 ELSE v_ij / s_ij END AS nt FROM l2),
+l4 AS (SELECT *, nt * v_jk AS v_eq2, sum(nt) OVER (PARTITION BY importer, hs_code) AS norm_jk,
+              count(*) OVER (PARTITION BY importer, hs_code) AS n_jk FROM l3),
+l5 AS (SELECT *, v_eq2 * CASE WHEN norm_jk IS NULL OR norm_jk = 0 THEN 0 ELSE 1 / norm_jk END AS v_ijk FROM l4),
+t3 AS (SELECT l5.*, gdp.g AS g_i FROM l5 JOIN gdp ON gdp.country = l5.exporter),
+t3m AS (SELECT *, CASE WHEN sum(v_ik * g_i) OVER (PARTITION BY hs_code) IS NULL OR sum(v_ik * g_i) OVER (PARTITION BY hs_code) = 0
+                       THEN 0 ELSE v_ik * g_i / sum(v_ik * g_i) OVER (PARTITION BY hs_code) END AS ms FROM t3),
+t5 AS (SELECT t3m.exporter, t3m.hs_code, t.tariff_pct,
+              avg(t.tariff_pct) OVER (PARTITION BY t3m.exporter, t3m.hs_code) AS t_ik,
+              avg(t.tariff_pct) OVER (PARTITION BY t3m.hs_code) AS t_k
+       FROM t3m LEFT JOIN tariff_rates t ON t.country = t3m.exporter AND t.hs_code = t3m.hs_code),
+gta AS (SELECT DISTINCT t5.exporter, t5.hs_code,
+              CASE WHEN 1 + t_k <> 0 AND isfinite(pow((1 + t_ik) / (1 + t_k), s.sigma))
+                   THEN pow((1 + t_ik) / (1 + t_k), s.sigma) END AS gta
+        FROM t5 LEFT JOIN substitution_elasticity s ON s.hs_code = t5.hs_code),
+mt AS (SELECT l5.exporter, l5.importer, l5.hs_code, s.sigma,
+              avg(t.tariff_pct) OVER (PARTITION BY l5.exporter, l5.importer, l5.hs_code) AS t_ijk,
+              avg(t.tariff_pct) OVER (PARTITION BY l5.importer, l5.hs_code) AS t_jk
+       FROM l5 LEFT JOIN tariff_rates t ON t.country = l5.exporter AND t.hs_code = l5.hs_code
+       LEFT JOIN substitution_elasticity s ON s.hs_code = l5.hs_code),
+mta AS (SELECT DISTINCT exporter, importer, hs_code,
+              CASE WHEN 1 + t_ijk <> 0 AND isfinite(pow((1 + t_jk) / (1 + t_ijk), sigma))
+                   THEN pow((1 + t_jk) / (1 + t_ijk), sigma) END AS mta FROM mt),
+geo_d AS (
+  SELECT p.exporter, p.importer,
+    CASE WHEN a.lat IS NULL OR a.lon IS NULL OR b.lat IS NULL OR b.lon IS NULL THEN NULL
+         WHEN a.lat = b.lat AND a.lon = b.lon THEN 0
+         ELSE 6371 * acos(greatest(-1, least(1,
+           cos(radians(a.lat)) * cos(radians(b.lat)) * cos(radians(b.lon) - radians(a.lon))
+           + sin(radians(a.lat)) * sin(radians(b.lat))))) END AS km
+  FROM (SELECT DISTINCT exporter, importer FROM l5) p
+  LEFT JOIN country_geo a ON a.country = p.exporter LEFT JOIN country_geo b ON b.country = p.importer),
+dist AS (SELECT l5.exporter, l5.importer, l5.hs_code, CASE WHEN km > 0 THEN ln(km) END AS ld
+         FROM l5 JOIN geo_d USING (exporter, importer)),
+df AS (SELECT *, exp(-abs(avg(ld) OVER (PARTITION BY importer, hs_code) - ld)) AS dist_factor FROM dist),
+mk AS (
+  SELECT DISTINCT l5.importer, l5.hs_code,
+    CASE WHEN p.p IS NULL OR p.p = 0 THEN 0
+         WHEN g.g IS NULL OR e.elasticity IS NULL THEN NULL
+         WHEN isfinite(l5.n_jk * l5.v_jk * pow(g.g / p.p, e.elasticity) * p.p)
+         THEN l5.n_jk * l5.v_jk * pow(g.g / p.p, e.elasticity) * p.p END AS m_jk
+  FROM l5 LEFT JOIN gdp g ON g.country = l5.importer LEFT JOIN pop p ON p.country = l5.importer
+  LEFT JOIN revenue_elasticity e ON e.country = l5.importer),
+rows3 AS (
+  SELECT t3m.exporter, t3m.importer, t3m.hs_code, t3m.ms, gta.gta, t3m.v_ijk, mta.mta, mk.m_jk,
+         mk.m_jk * mta.mta * df.dist_factor AS demand
+  FROM t3m JOIN gta USING (exporter, hs_code) JOIN mta USING (exporter, importer, hs_code)
+  JOIN mk USING (importer, hs_code) JOIN df USING (exporter, importer, hs_code)),
+copies AS (SELECT rows3.* FROM rows3 JOIN t5 USING (exporter, hs_code)),
+eased AS (SELECT *, sum(ms * demand) OVER (PARTITION BY exporter, importer) AS ease_denominator FROM copies),
+pot AS (SELECT *, CASE WHEN ease_denominator IS NULL OR ease_denominator = 0 THEN 0 ELSE v_ijk / ease_denominator END AS ease
+        FROM eased),
+fin AS (SELECT *, ms * demand * ease AS potential FROM pot),
+recs AS (SELECT reporter AS exporter, partner AS importer, hs_code, value AS trade_value FROM flows WHERE flow = 'Export')
+SELECT fin.exporter, fin.importer, fin.hs_code, ms, gta, v_ijk, mta, m_jk, demand, ease_denominator, ease, potential,
+       potential - CASE WHEN v_ijk < potential THEN v_ijk ELSE potential END AS unrealized, recs.trade_value
+FROM fin LEFT JOIN recs USING (exporter, importer, hs_code)"""
