@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tradelens.operators.balance import balanced_bilateral_estimate
+from tradelens.operators.balance import balanced_bilateral_estimate, component_ids
 
 SCHEMA = "exporter string, importer string, hs_code string, v_eq2 double, v_ij double, v_jk double"
 
@@ -36,3 +36,57 @@ def test_fit_matches_numpy(spark):
             assert r.converged and r.v_fit == pytest.approx(expected[a, b], rel=1e-5)
     assert out[("A", "K", "p")].v_fit is None and not out[("A", "K", "p")].converged
     assert ("A", "K", "q") not in out  # only rows with a positive bilateral estimate are fitted
+
+
+def bfs_components(edges, n_exporters, n_products):
+    adjacent = {n: set() for n in range(n_exporters + n_products)}
+    for e, p in edges:
+        adjacent[e].add(n_exporters + p)
+        adjacent[n_exporters + p].add(e)
+    smallest = {}
+    for start in sorted(adjacent):
+        if start in smallest:
+            continue
+        todo, seen = [start], {start}
+        while todo:
+            node = todo.pop()
+            for nxt in adjacent[node] - seen:
+                seen.add(nxt)
+                todo.append(nxt)
+        for node in seen:
+            smallest[node] = start
+    return [smallest[e] for e, _ in edges]
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_component_ids_match_search(seed):
+    rng = np.random.default_rng(seed)
+    n_e, n_p = int(rng.integers(1, 12)), int(rng.integers(1, 30))
+    n_edges = int(rng.integers(1, 40))
+    edges = list({(int(rng.integers(n_e)), int(rng.integers(n_p))) for _ in range(n_edges)})
+    got = component_ids(np.array([e for e, _ in edges]), np.array([p for _, p in edges]), n_e, n_p)
+    assert list(got) == bfs_components(edges, n_e, n_p)
+
+
+def test_long_chain_is_one_component():
+    # exporter t links product t and t + 1: one component whose diameter grows with n
+    n = 500
+    e = np.repeat(np.arange(n), 2)
+    p = np.stack([np.arange(n), np.arange(n) + 1], axis=1).ravel()
+    assert set(component_ids(e[::-1], p[::-1], n, n + 1)) == {0}
+
+
+def test_components_within_one_importer_fit_separately(spark):
+    # Importer J splits into {A, B} x {p} (totals agree: 3 + 5 = 8) and {C} x {q, r}
+    # (pair total 10, market totals 4 + 4 = 8: no fit).
+    rows = [
+        ("A", "J", "p", 1.0, 3.0, 8.0),
+        ("B", "J", "p", 1.0, 5.0, 8.0),
+        ("C", "J", "q", 2.0, 10.0, 4.0),
+        ("C", "J", "r", 1.0, 10.0, 4.0),
+    ]
+    out = {(r.exporter, r.hs_code): r for r in balanced_bilateral_estimate(spark, spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert out[("A", "p")].converged and out[("A", "p")].v_fit == pytest.approx(3.0)
+    assert out[("B", "p")].converged and out[("B", "p")].v_fit == pytest.approx(5.0)
+    for k in ("q", "r"):
+        assert out[("C", k)].v_fit is None and not out[("C", k)].converged

@@ -6,10 +6,13 @@ group (i, j) and the market group (j, k), so the problem splits into connected
 components (always within one importer). A fit exists only where a component's pair
 totals and market totals agree, so:
 
-1. Rows with ``v_eq2 > 0`` and positive margins are labelled with their component by
-   min-label propagation (a few aggregation rounds over the rows).
-2. Components whose totals disagree by more than the tolerance have no fit (NULL).
-3. The remaining rows are fitted by alternating updates ``b = v_jk / sum_i v_eq2 * a``
+1. Rows with ``v_eq2 > 0`` and positive margins are grouped by importer (one shuffle);
+   within each importer the components of the exporter-product graph are found with a
+   vectorized NumPy label propagation, and components whose totals disagree by more than
+   the tolerance are dropped (they have no fit, so their rows stay NULL). An importer's
+   rows are its distinct (exporter, product) cells, so a group is bounded by the number
+   of countries times the number of six-digit products, however much data is read.
+2. The remaining rows are fitted by alternating updates ``b = v_jk / sum_i v_eq2 * a``
    and ``a = v_ij / sum_k v_eq2 * b``. The rows are materialized once; each round only
    the factor tables (one row per pair or market) are rewritten and checkpointed, so the
    lineage never grows. The loop stops when every market margin holds (pair margins hold
@@ -20,6 +23,8 @@ The driver only receives one number per round (the largest relative margin error
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +32,8 @@ from tradelens.session import checkpoint_root
 
 PAIR = ["exporter", "importer"]
 MARKET = ["importer", "hs_code"]
+ROW_COLUMNS = ["exporter", "importer", "hs_code", "v_eq2", "v_ij", "v_jk"]
+ROW_SCHEMA = "exporter string, importer string, hs_code string, v_eq2 double, v_ij double, v_jk double"
 
 
 def _rel_err(actual, target):
@@ -37,34 +44,47 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def component_labels(rows: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Rows with a ``component`` label: the smallest node name reachable through rows,
-    where a row connects its (importer, exporter) node and its (importer, product) node."""
-    # Node names are unique: the importer, a tag for the node kind, then the exporter or product.
-    pair_lab = rows.select(*PAIR).distinct().withColumn("lp", F.concat_ws("\u0000", "importer", F.lit("e"), "exporter"))
-    mkt_lab = rows.select(*MARKET).distinct().withColumn("lm", F.concat_ws("\u0000", "importer", F.lit("p"), "hs_code"))
-    pair_lab, mkt_lab = _checkpoint(pair_lab), _checkpoint(mkt_lab)
-    for _ in range(max_rounds):
-        lab = rows.join(pair_lab, PAIR).join(mkt_lab, MARKET).withColumn("l", F.least("lp", "lm"))
-        new_pair = _checkpoint(lab.groupBy(*PAIR).agg(F.min("l").alias("lp")))
-        new_mkt = _checkpoint(lab.groupBy(*MARKET).agg(F.min("l").alias("lm")))
-        changed = (
-            new_pair.join(pair_lab.withColumnRenamed("lp", "old"), PAIR).where(F.col("lp") != F.col("old")).limit(1).count()
-            + new_mkt.join(mkt_lab.withColumnRenamed("lm", "old"), MARKET).where(F.col("lm") != F.col("old")).limit(1).count()
-        )
-        pair_lab, mkt_lab = new_pair, new_mkt
-        if changed == 0:
-            break
-    return rows.join(pair_lab, PAIR).withColumnRenamed("lp", "component")
+def component_ids(exporter_idx: np.ndarray, product_idx: np.ndarray, n_exporters: int, n_products: int) -> np.ndarray:
+    """Component of each edge of a bipartite graph, as the smallest node id it reaches.
+
+    Exporters are nodes ``0 .. n_exporters - 1`` and products follow them. Each pass
+    pulls both ends of every edge down to their smaller label and then shortcuts labels
+    to their own labels (pointer jumping), until nothing changes."""
+    u = exporter_idx.astype(np.int64)
+    v = product_idx.astype(np.int64) + n_exporters
+    label = np.arange(n_exporters + n_products, dtype=np.int64)
+    while True:
+        low = np.minimum(label[u], label[v])
+        before = label.copy()
+        np.minimum.at(label, u, low)
+        np.minimum.at(label, v, low)
+        while True:
+            jumped = label[label]
+            if np.array_equal(jumped, label):
+                break
+            label = jumped
+        if np.array_equal(label, before):
+            return label[u]
+
+
+def feasible_component_rows(rows: pd.DataFrame, tol: float) -> pd.DataFrame:
+    """The rows of one importer whose component has equal pair and market totals."""
+    e_codes, exporters = pd.factorize(rows["exporter"])
+    p_codes, products = pd.factorize(rows["hs_code"])
+    comp = component_ids(e_codes, p_codes, len(exporters), len(products))
+    # Each pair total and each market total counts once per component.
+    pair_tot = pd.Series(rows["v_ij"].to_numpy()).groupby([comp, e_codes]).first().groupby(level=0).sum()
+    mkt_tot = pd.Series(rows["v_jk"].to_numpy()).groupby([comp, p_codes]).first().groupby(level=0).sum()
+    ok = (pair_tot - mkt_tot).abs() <= tol * mkt_tot.abs()
+    return rows[np.isin(comp, ok.index[ok.to_numpy()])]
 
 
 def feasible_rows(rows: DataFrame, tol: float) -> DataFrame:
     """Rows of components whose pair totals and market totals agree within ``tol``."""
-    labelled = component_labels(rows)
-    pair_tot = labelled.dropDuplicates(["component", *PAIR]).groupBy("component").agg(F.sum("v_ij").alias("pt"))
-    mkt_tot = labelled.dropDuplicates(["component", *MARKET]).groupBy("component").agg(F.sum("v_jk").alias("mt"))
-    ok = pair_tot.join(mkt_tot, "component").where(_rel_err(F.col("pt"), F.col("mt")) <= tol).select("component")
-    return labelled.join(ok, "component", "left_semi").drop("component")
+    return rows.select(*ROW_COLUMNS).groupBy("importer").applyInPandas(
+        lambda pdf: feasible_component_rows(pdf, tol), ROW_SCHEMA
+    )
+
 
 
 def balanced_bilateral_estimate(
