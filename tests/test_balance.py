@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tradelens.operators.balance import balanced_bilateral_estimate, component_ids
+from tradelens.operators.balance import balanced_bilateral_estimate, component_ids, fit_diagnostics
 
 SCHEMA = "exporter string, importer string, hs_code string, v_eq2 double, v_ij double, v_jk double"
 
@@ -90,3 +90,20 @@ def test_components_within_one_importer_fit_separately(spark):
     assert out[("B", "p")].converged and out[("B", "p")].v_fit == pytest.approx(5.0)
     for k in ("q", "r"):
         assert out[("C", k)].v_fit is None and not out[("C", k)].converged
+
+
+def test_fit_diagnostics_count_components(spark):
+    rows = [
+        ("A", "J", "p", 1.0, 3.0, 8.0),
+        ("B", "J", "p", 1.0, 5.0, 8.0),
+        ("C", "J", "q", 2.0, 10.0, 4.0),
+        ("C", "J", "r", 1.0, 10.0, 4.0),
+        ("C", "J", "s", 0.0, 10.0, 4.0),  # no bilateral estimate: not a row to fit
+        ("A", "K", "p", 1.0, 0.0, 2.0),  # zero pair total: not a row to fit
+    ]
+    out = fit_diagnostics(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert len(out) == 1
+    r = out[0]
+    assert (r.importer, r.fit_rows, r.components, r.fittable_components, r.fittable_rows) == ("J", 4, 2, 1, 2)
+    assert r.pair_total == pytest.approx(18.0) and r.market_total == pytest.approx(16.0)
+    assert r.relative_gap == pytest.approx(2.0 / 16.0)

@@ -67,15 +67,25 @@ def component_ids(exporter_idx: np.ndarray, product_idx: np.ndarray, n_exporters
             return label[u]
 
 
-def feasible_component_rows(rows: pd.DataFrame, tol: float) -> pd.DataFrame:
-    """The rows of one importer whose component has equal pair and market totals."""
+def _component_totals(rows: pd.DataFrame):
+    """Component of each row of one importer, and each component's pair and market totals
+    (each pair total and each market total counted once per component)."""
     e_codes, exporters = pd.factorize(rows["exporter"])
     p_codes, products = pd.factorize(rows["hs_code"])
     comp = component_ids(e_codes, p_codes, len(exporters), len(products))
-    # Each pair total and each market total counts once per component.
     pair_tot = pd.Series(rows["v_ij"].to_numpy()).groupby([comp, e_codes]).first().groupby(level=0).sum()
     mkt_tot = pd.Series(rows["v_jk"].to_numpy()).groupby([comp, p_codes]).first().groupby(level=0).sum()
-    ok = (pair_tot - mkt_tot).abs() <= tol * mkt_tot.abs()
+    return comp, pair_tot, mkt_tot
+
+
+def _fittable(pair_tot: pd.Series, mkt_tot: pd.Series, tol: float) -> pd.Series:
+    return (pair_tot - mkt_tot).abs() <= tol * mkt_tot.abs()
+
+
+def feasible_component_rows(rows: pd.DataFrame, tol: float) -> pd.DataFrame:
+    """The rows of one importer whose component has equal pair and market totals."""
+    comp, pair_tot, mkt_tot = _component_totals(rows)
+    ok = _fittable(pair_tot, mkt_tot, tol)
     return rows[np.isin(comp, ok.index[ok.to_numpy()])]
 
 
@@ -86,6 +96,39 @@ def feasible_rows(rows: DataFrame, tol: float) -> DataFrame:
     )
 
 
+DIAGNOSTICS_SCHEMA = (
+    "importer string, fit_rows long, components long, fittable_components long, fittable_rows long, "
+    "pair_total double, market_total double, relative_gap double"
+)
+
+
+def component_summary(rows: pd.DataFrame, tol: float) -> pd.DataFrame:
+    """One line for one importer: its components, how many can be fitted, and the gap
+    between its pair totals and its market totals."""
+    comp, pair_tot, mkt_tot = _component_totals(rows)
+    ok = _fittable(pair_tot, mkt_tot, tol)
+    pair_total, market_total = float(pair_tot.sum()), float(mkt_tot.sum())
+    return pd.DataFrame(
+        {
+            "importer": [rows["importer"].iloc[0]],
+            "fit_rows": [len(rows)],
+            "components": [len(pair_tot)],
+            "fittable_components": [int(ok.sum())],
+            "fittable_rows": [int(np.isin(comp, ok.index[ok.to_numpy()]).sum())],
+            "pair_total": [pair_total],
+            "market_total": [market_total],
+            "relative_gap": [abs(pair_total - market_total) / market_total],
+        }
+    )
+
+
+def fit_diagnostics(grid: DataFrame, tol: float = 1e-6) -> DataFrame:
+    """Per importer with rows to fit (``v_eq2 > 0`` and positive margins): the number of
+    rows and components, the components (and their rows) whose totals agree so that a
+    fit exists, and the importer's summed pair totals against its summed market totals."""
+    rows = grid.where((F.col("v_eq2") > 0) & (F.col("v_ij") > 0) & (F.col("v_jk") > 0)).select(*ROW_COLUMNS)
+    return rows.groupBy("importer").applyInPandas(lambda pdf: component_summary(pdf, tol), DIAGNOSTICS_SCHEMA)
+
 
 def balanced_bilateral_estimate(
     spark: SparkSession,

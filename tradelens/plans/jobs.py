@@ -18,6 +18,7 @@ from tradelens.operators import grid as gr
 from tradelens.operators import marginals as mg
 from tradelens.operators import reports as rp
 from tradelens.operators.balance import balanced_bilateral_estimate as fit_balanced
+from tradelens.operators.balance import fit_diagnostics
 from tradelens.plans import loading as ld
 from tradelens.plans.model import REPORT_COLUMNS, PotentialModel
 from tradelens.session import new_work_dir
@@ -198,6 +199,12 @@ def balanced_bilateral_estimate(spark: SparkSession, root: str) -> DataFrame:
     return fit_balanced(spark, m.grid.select(*GRID_KEY, "v_eq2", "v_ij", "v_jk"))
 
 
+def balanced_fit_diagnostics(spark: SparkSession, root: str) -> DataFrame:
+    """Why the balanced estimate is empty where it is: per importer, its components and
+    the gap between its pair totals (exporters' reports) and market totals (its own)."""
+    return fit_diagnostics(model(spark, root).grid.select(*GRID_KEY, "v_eq2", "v_ij", "v_jk"))
+
+
 # -- lookups -------------------------------------------------------------------------
 def lookup_validation(spark: SparkSession, root: str) -> DataFrame:
     return cv.lookup_validation(load_inputs(spark, root).lookups())
