@@ -5,12 +5,14 @@ from tradelens.config import literal
 from tradelens.plans import duckdb_sql as q
 from tradelens.plans import jobs
 
-COLUMNS = ["exporter", "importer", "hs_code", "ms", "gta", "v_ijk", "mta", "m_jk", "demand",
-           "ease_denominator", "ease", "potential", "unrealized", "trade_value"]
-
 
 def test_literal_report_expands_to_sql_rows(spark, sf_small):
     report = jobs.model(spark, sf_small, literal()).report
-    actual = spark_rows(jobs.expand_rows(report).select(*COLUMNS))
+    actual = spark_rows(jobs.expand_rows(report).select(*jobs.EXPANDED_COLUMNS))
     expected = run_sql(sf_small, q.POTENTIAL_REPORT_LITERAL_EXPANDED)
     assert_same_rows(actual, expected)
+
+
+def test_expanded_report_job_equals_sql(spark, sf_small):
+    actual = spark_rows(jobs.potential_report_expanded(spark, sf_small))
+    assert_same_rows(actual, run_sql(sf_small, q.POTENTIAL_REPORT_LITERAL_EXPANDED))

@@ -352,6 +352,22 @@ def potential_report_literal(spark: SparkSession, root: str) -> DataFrame:
     return write_report(spark, m.report, "potential-report-literal")
 
 
+# Columns of the original SQL's final table.
+EXPANDED_COLUMNS = (
+    "exporter", "importer", "hs_code", "ms", "gta", "v_ijk", "mta", "m_jk", "demand",
+    "ease_denominator", "ease", "potential", "unrealized", "trade_value",
+)
+
+
+def potential_report_expanded(spark: SparkSession, root: str) -> DataFrame:
+    """The literal report with every row repeated ``row_weight`` times: the rows the
+    original SQL's final table holds, so its row count and sums can be set beside it.
+    The copies are made by a narrow explode (no shuffle); each row's weight is bounded
+    by the importers of its exporter-product times its repeated tariff keys."""
+    m = model(spark, root, literal(), materialize=True)
+    return expand_rows(m.report).select(*EXPANDED_COLUMNS)
+
+
 def literal_unrealized_check(spark: SparkSession, root: str) -> DataFrame:
     return rp.unrealized_check(model(spark, root, literal()).report)
 
