@@ -76,3 +76,28 @@ def test_running_totals_survive_restart(spark, tmp_path):
     ingest.stream_reporter_totals(spark, landing, totals, checkpoint)
     rows = [tuple(r) for r in spark.read.parquet(totals).collect()]
     assert rows == [("A", "Export", 2021, 2, 3.0)]
+
+
+def test_staged_write_splits_only_the_hot_group(spark, tmp_path):
+    # A hot reporter-year of many rows and many small groups of a few rows each.
+    hot = [(2021, "Hot", "Export", f"P{n % 50}", f"{n % 900000:06d}", float(n), f"exports/hot_{n % 40}.csv")
+           for n in range(60000)]
+    small = [(2017 + n % 7, f"R{n}", "Export", "P", "010121", 1.0, f"exports/r{n}.csv") for n in range(30)]
+    rows = spark.createDataFrame(hot + small, "ref_year int, reporter string, flow string, partner string, "
+                                 "hs_code string, value double, source_file string")
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "64k")
+    try:
+        target = str(tmp_path / "staged")
+        sinks.write_append(rows, target)
+    finally:
+        spark.conf.set(key, before)
+
+    def files(folder):
+        return [f for f in os.listdir(folder) if f.endswith(".parquet")]
+
+    assert len(files(os.path.join(target, "flow=Export", "ref_year=2021", "reporter=Hot"))) > 1
+    for n in range(30):
+        assert len(files(os.path.join(target, "flow=Export", f"ref_year={2017 + n % 7}", f"reporter=R{n}"))) == 1
+    assert sinks.read_staged(spark, target).count() == len(hot) + len(small)

@@ -27,13 +27,22 @@ DEFAULT_CONF = {
 }
 
 
+# Partition discovery lists folders in at most this many tasks per core; Spark's default
+# of one task per folder turns a staged table's thousands of small folders into as many tasks.
+DISCOVERY_KEY = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+DISCOVERY_TASKS_PER_CORE = 2
+
+
 def build_session(master: str | None = None, app_name: str = "tradelens", **conf: str) -> SparkSession:
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     for key, value in {**DEFAULT_CONF, **conf}.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    session = builder.getOrCreate()
+    if DISCOVERY_KEY not in conf:
+        session.conf.set(DISCOVERY_KEY, str(DISCOVERY_TASKS_PER_CORE * session.sparkContext.defaultParallelism))
+    return session
 
 
 _ROOTS: dict[str, str] = {}

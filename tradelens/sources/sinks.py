@@ -7,9 +7,11 @@ Staged trade facts are Parquet partitioned by flow, year and reporter:
   rest alone;
 * ``write_append`` appends and keeps duplicates.
 
-Both first hash-partition rows by the partition columns and the source file: every
-file's rows go to one task, so each partition folder gets about one output file per
-delivered file, while the many files of a hot reporter spread over many tasks.
+Both first rebalance rows on the partition columns: with adaptive execution each small
+(flow, year, reporter) group goes to one task and so becomes one file, while a group larger
+than the advisory partition size (a hot reporter-year) is split over several tasks and
+files. Without adaptive execution rows are hash-partitioned by the partition columns and
+the source file instead, so a hot reporter's many files still spread over many tasks.
 """
 
 from __future__ import annotations
@@ -31,9 +33,13 @@ STAGED_COLUMNS = ("ref_year", "reporter", "flow", "partner", "hs_code", "value",
 
 
 def _partitioned(df: DataFrame, mode: str):
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = [*STAGED_PARTITIONS, *(["source_file"] if "source_file" in df.columns else [])]
-    return df.repartition(n, *keys).write.mode(mode).partitionBy(*STAGED_PARTITIONS)
+    conf = df.sparkSession.conf
+    if conf.get("spark.sql.adaptive.enabled", "true").lower() == "true":
+        spread = df.hint("rebalance", *STAGED_PARTITIONS)
+    else:
+        keys = [*STAGED_PARTITIONS, *(["source_file"] if "source_file" in df.columns else [])]
+        spread = df.repartition(int(conf.get("spark.sql.shuffle.partitions")), *keys)
+    return spread.write.mode(mode).partitionBy(*STAGED_PARTITIONS)
 
 
 def write_replace(df: DataFrame, target: str) -> None:
