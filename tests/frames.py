@@ -35,7 +35,7 @@ def _key(v):
 
 
 def _rows(df: pd.DataFrame) -> list[tuple]:
-    rows = [tuple(None if (x is None or (isinstance(x, float) and math.isnan(x)) or x is pd.NaT) else x for x in r)
+    rows = [tuple(None if (x is None or (isinstance(x, float) and math.isnan(x)) or x is pd.NaT or x is pd.NA) else x for x in r)
             for r in df.itertuples(index=False, name=None)]
     return sorted(rows, key=lambda r: tuple(_key(v) for v in r))
 

@@ -71,6 +71,7 @@ CASES = {
     "potential_by_chapter": q.POTENTIAL_BY_CHAPTER,
     "market_summary": q.MARKET_SUMMARY,
     "potential_by_base_year": q.POTENTIAL_BY_BASE_YEAR,
+    "potential_shift_by_base_year": q.POTENTIAL_SHIFT_BY_BASE_YEAR,
     "literal_candidate_grid": q.LITERAL_CANDIDATE_GRID,
     "literal_row_weights": q.LITERAL_ROW_WEIGHTS,
 }

@@ -70,6 +70,22 @@ def potential_by_base_year(report: DataFrame) -> DataFrame:
     )
 
 
+def potential_shift(by_year: DataFrame) -> DataFrame:
+    """Per exporter and base year, its total potential beside that of its previous modelled
+    base year and the change between them (NULL in its first year). The window holds one
+    exporter's base years only."""
+    w = Window.partitionBy("exporter").orderBy("base_year")
+    previous = F.lag("total_potential").over(w)
+    return by_year.select(
+        "exporter",
+        "base_year",
+        "total_potential",
+        F.lag("base_year").over(w).alias("previous_base_year"),
+        previous.alias("previous_potential"),
+        (F.col("total_potential") - previous).alias("potential_change"),
+    )
+
+
 def unrealized_check(report: DataFrame) -> DataFrame:
     """One row that tests whether unrealized potential is zero or NULL on every row, with
     the counts behind the verdict and the largest value seen."""

@@ -406,6 +406,12 @@ SELECT CAST({year} AS INTEGER) AS base_year, exporter, sum(potential) AS total_p
 
 POTENTIAL_BY_BASE_YEAR = " UNION ALL ".join(_report_for_year(y) for y in range(2017, 2024))
 
+POTENTIAL_SHIFT_BY_BASE_YEAR = f"""
+SELECT exporter, base_year, total_potential, lag(base_year) OVER w AS previous_base_year,
+       lag(total_potential) OVER w AS previous_potential,
+       total_potential - lag(total_potential) OVER w AS potential_change
+FROM ({POTENTIAL_BY_BASE_YEAR}) WINDOW w AS (PARTITION BY exporter ORDER BY base_year)"""
+
 # The literal report with the original SQL's repeated rows made physical: supply rows fan
 # out over the exporter's tariff rows (n_ik times each), the ease denominator sums over the
 # copies, and every recorded export of any year is joined on.

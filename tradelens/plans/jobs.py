@@ -409,6 +409,11 @@ def potential_by_base_year(spark: SparkSession, root: str) -> DataFrame:
     return rp.potential_by_base_year(model(spark, root, cfg, materialize=True).report)
 
 
+def potential_shift_by_base_year(spark: SparkSession, root: str) -> DataFrame:
+    """How each exporter's total potential moves from one base year to the next."""
+    return rp.potential_shift(potential_by_base_year(spark, root))
+
+
 def expand_rows(report: DataFrame) -> DataFrame:
     """Repeat each literal report row ``row_weight`` times, as the original SQL emits it."""
     return report.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("row_weight").cast("int")))).drop("_copy")
