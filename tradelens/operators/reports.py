@@ -88,7 +88,7 @@ def potential_shift(by_year: DataFrame) -> DataFrame:
 
 def unrealized_check(report: DataFrame) -> DataFrame:
     """One row that tests whether unrealized potential is zero or NULL on every row, with
-    the counts behind the verdict and the largest value seen."""
+    the counts behind the answer and the largest value seen."""
     u = F.col("unrealized")
     return report.agg(
         F.count(F.lit(1)).alias("n_rows"),
