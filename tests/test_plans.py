@@ -10,6 +10,7 @@ from tradelens.config import literal, standard
 from tradelens.operators.coverage import LookupRejected
 from tradelens.plans import jobs
 from tradelens.plans.model import PotentialModel
+from tradelens.session import DISCOVERY_KEY, DISCOVERY_TASKS_PER_CORE
 
 
 def plan_text(df) -> str:
@@ -61,3 +62,9 @@ def test_results_do_not_depend_on_partitioning(spark):
     for x, y in zip(a, b):
         assert x[:3] == y[:3]
         assert all(u == pytest.approx(v, rel=1e-9) for u, v in zip(x[3:], y[3:]) if u is not None)
+
+
+def test_session_batches_partition_discovery(spark):
+    # Folder listing runs in at most a few tasks per core, not one task per partition folder.
+    expected = DISCOVERY_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    assert spark.conf.get(DISCOVERY_KEY) == str(expected)
