@@ -40,7 +40,7 @@ def build_session(master: str | None = None, app_name: str = "tradelens", **conf
     for key, value in {**DEFAULT_CONF, **conf}.items():
         builder = builder.config(key, value)
     session = builder.getOrCreate()
-    if DISCOVERY_KEY not in conf:
+    if DISCOVERY_KEY not in conf and not session.sparkContext.getConf().contains(DISCOVERY_KEY):
         session.conf.set(DISCOVERY_KEY, str(DISCOVERY_TASKS_PER_CORE * session.sparkContext.defaultParallelism))
     return session
 
