@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tradelens.llm import mixing, multi_index, packing, personal_data, secrets, toxicity, url_filters, voronoi
 from tradelens.llm import near_duplicates as near
+from tradelens.llm import repeated_passages as passages
 from tradelens.llm.tables import read_table
 
 HELD_OUT = 2
@@ -62,3 +63,8 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's address is allowed or blocked."""
     return url_filters.judge_pages(read_table(spark, root, "pages"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages that occur elsewhere too."""
+    return passages.repeated_passages(read_table(spark, root, "documents"))

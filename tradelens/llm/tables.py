@@ -6,10 +6,13 @@ Intermediate results are Parquet tables in the shared folder named by
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.session import new_work_dir
+from tradelens.session import new_work_dir, remove_work_dir
 
 # The white space that separates words: space and the control characters tab to return.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -19,11 +22,38 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+_OPEN: list[list[str]] = []
+
+
 def stage(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to a new folder of its own and read it back."""
-    path = f"{new_work_dir(df.sparkSession, label)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write ``df`` to a new folder of its own and read it back. Inside an operator marked
+    with ``own_stages``, the folder goes when the operator returns."""
+    folder = new_work_dir(df.sparkSession, label)
+    if _OPEN:
+        _OPEN[-1].append(folder)
+    df.write.parquet(f"{folder}/rows")
+    return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
+
+
+def own_stages(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Write the operator's result and then remove all folders it made on the way, so that
+    disks hold no more than one operator needs at a time."""
+
+    @wraps(operator)
+    def run(*args, **options) -> DataFrame:
+        _OPEN.append([])
+        made = _OPEN[-1]
+        try:
+            result = operator(*args, **options)
+            _OPEN.pop()
+            return stage(result, operator.__name__)
+        finally:
+            if _OPEN and _OPEN[-1] is made:
+                _OPEN.pop()
+            for folder in made:
+                remove_work_dir(SparkSession.active(), folder)
+
+    return run
 
 
 def row_key(*columns: str) -> Column:
