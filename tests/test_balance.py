@@ -107,3 +107,19 @@ def test_fit_diagnostics_count_components(spark):
     assert (r.importer, r.fit_rows, r.components, r.fittable_components, r.fittable_rows) == ("J", 4, 2, 1, 2)
     assert r.pair_total == pytest.approx(18.0) and r.market_total == pytest.approx(16.0)
     assert r.relative_gap == pytest.approx(2.0 / 16.0)
+
+
+def fit(spark, rows):
+    grid = spark.createDataFrame(rows, "exporter string, importer string, hs_code string, v_eq2 double, v_ij double, v_jk double")
+    return {(r.exporter, r.hs_code): (r.v_fit, r.converged) for r in balanced_bilateral_estimate(spark, grid, max_rounds=60).collect()}
+
+
+def test_both_margins_hold_before_the_fit_stops(spark):
+    found = fit(spark, [("a", "m", "1", 4.0, 3.0, 8.0), ("b", "m", "1", 4.0, 5.0, 8.0)])
+    assert found["a", "1"] == (pytest.approx(3.0), True) and found["b", "1"] == (pytest.approx(5.0), True)
+
+
+def test_component_without_a_fit_is_null(spark):
+    # b sells only product 1, whose market is smaller than b's total, so no values can match.
+    found = fit(spark, [("a", "m", "1", 1.0, 2.0, 3.0), ("a", "m", "2", 1.0, 2.0, 4.0), ("b", "m", "1", 1.0, 5.0, 3.0)])
+    assert set(found.values()) == {(None, False)}

@@ -28,7 +28,6 @@ CASES = {
     "bilateral_totals": q.BILATERAL_TOTALS,
     "market_product_totals": q.MARKET_PRODUCT_TOTALS,
     "partner_import_totals": q.PARTNER_IMPORT_TOTALS,
-    "capped_exporter_product_totals": q.CAPPED_EXPORTER_PRODUCT_TOTALS,
     "mirror_discrepancy": q.MIRROR_DISCREPANCY,
     "trade_balance_by_year": q.TRADE_BALANCE_BY_YEAR,
     "tariff_key_repeats": q.TARIFF_KEY_REPEATS,

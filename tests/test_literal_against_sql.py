@@ -11,8 +11,3 @@ def test_literal_report_expands_to_sql_rows(spark, sf_small):
     actual = spark_rows(jobs.expand_rows(report).select(*jobs.EXPANDED_COLUMNS))
     expected = run_sql(sf_small, q.POTENTIAL_REPORT_LITERAL_EXPANDED)
     assert_same_rows(actual, expected)
-
-
-def test_expanded_report_job_equals_sql(spark, sf_small):
-    actual = spark_rows(jobs.potential_report_expanded(spark, sf_small))
-    assert_same_rows(actual, run_sql(sf_small, q.POTENTIAL_REPORT_LITERAL_EXPANDED))

@@ -43,7 +43,27 @@ def test_grid_windows_reuse_the_product_partitioning(spark, sf_small):
     text = plan_text(jobs.model(spark, sf_small, materialize=False).grid_lazy)
     # The (importer, product) window runs on the product-partitioned expansion: the only
     # exchanges by hs_code are the two explicit repartitions of the small sides.
-    assert text.count("hashpartitioning(hs_code") == 2 or text.count("hashpartitioning(hs_code#") >= 2
+    assert text.count("hashpartitioning(hs_code#") >= 2
+
+
+def test_no_sort_or_window_of_the_grid_carries_a_map(spark, sf_small):
+    grid = jobs.model(spark, sf_small, materialize=False).grid_lazy
+    plan = grid._jdf.queryExecution().optimizedPlan()
+    stack, windows = [plan], 0
+    while stack:
+        node = stack.pop()
+        children = node.children()
+        stack += [children.apply(k) for k in range(children.size())]
+        if node.nodeName() == "Window":
+            windows += 1
+            assert "trade_by_exporter" not in node.output().mkString(" ")
+    assert windows
+
+
+def test_trade_totals_do_not_need_sound_lookups(spark):
+    data = worked_example(spark)
+    data.gdp = data.gdp.unionByName(data.gdp.limit(1))
+    assert PotentialModel(spark, data).v_ij.count() > 0
 
 
 def test_model_refuses_repeated_lookup_keys(spark):

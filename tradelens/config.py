@@ -6,7 +6,7 @@ switches that change weights or columns inside the same code path:
 * ``standard()`` (the default) computes each indicator at its own grain, the way the
   methodology describes it.
 * ``literal()`` reproduces the original SQL formulas as written, including their grain
-  errors (capped marginals, repeated rows, the mirror trade balance and so on), so that
+  errors (repeated rows, the mirror trade balance and so on), so that
   results of the original workflow can be reproduced and compared.
 """
 
@@ -28,7 +28,6 @@ class ModelConfig:
     all_base_years: bool = False
 
     # Literal-profile switches (False/None means the standard behaviour).
-    marginal_cap: int | None = None  # keep only the first n groups of each marginal
     share_over_grid_rows: bool = False  # ms denominator counts an exporter n_ik times
     mirror_trade_balance: bool = False  # tb against imports partners report from i
     tariff_mean_over_grid_rows: bool = False  # t_k weights exporter i by n_ik
@@ -67,13 +66,9 @@ def standard(**overrides) -> ModelConfig:
     return replace(ModelConfig(), **overrides)
 
 
-LITERAL_CAP = 10_000  # the original SQL keeps at most this many groups of each marginal
-
-
 def literal(**overrides) -> ModelConfig:
     """The original SQL's formulas as written."""
     cfg = ModelConfig(
-        marginal_cap=LITERAL_CAP,
         share_over_grid_rows=True,
         mirror_trade_balance=True,
         tariff_mean_over_grid_rows=True,

@@ -33,7 +33,7 @@ from tradelens.session import checkpoint_root
 PAIR = ["exporter", "importer"]
 MARKET = ["importer", "hs_code"]
 ROW_COLUMNS = ["exporter", "importer", "hs_code", "v_eq2", "v_ij", "v_jk"]
-ROW_SCHEMA = "exporter string, importer string, hs_code string, v_eq2 double, v_ij double, v_jk double"
+ROW_SCHEMA = "exporter string, importer string, hs_code string, v_eq2 double, v_ij double, v_jk double, component long"
 
 
 def _rel_err(actual, target):
@@ -86,7 +86,7 @@ def feasible_component_rows(rows: pd.DataFrame, tol: float) -> pd.DataFrame:
     """The rows of one importer whose component has equal pair and market totals."""
     comp, pair_tot, mkt_tot = _component_totals(rows)
     ok = _fittable(pair_tot, mkt_tot, tol)
-    return rows[np.isin(comp, ok.index[ok.to_numpy()])]
+    return rows.assign(component=comp)[np.isin(comp, ok.index[ok.to_numpy()])]
 
 
 def feasible_rows(rows: DataFrame, tol: float) -> DataFrame:
@@ -146,7 +146,7 @@ def balanced_bilateral_estimate(
 
     a = _checkpoint(fit_rows.select(*PAIR, "v_ij").distinct().withColumn("a", F.lit(1.0)))
     b = _checkpoint(fit_rows.select(*MARKET, "v_jk").distinct().withColumn("b", F.lit(1.0)))
-    for _ in range(max_rounds):
+    for turn in range(max_rounds):
         col_sums = fit_rows.join(a.select(*PAIR, "a"), PAIR).groupBy(*MARKET).agg(
             F.sum(F.col("v_eq2") * F.col("a")).alias("s")
         )
@@ -157,8 +157,9 @@ def balanced_bilateral_estimate(
             )
         )
         worst = b_next.agg(F.max("err")).first()[0]
-        if worst is None or worst <= tol:
-            break  # current (a, b) already match both margins
+        # The pair totals hold from the first update of ``a`` on.
+        if worst is None or (turn and worst <= tol):
+            break
         b = b_next.drop("err")
         row_sums = fit_rows.join(b.select(*MARKET, "b"), MARKET).groupBy(*PAIR).agg(
             F.sum(F.col("v_eq2") * F.col("b")).alias("s")
@@ -170,9 +171,11 @@ def balanced_bilateral_estimate(
     )
     pair_ok = fitted.groupBy(*PAIR).agg((_rel_err(F.sum("v_fit"), F.first("v_ij")) <= tol).alias("pair_ok"))
     mkt_ok = fitted.groupBy(*MARKET).agg((_rel_err(F.sum("v_fit"), F.first("v_jk")) <= tol).alias("mkt_ok"))
-    result = (
-        fitted.join(pair_ok, PAIR).join(mkt_ok, MARKET)
-        .select("exporter", "importer", "hs_code", "v_fit", (F.col("pair_ok") & F.col("mkt_ok")).alias("converged"))
+    checked = fitted.join(pair_ok, PAIR).join(mkt_ok, MARKET)
+    # Equal totals don't ensure a fit: where the pattern of rows allows none, the whole component has no estimate.
+    sound = checked.groupBy("importer", "component").agg(F.bool_and(F.col("pair_ok") & F.col("mkt_ok")).alias("converged"))
+    result = checked.join(sound, ["importer", "component"]).select(
+        "exporter", "importer", "hs_code", F.when(F.col("converged"), F.col("v_fit")).alias("v_fit"), "converged"
     )
     return (
         rows.select("exporter", "importer", "hs_code")

@@ -112,7 +112,6 @@ def exporter_product_counts(grid: DataFrame, cfg: ModelConfig) -> DataFrame:
 
 
 WORD_BITS = 64
-MAX_BITSET_COUNTRIES = 64 * WORD_BITS
 
 
 def grid_size_estimate(v_ik: DataFrame, v_ij: DataFrame, v_jk: DataFrame, cfg: ModelConfig) -> DataFrame:
@@ -122,23 +121,14 @@ def grid_size_estimate(v_ik: DataFrame, v_ij: DataFrame, v_jk: DataFrame, cfg: M
     evaluated with bit sets over an importer index: one 64-bit word per 64 importers,
     ``bit_or`` to build the sets and ``bit_count`` of the word-wise AND to intersect them.
     The work is proportional to ``|v_ik|`` times the number of words, not to the grid.
-    When there are more importers than ``MAX_BITSET_COUNTRIES`` the count falls back to
-    an exact (expanding) join count.
     """
     s = cfg.scope
     importers = v_jk.select("importer").union(v_ij.select("importer")).distinct()
-    n_importers = importers.count()
-    if n_importers > MAX_BITSET_COUNTRIES:
-        grid = v_ik.join(v_jk, [*s, "hs_code"]).join(v_ij.select(*s, *PAIR), [*s, *PAIR])
-        return grid.groupBy(*s, "exporter").agg(F.count(F.lit(1)).cast("double").alias("rows_estimate"))
-    # The importer index is built over a set of at most MAX_BITSET_COUNTRIES names.
     index = importers.withColumn("idx", F.row_number().over(Window.orderBy("importer")) - 1)
-    index = F.broadcast(
-        index.select(
-            "importer",
-            F.floor(F.col("idx") / WORD_BITS).cast("int").alias("word"),
-            F.expr(f"shiftleft(CAST(1 AS BIGINT), CAST(idx % {WORD_BITS} AS INT))").alias("bit"),
-        )
+    index = index.select(
+        "importer",
+        F.floor(F.col("idx") / WORD_BITS).cast("int").alias("word"),
+        F.expr(f"shiftleft(CAST(1 AS BIGINT), CAST(idx % {WORD_BITS} AS INT))").alias("bit"),
     )
     market_sets = (
         v_jk.join(index, "importer").groupBy(*s, "hs_code", "word").agg(F.bit_or("bit").alias("m_bits"))

@@ -65,30 +65,22 @@ def _exports(base: DataFrame, cfg: ModelConfig) -> DataFrame:
     return observed_exports(base, cfg).withColumnRenamed("trade_value", "value")
 
 
-def _cap(df: DataFrame, keys: list[str], cap: int | None) -> DataFrame:
-    """First ``cap`` groups in ascending key order (binary, i.e. code-point, order)."""
-    return df if cap is None else df.orderBy(*keys).limit(cap)
-
-
 def exporter_product_totals(base: DataFrame, cfg: ModelConfig) -> DataFrame:
     """``v_ik``: base-year exports of each product by each exporter."""
     keys = [*cfg.scope, "exporter", "hs_code"]
-    out = _exports(base, cfg).groupBy(*keys).agg(F.sum("value").alias("v_ik"))
-    return _cap(out, keys, cfg.marginal_cap)
+    return _exports(base, cfg).groupBy(*keys).agg(F.sum("value").alias("v_ik"))
 
 
 def world_product_totals(base: DataFrame, cfg: ModelConfig) -> DataFrame:
     """``v_k``: base-year world exports of each product."""
     keys = [*cfg.scope, "hs_code"]
-    out = _exports(base, cfg).groupBy(*keys).agg(F.sum("value").alias("v_k"))
-    return _cap(out, keys, cfg.marginal_cap)
+    return _exports(base, cfg).groupBy(*keys).agg(F.sum("value").alias("v_k"))
 
 
 def bilateral_totals(base: DataFrame, cfg: ModelConfig) -> DataFrame:
     """``v_ij``: base-year exports from each exporter to each importer."""
     keys = [*cfg.scope, "exporter", "importer"]
-    out = _exports(base, cfg).groupBy(*keys).agg(F.sum("value").alias("v_ij"))
-    return _cap(out, keys, cfg.marginal_cap)
+    return _exports(base, cfg).groupBy(*keys).agg(F.sum("value").alias("v_ij"))
 
 
 def _imports(base: DataFrame) -> DataFrame:
@@ -98,13 +90,12 @@ def _imports(base: DataFrame) -> DataFrame:
 def market_product_totals(base: DataFrame, cfg: ModelConfig) -> DataFrame:
     """``v_jk``: base-year imports of each product as the importing market reports them."""
     keys = [*cfg.scope, "importer", "hs_code"]
-    out = (
+    return (
         _imports(base)
         .withColumnRenamed("reporter", "importer")
         .groupBy(*keys)
         .agg(F.sum("value").alias("v_jk"))
     )
-    return _cap(out, keys, cfg.marginal_cap)
 
 
 def partner_import_totals(base: DataFrame, cfg: ModelConfig) -> DataFrame:

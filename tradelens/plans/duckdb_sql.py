@@ -130,7 +130,6 @@ WORLD_PRODUCT_TOTALS = f"WITH {_MARGINALS} SELECT * FROM v_k"
 BILATERAL_TOTALS = f"WITH {_MARGINALS} SELECT * FROM v_ij"
 MARKET_PRODUCT_TOTALS = f"WITH {_MARGINALS} SELECT * FROM v_jk"
 PARTNER_IMPORT_TOTALS = f"WITH {_MARGINALS} SELECT partner AS country, hs_code, sum(value) AS m_partner FROM im GROUP BY ALL"
-CAPPED_EXPORTER_PRODUCT_TOTALS = f"WITH {_MARGINALS} SELECT * FROM v_ik ORDER BY exporter, hs_code LIMIT 10000"
 
 MIRROR_DISCREPANCY = f"""
 WITH {_FLOWS},
@@ -376,10 +375,10 @@ FROM report GROUP BY ALL"""
 
 # -- literal profile -----------------------------------------------------------------------
 _LITERAL_GRID = f"""{_MARGINALS},
-cik AS (SELECT * FROM v_ik ORDER BY exporter, hs_code LIMIT 10000),
-ck AS (SELECT * FROM v_k ORDER BY hs_code LIMIT 10000),
-cij AS (SELECT * FROM v_ij ORDER BY exporter, importer LIMIT 10000),
-cjk AS (SELECT * FROM v_jk ORDER BY importer, hs_code LIMIT 10000),
+cik AS (SELECT * FROM v_ik),
+ck AS (SELECT * FROM v_k),
+cij AS (SELECT * FROM v_ij),
+cjk AS (SELECT * FROM v_jk),
 lgrid AS (
   SELECT a.exporter, b.importer, a.hs_code, a.v_ik, p.v_ij, b.v_jk, k.v_k
   FROM cik a JOIN cjk b ON a.hs_code = b.hs_code

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.config import LITERAL_CAP, ModelConfig, literal, standard
+from tradelens.config import ModelConfig, literal, standard
 from tradelens.operators import cleaning as cl
 from tradelens.operators import coverage as cv
 from tradelens.operators import grid as gr
@@ -154,36 +154,32 @@ def partner_import_totals(spark: SparkSession, root: str) -> DataFrame:
     return model(spark, root).m_partner
 
 
-def capped_exporter_product_totals(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root, standard(marginal_cap=LITERAL_CAP)).v_ik
-
-
 # -- grid ----------------------------------------------------------------------------
 GRID_KEY = ("exporter", "importer", "hs_code")
 
 
 def candidate_grid(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).grid.select(*GRID_KEY, "v_ik", "v_ij", "v_jk", "v_k")
+    return model(spark, root).grid_lazy.select(*GRID_KEY, "v_ik", "v_ij", "v_jk", "v_k")
 
 
 def literal_candidate_grid(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root, literal()).grid.select(*GRID_KEY, "v_ik", "v_ij", "v_jk", "v_k")
+    return model(spark, root, literal()).grid_lazy.select(*GRID_KEY, "v_ik", "v_ij", "v_jk", "v_k")
 
 
 def global_share(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).grid.select(*GRID_KEY, "global_share", "export_amount")
+    return model(spark, root).grid_lazy.select(*GRID_KEY, "global_share", "export_amount")
 
 
 def bilateral_estimate(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).grid.select(*GRID_KEY, "s_ij", "v_eq2")
+    return model(spark, root).grid_lazy.select(*GRID_KEY, "s_ij", "v_eq2")
 
 
 def normalized_estimate(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).grid.select(*GRID_KEY, "norm_factor", "v_ijk")
+    return model(spark, root).grid_lazy.select(*GRID_KEY, "norm_factor", "v_ijk")
 
 
 def market_demand_totals(spark: SparkSession, root: str) -> DataFrame:
-    g = model(spark, root).grid
+    g = model(spark, root).grid_lazy
     return g.dropDuplicates(["importer", "hs_code"]).select(
         "importer", "hs_code", "n_jk", F.col("v_jk").alias("base_jk"), (F.col("n_jk") * F.col("v_jk")).alias("base_literal")
     )
@@ -196,13 +192,13 @@ def grid_size_estimate(spark: SparkSession, root: str) -> DataFrame:
 
 def balanced_bilateral_estimate(spark: SparkSession, root: str) -> DataFrame:
     m = model(spark, root)
-    return fit_balanced(spark, m.grid.select(*GRID_KEY, "v_eq2", "v_ij", "v_jk"))
+    return fit_balanced(spark, m.grid_lazy.select(*GRID_KEY, "v_eq2", "v_ij", "v_jk"))
 
 
 def balanced_fit_diagnostics(spark: SparkSession, root: str) -> DataFrame:
     """Why the balanced estimate is empty where it is: per importer, its components and
     the gap between its pair totals (exporters' reports) and market totals (its own)."""
-    return fit_diagnostics(model(spark, root).grid.select(*GRID_KEY, "v_eq2", "v_ij", "v_jk"))
+    return fit_diagnostics(model(spark, root).grid_lazy.select(*GRID_KEY, "v_eq2", "v_ij", "v_jk"))
 
 
 # -- lookups -------------------------------------------------------------------------
@@ -282,16 +278,16 @@ def literal_row_weights(spark: SparkSession, root: str) -> DataFrame:
 
 # -- demand --------------------------------------------------------------------------
 def projected_imports(spark: SparkSession, root: str) -> DataFrame:
-    g = model(spark, root).grid
+    g = model(spark, root).grid_lazy
     return g.dropDuplicates(["importer", "hs_code"]).select("importer", "hs_code", "g_j", "p_j", "elasticity", "m_jk")
 
 
 def market_tariff_means(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).grid.select(*GRID_KEY, "t_ijk", "t_jk")
+    return model(spark, root).grid_lazy.select(*GRID_KEY, "t_ijk", "t_jk")
 
 
 def market_tariff_advantage(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).grid.select(*GRID_KEY, "sigma", "mta")
+    return model(spark, root).grid_lazy.select(*GRID_KEY, "sigma", "mta")
 
 
 def pair_distances(spark: SparkSession, root: str) -> DataFrame:
@@ -299,16 +295,16 @@ def pair_distances(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mean_log_distance(spark: SparkSession, root: str) -> DataFrame:
-    g = model(spark, root).grid
+    g = model(spark, root).grid_lazy
     return g.dropDuplicates(["importer", "hs_code"]).select("importer", "hs_code", "mean_log_distance")
 
 
 def distance_factor(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).grid.select(*GRID_KEY, "log_distance", "mean_log_distance", "dist_factor")
+    return model(spark, root).grid_lazy.select(*GRID_KEY, "log_distance", "mean_log_distance", "dist_factor")
 
 
 def demand(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).grid.select(*GRID_KEY, "m_jk", "mta", "dist_factor", "demand")
+    return model(spark, root).grid_lazy.select(*GRID_KEY, "m_jk", "mta", "dist_factor", "demand")
 
 
 # -- ease and potential --------------------------------------------------------------
@@ -359,15 +355,6 @@ EXPANDED_COLUMNS = (
 )
 
 
-def potential_report_expanded(spark: SparkSession, root: str) -> DataFrame:
-    """The literal report with every row repeated ``row_weight`` times: the rows the
-    original SQL's final table holds, so its row count and sums can be set beside it.
-    The copies are made by a narrow explode (no shuffle); each row's weight is bounded
-    by the importers of its exporter-product times its repeated tariff keys."""
-    m = model(spark, root, literal(), materialize=True)
-    return expand_rows(m.report).select(*EXPANDED_COLUMNS)
-
-
 def literal_unrealized_check(spark: SparkSession, root: str) -> DataFrame:
     return rp.unrealized_check(model(spark, root, literal()).report)
 

@@ -93,7 +93,6 @@ class PotentialModel:
     # -- marginals ------------------------------------------------------------------
     @cached_property
     def base(self) -> DataFrame:
-        self.counts
         return self._stage(mg.base_flows(self.inputs.facts, self.cfg), "base")
 
     @cached_property
@@ -215,6 +214,11 @@ class PotentialModel:
 
     def _expand(self, pairs: DataFrame) -> DataFrame:
         grid = gr.expand_grid(self.ik_side, self.jk_side, pairs, self.cfg, self.partitions, self.broadcast_pairs)
+        if self.cfg.observed_all_records:
+            grid = grid.withColumn("trade_value", F.lit(None).cast("double"))
+        else:
+            # Read each row's value at once, so that no sort or window carries the map.
+            grid = grid.withColumn("trade_value", F.try_element_at("trade_by_exporter", F.col("exporter"))).drop("trade_by_exporter")
         return gr.global_share(grid)
 
     @cached_property
@@ -241,10 +245,6 @@ class PotentialModel:
         g = dm.projected_imports(g.withColumn("m_base", base), "m_base")
         g = dm.demand(dm.distance_factor(dm.market_tariff_advantage(g)))
         g = g.withColumn("row_weight", weight.cast("bigint"))
-        if cfg.observed_all_records:
-            g = g.withColumn("trade_value", F.lit(None).cast("double"))
-        else:
-            g = g.withColumn("trade_value", F.try_element_at("trade_by_exporter", F.col("exporter")))
         return g.select(*self.scope, *GRID_COLUMNS)
 
     @cached_property

@@ -20,6 +20,8 @@ REPORT_HEADER = (
     "RefYear", "ReporterDesc", "FlowDesc", "PartnerDesc", "CmdCode", "CmdDesc", "PrimaryValue", "Qty", "QtyUnit", "Note",
 )
 
+ANY_AGE = "36500d"
+
 
 def snake_case(name: str) -> str:
     """'RefYear' -> 'ref_year', 'QtyUnit' -> 'qty_unit'."""
@@ -68,8 +70,9 @@ def read_trade_csv(spark: SparkSession, paths: str | list[str], encoding: str =
 
 
 def read_trade_csv_stream(spark: SparkSession, path: str, encoding: str = "UTF-8", max_files_per_trigger: int | None = None, header: tuple[str, ...] = REPORT_HEADER) -> DataFrame:
-    """The same lines as a file stream: new files are picked up oldest first."""
-    reader = spark.readStream.schema(header_schema(header)).options(**csv_options(encoding))
+    """The same lines as a file stream: new files are picked up oldest first. Files count
+    as new whatever their age; copied files often keep their original times."""
+    reader = spark.readStream.schema(header_schema(header)).options(**csv_options(encoding)).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return with_file_columns(reader.csv(path), header)
