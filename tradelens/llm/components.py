@@ -13,13 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.llm.tables import stage
+from tradelens.llm.tables import own_stages, stage
 
 
 def _ordered(vertex: str, turn: int) -> Column:
     return F.struct(F.xxhash64(F.col(vertex), F.lit(turn)).alias("h"), F.col(vertex).alias("v"))
 
 
+@own_stages
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the vertices of ``edges`` (columns ``a`` and ``b`` of one orderable type).
 

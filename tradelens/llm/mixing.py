@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelens.llm.tables import WORD_PATTERN, row_key, stage
+from tradelens.llm.tables import WORD_PATTERN, own_stages, row_key, stage
 
 SOURCE_WEIGHTS = (1, 2, 3)
 MOST_PASSES = 3
@@ -52,6 +52,7 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     return shared.select("source", "source_size", target.alias("target"))
 
 
+@own_stages
 def mix_sources(docs: DataFrame) -> DataFrame:
     """How often the mix takes each row of ``docs`` (``doc_id``, ``text``, ``source``;
     other columns are ignored).

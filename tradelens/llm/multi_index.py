@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.llm.tables import stage
+from tradelens.llm.tables import own_stages, stage
 from tradelens.llm.vectors import best, clean_vectors, matrix, nearest, search_cells
 
 TRAINING_ROWS = 10_000
@@ -81,6 +81,7 @@ def _route(books: tuple[np.ndarray, np.ndarray], sizes: np.ndarray, wanted: floa
     return run
 
 
+@own_stages
 def approximate_neighbours(vectors: DataFrame, every: int = 20, k: int = 20, share_seen: float = SHARE_SEEN) -> DataFrame:
     """The ``k`` rows of ``vectors`` (``vec_id``, ``embedding``; other columns are ignored) with
     the largest inner product, for each row whose vec_id is divisible by ``every``.

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tradelens.llm.tables import stage
+from tradelens.llm.tables import own_stages, stage
 
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
@@ -129,6 +129,7 @@ def rank_within(df: DataFrame, key: str, rank: str) -> DataFrame:
     )
 
 
+@own_stages
 def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, capacity: int = CAPACITY) -> DataFrame:
     """Place every row of ``docs`` (``doc_id``, ``text``; other columns are ignored).
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.llm.components import connected_components
-from tradelens.llm.tables import stage
+from tradelens.llm.tables import own_stages, stage
 
 # (verdict, host, path): a rule holds for its host and all subdomains where the path starts with its own.
 RULES = (
@@ -64,6 +64,7 @@ def _matching_rule(host: Column, path: Column, rules: tuple[tuple[str, str, str]
     return chosen
 
 
+@own_stages
 def judge_pages(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES) -> DataFrame:
     """Judge every row of ``pages`` (``page_id``, ``url``, ``html``; other columns are ignored).
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.llm.tables import stage
+from tradelens.llm.tables import own_stages, stage
 from tradelens.llm.vectors import best, clean_vectors, matrix, nearest, search_cells
 
 MOST_PIVOTS = 2000
@@ -58,6 +58,7 @@ def _routes(pivots: np.ndarray, radius: np.ndarray, sizes: np.ndarray, k: int, f
     return run
 
 
+@own_stages
 def exact_neighbours(vectors: DataFrame, every: int = 100, k: int = 10, scale: int = SCALE) -> DataFrame:
     """The ``k`` highest integer inner products for each row of ``vectors`` (``vec_id``,
     ``embedding``; other columns are ignored) whose vec_id is divisible by ``every``.
