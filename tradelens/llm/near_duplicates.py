@@ -5,8 +5,8 @@ Jaccard similarity of their sets reaches a threshold. Candidates come from a for
 tree places each set at the node named by one of its minwise values, so similar sets
 mostly share nodes. Small nodes are compared exhaustively; larger ones branch on further
 minwise values (one, and at times a second, per node) until they are small. Independent
-trees are repeated so that a pair at the threshold is missed about once in 10,000 at
-worst. Every link is confirmed on the full sets.
+trees are repeated: a pair at the threshold shares the first node of a tree with a chance
+of 3/4, so ten trees miss one in a million there, and few where nodes had to branch. Every link is confirmed on the full sets.
 
 Groups of copies never turn into all their pairs. Equal sets are one vertex. Each node
 first links its members to one of them; nodes whose members are then all connected are
@@ -25,17 +25,17 @@ from pyspark.sql import functions as F
 
 from tradelens.llm.components import connected_components
 from tradelens.llm.shingles import mix, shingle_set
-from tradelens.llm.tables import row_key, stage
+from tradelens.llm.tables import own_stages, row_key, stage
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
-TREES = 16
-COORDINATES = 40
-LEAF_SIZE = 64
+TREES = 10
+COORDINATES = 32
+LEAF_SIZE = 256
 LAST_LEVEL = 6
 SKETCH_BITS = 128
-# Two sets at the threshold differ in an eighth of the sketch bits; this is six standard deviations more.
-SKETCH_DISTANCE = 39
+# Two sets at the threshold differ in an eighth of the sketch bits; this is five standard deviations more.
+SKETCH_DISTANCE = 35
 
 _FACTORS = mix(np.arange(1, SKETCH_BITS + 1, dtype=np.uint64)) | np.uint64(1)
 _SKETCH_TYPE = "row_hash long, doc_id long, n_shingles long, set_id binary, coordinates array<long>, bits array<long>"
@@ -90,12 +90,14 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return (F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * percent) & (differ <= SKETCH_DISTANCE)
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sketch: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets reach the similarity."""
     pairs = stage(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+    likely = pairs.join(sketch.toDF("a", "x"), "a").join(sketch.toDF("b", "y"), "b").where(_may_link("x", "y", percent))
+    likely = stage(likely.select("a", "b"), "likely")
     common = F.size(F.array_intersect("items_a", "items_b"))
     return stage(
-        pairs.join(sets.toDF("a", "items_a"), "a")
+        likely.join(sets.toDF("a", "items_a"), "a")
         .join(sets.toDF("b", "items_b"), "b")
         .where(common * 100 >= (F.size("items_a") + F.size("items_b") - common) * percent)
         .select("a", "b"),
@@ -107,22 +109,23 @@ def _shared(nodes: DataFrame) -> DataFrame:
     """Members (node, v) of the nodes that hold at least two sets."""
     nodes = stage(nodes, "nodes")
     full = stage(nodes.groupBy("node").count().where("count > 1").select("node"), "full")
-    return nodes.join(full, "node", "left_semi")
+    return stage(nodes.join(full, "node", "left_semi"), "active")
 
 
-def _cross_pairs(members: DataFrame, percent: int) -> DataFrame:
+def _cross_pairs(members: DataFrame, sketch: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs from different components within each node, compared in blocks of
     about LEAF_SIZE members."""
     blocks = F.ceil(F.col("size") / LEAF_SIZE)
     own = F.pmod(F.xxhash64("v", "node"), blocks)
-    spread = members.select(
-        "node", "me", "label", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other")
-    ).select("node", "me", "label", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    spread = stage(spread, "blocks")
+    spread = members.join(sketch, "v").select(
+        "node", "v", "me", "label", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other")
+    )
+    low, high = F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
+    spread = stage(spread.select("node", "v", "me", "label", "own", low, high), "blocks")
     x, y = spread.where("own = low").alias("x"), spread.where("own = high").alias("y")
     same = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("node", "low", "high")]
-    apart = (F.col("x.label") != F.col("y.label")) & ((F.col("x.low") != F.col("x.high")) | (F.col("x.me.v") < F.col("y.me.v")))
-    return x.join(y, [*same, apart, _may_link("x.me", "y.me", percent)]).select(F.col("x.me.v").alias("a"), F.col("y.me.v").alias("b"))
+    apart = (F.col("x.label") != F.col("y.label")) & ((F.col("x.low") != F.col("x.high")) | (F.col("x.v") < F.col("y.v")))
+    return x.join(y, [*same, apart, _may_link("x.me", "y.me", percent)]).select(F.col("x.v").alias("a"), F.col("y.v").alias("b"))
 
 
 def _branch(members: DataFrame, vertices: DataFrame, level: int) -> DataFrame:
@@ -138,6 +141,7 @@ def _branch(members: DataFrame, vertices: DataFrame, level: int) -> DataFrame:
     )
 
 
+@own_stages
 def near_duplicates(
     docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT, trees: int = TREES
 ) -> DataFrame:
@@ -154,50 +158,60 @@ def near_duplicates(
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     rows = rows.withColumn("row_hash", row_key("doc_id", "text"))
     sketches = stage(rows.mapInArrow(_sketch(width), _SKETCH_TYPE), "sketches")
+    one_row = F.first(F.struct("row_hash", "n_shingles", "coordinates", "bits")).alias("any")
+    vertices = sketches.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("first_id"), one_row)
     vertices = stage(
-        sketches.where("set_id IS NOT NULL")
-        .groupBy(F.col("set_id").alias("v"))
-        .agg(F.min("doc_id").alias("first_id"), F.first(F.struct("row_hash", "n_shingles", "coordinates", "bits")).alias("any"))
-        .select("v", "first_id", "any.row_hash", F.col("any.n_shingles").alias("n"), "any.coordinates", "any.bits"),
+        vertices.select(
+            F.monotonically_increasing_id().alias("v"), "set_id", "first_id", "any.row_hash", "any.coordinates",
+            F.struct(F.col("any.n_shingles").alias("n"), "any.bits").alias("me"),
+        ),
         "vertices",
     )
+    sketch = vertices.select("v", "me")
     roots = vertices.select("v", F.posexplode(F.slice("coordinates", 1, trees)).alias("tree", "value"))
     active = _shared(roots.select(F.xxhash64("tree", "value").alias("node"), "v"))
-    sketch = vertices.select("v", F.struct("v", "n", "bits").alias("me"))
-    active = stage(active.join(sketch, "v"), "active")
 
     wanted = stage(active.select("v").distinct().join(vertices.select("v", "row_hash"), "v").select("row_hash", "v"), "wanted")
-    sets = rows.select("row_hash", "text").join(wanted, "row_hash").select("v", "text")
-    sets = stage(sets.mapInArrow(_items(width), "v binary, items array<long>").dropDuplicates(["v"]), "sets")
+    texts = rows.select("row_hash", "text").join(wanted, "row_hash").dropDuplicates(["row_hash"])
+    sets = stage(texts.select("v", "text").mapInArrow(_items(width), "v long, items array<long>"), "sets")
 
-    first = stage(active.groupBy("node").agg(F.min("me").alias("first")), "first")
-    stars = active.join(first, "node").where("v <> first.v").where(_may_link("me", "first", percent))
-    links = _confirmed(stars.select(F.col("v").alias("a"), F.col("first.v").alias("b")), sets, percent)
+    first = stage(active.groupBy("node").agg(F.min("v").alias("first")), "first")
+    stars = active.join(first, "node").where("v <> first").select(F.col("v").alias("a"), F.col("first").alias("b"))
+    links = _confirmed(stars, sketch, sets, percent)
 
     level = 1
+    labels = connected_components(links)
     while not active.isEmpty():
-        labels = connected_components(links)
         labelled = active.join(labels.withColumnRenamed("vertex", "v"), "v", "left")
-        labelled = stage(labelled.select("node", "v", "me", F.coalesce("label", "v").alias("label")), "labelled")
+        labelled = stage(labelled.select("node", "v", F.coalesce("label", "v").alias("label")), "labelled")
         mixed = labelled.groupBy("node").agg(F.count("*").alias("size"), F.min("label").alias("low"), F.max("label").alias("high"))
         mixed = stage(mixed.where("low <> high").select("node", "size"), "mixed")
-        open_nodes = stage(labelled.join(mixed, "node"), "open")
+        unfinished = stage(labelled.join(mixed, "node"), "unfinished")
         small = F.lit(True) if level == LAST_LEVEL else F.col("size") <= LEAF_SIZE
-        links = links.unionByName(_confirmed(_cross_pairs(open_nodes.where(small), percent), sets, percent))
-        active = _shared(_branch(open_nodes.where(~small), vertices, level))
-        active = stage(active.join(sketch, "v"), "active")
+        more = _confirmed(_cross_pairs(unfinished.where(small), sketch, percent), sketch, sets, percent)
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            labels = connected_components(links)
+        active = _shared(_branch(unfinished.where(~small), vertices, level))
         level += 1
 
-    labels = connected_components(links)
-    grouped = vertices.select("v", "first_id").join(labels.withColumnRenamed("vertex", "v"), "v", "left")
-    grouped = stage(grouped.select("v", "first_id", F.coalesce("label", "v").alias("label")), "grouped")
+    grouped = vertices.select("v", "set_id", "first_id").join(labels.withColumnRenamed("vertex", "v"), "v", "left")
+    grouped = stage(grouped.select("set_id", "first_id", F.coalesce("label", "v").alias("label")), "grouped")
     least = stage(grouped.groupBy("label").agg(F.min("first_id").alias("component_id")), "least")
-    component = stage(grouped.join(least, "label").select(F.col("v").alias("set_id"), "component_id"), "component")
+    component = stage(grouped.join(least, "label").select("set_id", "component_id"), "component")
     found = sketches.select("row_hash", "doc_id", "n_shingles", "set_id").join(component, "set_id", "left")
     own = F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return found.select("doc_id", "n_shingles", own.alias("component_id"), F.col("doc_id").eqNullSafe(own).alias("kept"), "row_hash")
 
 
+@own_stages
+def _survivors(docs: DataFrame) -> DataFrame:
+    found = near_duplicates(docs).where("kept")
+    alone = F.col("n_shingles") == 0
+    kept = found.groupBy(F.when(~alone, F.col("component_id")).alias("group"), F.when(alone, F.col("row_hash")).alias("row"))
+    return kept.agg(F.min("row_hash").alias("_row_hash")).select("_row_hash")
+
+
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each group of near-duplicates, all columns unchanged.
 
@@ -205,9 +219,5 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     whose text hashes lowest). Rows with empty texts are no duplicates and stay, each
     distinct (doc_id, text) once.
     """
-    found = stage(near_duplicates(docs).where("kept"), "kept")
-    alone = F.col("n_shingles") == 0
-    kept = found.groupBy(F.when(~alone, F.col("component_id")).alias("group"), F.when(alone, F.col("row_hash")).alias("row"))
-    kept = stage(kept.agg(F.min("row_hash").alias("_row_hash")).select("_row_hash"), "survivors")
     hashed = docs.withColumn("_row_hash", F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string")))
-    return hashed.join(kept, "_row_hash", "left_semi").dropDuplicates(["_row_hash"]).drop("_row_hash")
+    return hashed.join(_survivors(docs), "_row_hash", "left_semi").dropDuplicates(["_row_hash"]).drop("_row_hash")
