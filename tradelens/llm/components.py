@@ -1,7 +1,8 @@
 """Connected components of an undirected graph given as an edge table.
 
-Each turn orders the vertices by a new hash and merges every vertex into the first of
-its neighbourhood. In expectation a constant share of the vertices goes each turn,
+Each turn orders the vertices and merges every vertex into the first of its neighbourhood.
+The first turn takes their own order, which settles stars around their smallest member;
+each later turn takes a new hash. In expectation a constant share of the vertices goes each turn,
 whatever the shape of the graph (long chains and stars included), so the number of turns
 grows with the logarithm of the vertices. All work is aggregations with map-side
 combining and equality joins, which adaptive execution splits where one vertex holds
@@ -17,7 +18,8 @@ from tradelens.llm.tables import own_stages, stage
 
 
 def _ordered(vertex: str, turn: int) -> Column:
-    return F.struct(F.xxhash64(F.col(vertex), F.lit(turn)).alias("h"), F.col(vertex).alias("v"))
+    rank = F.xxhash64(F.col(vertex), F.lit(turn)) if turn > 1 else F.lit(0).cast("long")
+    return F.struct(rank.alias("h"), F.col(vertex).alias("v"))
 
 
 @own_stages

@@ -8,10 +8,10 @@ minwise values (one, and at times a second, per node) until they are small. Inde
 trees are repeated: a pair at the threshold shares the first node of a tree with a chance
 of 3/4, so ten trees miss one in a million there, and few where nodes had to branch. Every link is confirmed on the full sets.
 
-Groups of copies never turn into all their pairs. Equal sets are one vertex. Each node
-first links its members to one of them; nodes whose members are then all connected are
-finished, and elsewhere only pairs from different components are compared. Nodes still
-large at the last level are compared in blocks of bounded size.
+Groups of copies never turn into all their pairs. Equal sets are one vertex. Each set is
+first linked to the most similar of its nodes' first members; nodes whose members are then
+all connected are finished, and elsewhere only pairs from different components are
+compared. Nodes still large at the last level are compared in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -83,18 +83,24 @@ def _items(width: int):
     return run
 
 
+def _distance(a: str, b: str) -> Column:
+    """In how many bits two sketches differ."""
+    return sum((F.bit_count(F.col(f"{a}.bits")[k].bitwiseXOR(F.col(f"{b}.bits")[k])) for k in range(SKETCH_BITS // 64)), F.lit(0))
+
+
 def _may_link(a: str, b: str, percent: int) -> Column:
     """Whether the sizes allow the similarity and the sketches are near enough."""
-    differ = sum((F.bit_count(F.col(f"{a}.bits")[k].bitwiseXOR(F.col(f"{b}.bits")[k])) for k in range(SKETCH_BITS // 64)), F.lit(0))
     n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
-    return (F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * percent) & (differ <= SKETCH_DISTANCE)
+    return (F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * percent) & (_distance(a, b) <= SKETCH_DISTANCE)
 
 
-def _confirmed(pairs: DataFrame, sketch: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets reach the similarity."""
-    pairs = stage(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
-    likely = pairs.join(sketch.toDF("a", "x"), "a").join(sketch.toDF("b", "y"), "b").where(_may_link("x", "y", percent))
-    likely = stage(likely.select("a", "b"), "likely")
+def _confirmed(likely: DataFrame, rows: DataFrame, vertices: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets reach the similarity. Only texts in a pair are read."""
+    likely = stage(likely, "likely")
+    wanted = likely.select(F.explode(F.array("a", "b")).alias("v")).distinct()
+    wanted = wanted.join(vertices.select("v", "row_hash"), "v")
+    texts = rows.join(wanted, "row_hash").dropDuplicates(["row_hash"]).select("v", "text")
+    sets = stage(texts.mapInArrow(_items(width), "v long, items array<long>"), "sets")
     common = F.size(F.array_intersect("items_a", "items_b"))
     return stage(
         likely.join(sets.toDF("a", "items_a"), "a")
@@ -105,39 +111,54 @@ def _confirmed(pairs: DataFrame, sketch: DataFrame, sets: DataFrame, percent: in
     )
 
 
-def _shared(nodes: DataFrame) -> DataFrame:
-    """Members (node, v) of the nodes that hold at least two sets."""
-    nodes = stage(nodes, "nodes")
-    full = stage(nodes.groupBy("node").count().where("count > 1").select("node"), "full")
-    return stage(nodes.join(full, "node", "left_semi"), "active")
+def _roots(points: DataFrame, trees: int) -> DataFrame:
+    """One row for each set and tree, at the node that the tree's minwise value names."""
+    placed = points.select("*", F.posexplode(F.slice("coordinates", 1, trees)).alias("tree", "value"))
+    return placed.withColumn("node", F.xxhash64("tree", "value")).drop("coordinates", "tree", "value")
+
+
+def _nearest_centres(nodes: DataFrame, percent: int) -> DataFrame:
+    """For each set the pair with the most similar of its nodes' first members."""
+    centres = nodes.groupBy("node").agg(F.min(F.struct("v", "me")).alias("c"), F.count("*").alias("size"))
+    near = nodes.join(centres.where("size > 1"), "node").where("v <> c.v")
+    near = near.select("v", "me", F.col("c.v").alias("first"), F.col("c.me").alias("its"))
+    near = near.where(_may_link("me", "its", percent))
+    best = near.groupBy("v").agg(F.min(F.struct(_distance("me", "its").alias("d"), "first")).alias("best"))
+    return best.select(F.col("best.first").alias("a"), F.col("v").alias("b"))
+
+
+def _unfinished(members: DataFrame) -> DataFrame:
+    """Members of the nodes that hold more than one component, with the node's size."""
+    mixed = members.groupBy("node").agg(F.count("*").alias("size"), F.min("label").alias("low"), F.max("label").alias("high"))
+    return stage(members.join(mixed.where("low <> high").select("node", "size"), "node"), "unfinished")
 
 
-def _cross_pairs(members: DataFrame, sketch: DataFrame, percent: int) -> DataFrame:
+def _cross_pairs(leaves: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs from different components within each node, compared in blocks of
     about LEAF_SIZE members."""
     blocks = F.ceil(F.col("size") / LEAF_SIZE)
     own = F.pmod(F.xxhash64("v", "node"), blocks)
-    spread = members.join(sketch, "v").select(
+    spread = leaves.select(
         "node", "v", "me", "label", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other")
     )
-    low, high = F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
-    spread = stage(spread.select("node", "v", "me", "label", "own", low, high), "blocks")
+    spread = spread.select("*", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     x, y = spread.where("own = low").alias("x"), spread.where("own = high").alias("y")
     same = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("node", "low", "high")]
     apart = (F.col("x.label") != F.col("y.label")) & ((F.col("x.low") != F.col("x.high")) | (F.col("x.v") < F.col("y.v")))
-    return x.join(y, [*same, apart, _may_link("x.me", "y.me", percent)]).select(F.col("x.v").alias("a"), F.col("y.v").alias("b"))
+    pairs = x.join(y, [*same, apart, _may_link("x.me", "y.me", percent)])
+    return pairs.select(F.least("x.v", "y.v").alias("a"), F.greatest("x.v", "y.v").alias("b")).distinct()
 
 
-def _branch(members: DataFrame, vertices: DataFrame, level: int) -> DataFrame:
+def _branch(members: DataFrame, points: DataFrame, level: int) -> DataFrame:
     """Children of the given nodes: each takes one more minwise value, and every third
     node also a second one."""
     one = F.pmod(F.xxhash64("node", F.lit(level)), F.lit(COORDINATES))
     two = F.pmod(one + 1 + F.pmod(F.xxhash64("node", F.lit(-level)), F.lit(COORDINATES - 1)), F.lit(COORDINATES))
     chosen = F.when(F.pmod("node", F.lit(3)) == 0, F.array(one, two)).otherwise(F.array(one))
     return (
-        members.select("node", "v", F.explode(chosen).alias("k"))
-        .join(vertices.select("v", "coordinates"), "v")
-        .select(F.xxhash64("node", "k", F.col("coordinates")[F.col("k").cast("int")]).alias("node"), "v")
+        members.select("node", "v", "me", "label", F.explode(chosen).alias("k"))
+        .join(points.select("v", "coordinates"), "v")
+        .select("v", "me", "label", F.xxhash64("node", "k", F.col("coordinates")[F.col("k").cast("int")]).alias("node"))
     )
 
 
@@ -167,38 +188,29 @@ def near_duplicates(
         ),
         "vertices",
     )
-    sketch = vertices.select("v", "me")
-    roots = vertices.select("v", F.posexplode(F.slice("coordinates", 1, trees)).alias("tree", "value"))
-    active = _shared(roots.select(F.xxhash64("tree", "value").alias("node"), "v"))
-
-    wanted = stage(active.select("v").distinct().join(vertices.select("v", "row_hash"), "v").select("row_hash", "v"), "wanted")
-    texts = rows.select("row_hash", "text").join(wanted, "row_hash").dropDuplicates(["row_hash"])
-    sets = stage(texts.select("v", "text").mapInArrow(_items(width), "v long, items array<long>"), "sets")
-
-    first = stage(active.groupBy("node").agg(F.min("v").alias("first")), "first")
-    stars = active.join(first, "node").where("v <> first").select(F.col("v").alias("a"), F.col("first").alias("b"))
-    links = _confirmed(stars, sketch, sets, percent)
-
-    level = 1
-    labels = connected_components(links)
-    while not active.isEmpty():
-        labelled = active.join(labels.withColumnRenamed("vertex", "v"), "v", "left")
-        labelled = stage(labelled.select("node", "v", F.coalesce("label", "v").alias("label")), "labelled")
-        mixed = labelled.groupBy("node").agg(F.count("*").alias("size"), F.min("label").alias("low"), F.max("label").alias("high"))
-        mixed = stage(mixed.where("low <> high").select("node", "size"), "mixed")
-        unfinished = stage(labelled.join(mixed, "node"), "unfinished")
-        small = F.lit(True) if level == LAST_LEVEL else F.col("size") <= LEAF_SIZE
-        more = _confirmed(_cross_pairs(unfinished.where(small), sketch, percent), sketch, sets, percent)
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            labels = connected_components(links)
-        active = _shared(_branch(unfinished.where(~small), vertices, level))
-        level += 1
-
-    grouped = vertices.select("v", "set_id", "first_id").join(labels.withColumnRenamed("vertex", "v"), "v", "left")
-    grouped = stage(grouped.select("set_id", "first_id", F.coalesce("label", "v").alias("label")), "grouped")
-    least = stage(grouped.groupBy("label").agg(F.min("first_id").alias("component_id")), "least")
-    component = stage(grouped.join(least, "label").select("set_id", "component_id"), "component")
+    texts = rows.select("row_hash", "text")
+    stars = _nearest_centres(_roots(vertices.select("v", "me", "coordinates"), trees), percent)
+    labels = connected_components(_confirmed(stars, texts, vertices, width, percent))
+    points = vertices.join(labels.withColumnRenamed("vertex", "v"), "v", "left")
+    points = stage(points.select("v", "set_id", "first_id", "me", "coordinates", F.coalesce("label", "v").alias("label")), "points")
+
+    members = _unfinished(_roots(points.select("v", "me", "label", "coordinates"), trees))
+    leaves = members.where(F.col("size") <= LEAF_SIZE)
+    for level in range(1, LAST_LEVEL + 1):
+        large = members.where(F.col("size") > LEAF_SIZE)
+        if large.isEmpty():
+            break
+        members = _unfinished(_branch(large, points, level))
+        leaves = leaves.unionByName(members if level == LAST_LEVEL else members.where(F.col("size") <= LEAF_SIZE))
+    links = _confirmed(_cross_pairs(leaves, percent), texts, vertices, width, percent)
+    label_of = points.select("v", "label")
+    joined = links.join(label_of.toDF("a", "label_a"), "a").join(label_of.toDF("b", "label_b"), "b")
+    merged = connected_components(joined.select(F.col("label_a").alias("a"), F.col("label_b").alias("b")))
+
+    grouped = points.join(merged.toDF("label", "into"), "label", "left")
+    grouped = grouped.select("set_id", "first_id", F.coalesce("into", "label").alias("label"))
+    least = grouped.groupBy("label").agg(F.min("first_id").alias("component_id"))
+    component = grouped.join(least, "label").select("set_id", "component_id")
     found = sketches.select("row_hash", "doc_id", "n_shingles", "set_id").join(component, "set_id", "left")
     own = F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return found.select("doc_id", "n_shingles", own.alias("component_id"), F.col("doc_id").eqNullSafe(own).alias("kept"), "row_hash")
