@@ -89,6 +89,12 @@ def import_load(spark: SparkSession, root: str) -> DataFrame:
     return ld.import_load(spark, raw_lines(spark, root), f"{work}/staged/imports", f"{work}/quarantine")
 
 
+def load_mixed_layouts(spark: SparkSession, root: str) -> DataFrame:
+    """Staged facts from delivered files whose columns differ in order and number."""
+    files = spark.read.parquet(f"{root.rstrip('/')}/report_files.parquet")
+    return ld.load_mixed_layouts(spark, files, new_work_dir(spark, "mixed-layouts"))
+
+
 def load_manifest(spark: SparkSession, root: str) -> DataFrame:
     _, _, exports, imports = _load_both(spark, root)
     return ld.load_manifest(exports.unionByName(imports))
