@@ -3,7 +3,11 @@
 import os
 import time
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from tradelens.operators.cleaning import clean_trade
+from tradelens.plans import jobs
 from tradelens.plans.loading import replace_by_arrival
 from tradelens.sources import sinks
 from tradelens.sources.report_files import read_trade_csv
@@ -46,7 +50,7 @@ def test_arrival_order_stream_matches_one_pass(spark, tmp_path):
     deliver(landing, "exports/a_2020_1.csv", ["2020,A,Export,B,520100,x,5,,,", "RefYear,x,x,x,x,x,x,,,"], base + 5)
     deliver(landing, "imports/b_2021_1.csv", ["2021,B,Import,A,520100,x,3,,,"], base + 1)
     target, checkpoint = str(tmp_path / "staged"), str(tmp_path / "ck")
-    ingest.load_by_arrival(spark, landing, target, checkpoint, max_files_per_trigger=2)
+    ingest.load_by_arrival(ingest.report_file_stream(spark, landing, "UTF-8", 2), target, checkpoint)
     streamed = staged_rows(spark, target)
     lines = read_trade_csv(spark, f"{landing}/*/*.csv", encoding="UTF-8")
     expected = sorted(tuple(r) for r in replace_by_arrival(lines).select(*sinks.STAGED_COLUMNS).collect())
@@ -54,15 +58,53 @@ def test_arrival_order_stream_matches_one_pass(spark, tmp_path):
     assert sorted((r[0], r[5]) for r in streamed) == [(2020, 5.0), (2021, 3.0), (2021, 10.0)]
 
 
+def test_equal_arrival_times_go_by_file_name_across_batches(spark, tmp_path):
+    landing, at = str(tmp_path / "landing"), 1_700_000_000
+    target, checkpoint = str(tmp_path / "staged"), str(tmp_path / "ck")
+    deliver(landing, "exports/b.csv", ["2021,A,Export,B,520100,x,2,,,"], at)
+    ingest.load_by_arrival(ingest.report_file_stream(spark, landing), target, checkpoint)
+    deliver(landing, "exports/a.csv", ["2021,A,Export,B,520100,x,1,,,", "2020,A,Export,B,520100,x,1,,,"], at)
+    ingest.load_by_arrival(ingest.report_file_stream(spark, landing), target, checkpoint)
+    assert [(r[0], r[6]) for r in staged_rows(spark, target)] == [(2020, "exports/a.csv"), (2021, "exports/b.csv")]
+    deliver(landing, "exports/c.csv", ["2021,A,Export,B,520100,x,3,,,"], at)
+    ingest.load_by_arrival(ingest.report_file_stream(spark, landing), target, checkpoint)
+    assert [(r[0], r[6]) for r in staged_rows(spark, target)] == [(2020, "exports/a.csv"), (2021, "exports/c.csv")]
+
+
+def test_files_older_than_the_last_one_are_ingested(spark, tmp_path):
+    landing, at = str(tmp_path / "landing"), 1_700_000_000
+    target, checkpoint = str(tmp_path / "staged"), str(tmp_path / "ck")
+    for name, days in [("exports/a.csv", 0), ("exports/b.csv", 30)]:
+        deliver(landing, name, ["2021,A,Export,B,520100,x,1,,,"], at - days * 86_400)
+        ingest.ingest_new_files(ingest.report_file_stream(spark, landing), target, checkpoint)
+    assert len(staged_rows(spark, target)) == 2
+
+
+def test_loading_again_replaces_rows_and_quarantine(spark, sf_small, tmp_path):
+    target = str(tmp_path / "load")
+    loaded = jobs.export_load(spark, sf_small, target).count()
+    rejected = spark.read.parquet(f"{target}/quarantine").count()
+    assert loaded and rejected
+    assert jobs.export_load(spark, sf_small, target).count() == loaded
+    assert spark.read.parquet(f"{target}/quarantine").count() == rejected
+
+
+def test_report_refuses_an_existing_target(spark, sf_small, tmp_path):
+    target = str(tmp_path / "report")
+    assert jobs.potential_report(spark, sf_small, target).count() > 0
+    with pytest.raises(AnalysisException, match="already exists"):
+        jobs.potential_report(spark, sf_small, target)
+
+
 def test_ingest_restart_loads_each_file_once(spark, tmp_path):
     landing, base = str(tmp_path / "landing"), 1_700_000_000
     target, checkpoint = str(tmp_path / "staged"), str(tmp_path / "ck")
     deliver(landing, "exports/a_2021_1.csv", ["2021,A,Export,B,520100,x,1,,,", "2021,A,Export,B,520100,x,1,,,"], base)
-    ingest.ingest_new_files(spark, landing, target, checkpoint)
-    ingest.ingest_new_files(spark, landing, target, checkpoint)
+    ingest.ingest_new_files(ingest.report_file_stream(spark, landing), target, checkpoint)
+    ingest.ingest_new_files(ingest.report_file_stream(spark, landing), target, checkpoint)
     assert len(staged_rows(spark, target)) == 2
     deliver(landing, "imports/b_2021_1.csv", ["2021,B,Import,A,520100,x,3,,,"], base + 5)
-    ingest.ingest_new_files(spark, landing, target, checkpoint)
+    ingest.ingest_new_files(ingest.report_file_stream(spark, landing), target, checkpoint)
     rows = staged_rows(spark, target)
     assert len(rows) == 3 and {r[6] for r in rows} == {"exports/a_2021_1.csv", "imports/b_2021_1.csv"}
 
@@ -71,9 +113,9 @@ def test_running_totals_survive_restart(spark, tmp_path):
     landing, base = str(tmp_path / "landing"), 1_700_000_000
     totals, checkpoint = str(tmp_path / "totals"), str(tmp_path / "ck")
     deliver(landing, "exports/a_2021_1.csv", ["2021,A,Export,B,520100,x,1,,,"], base)
-    ingest.stream_reporter_totals(spark, landing, totals, checkpoint)
+    ingest.stream_reporter_totals(ingest.report_file_stream(spark, landing), totals, checkpoint)
     deliver(landing, "exports/a_2018_1.csv", ["2021,A,Export,C,520100,x,2,,,"], base + 100)
-    ingest.stream_reporter_totals(spark, landing, totals, checkpoint)
+    ingest.stream_reporter_totals(ingest.report_file_stream(spark, landing), totals, checkpoint)
     rows = [tuple(r) for r in spark.read.parquet(totals).collect()]
     assert rows == [("A", "Export", 2021, 2, 3.0)]
 

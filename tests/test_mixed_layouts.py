@@ -28,7 +28,8 @@ def test_columns_are_taken_by_name(spark, tmp_path):
     }
     assert staged.count() == 2
 
-    rejected = spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()
+    rejected = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
+    rejected = rejected.select("source_file", "line_no", "reason").collect()
     assert {tuple(r) for r in rejected} == {
         ("downloads/plain.csv", 3, "world"),
         ("downloads/moved.csv", 5, "missing"),

@@ -79,13 +79,16 @@ def _load_both(spark: SparkSession, root: str) -> tuple[str, str, DataFrame, Dat
     return f"{work}/staged/exports", f"{work}/staged/imports", exports, imports
 
 
-def export_load(spark: SparkSession, root: str) -> DataFrame:
-    work = new_work_dir(spark, "export-load")
+def export_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load export lines into ``<target>/staged/exports`` (by default in a new folder);
+    a second load into the same target replaces the partitions it holds."""
+    work = target or new_work_dir(spark, "export-load")
     return ld.export_load(spark, raw_lines(spark, root), f"{work}/staged/exports", f"{work}/quarantine")
 
 
-def import_load(spark: SparkSession, root: str) -> DataFrame:
-    work = new_work_dir(spark, "import-load")
+def import_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Append import lines to ``<target>/staged/imports`` (by default in a new folder)."""
+    work = target or new_work_dir(spark, "import-load")
     return ld.import_load(spark, raw_lines(spark, root), f"{work}/staged/imports", f"{work}/quarantine")
 
 
@@ -112,8 +115,8 @@ def database_export(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "database")
     url = f"jdbc:derby:{work.removeprefix('file:')}/db;create=true"
     rows = cl.clean_trade(ld.side_lines(raw_lines(spark, root), ld.EXPORTS), passthrough=())
-    sinks.replace_jdbc_groups(spark, rows, url, "EXPORTS", ("reporter", "ref_year"), f"{work}/merged")
-    table = sinks.read_jdbc(spark, url, "EXPORTS")
+    sinks.replace_jdbc_groups(spark, rows, url, "EXPORTS", ("reporter", "ref_year"))
+    table = sinks.read_jdbc(spark, url, "EXPORTS", split_by="ref_year")
     return table.select(
         F.col("ref_year").cast("int"), "reporter", "flow", "partner", "hs_code", F.col("value").cast("double")
     )
@@ -331,27 +334,34 @@ def unrealized_potential(spark: SparkSession, root: str) -> DataFrame:
     return model(spark, root).report.select(*GRID_KEY, "potential", "trade_value", "unrealized")
 
 
-def write_report(spark: SparkSession, report: DataFrame, label: str, csv: bool = False) -> DataFrame:
+def write_report(
+    spark: SparkSession, report: DataFrame, label: str, csv: bool = False, target: str | None = None
+) -> DataFrame:
     """Write a report as a Parquet table (failing if it exists), optionally also as CSV
-    files, and return the table read back."""
-    target = f"{new_work_dir(spark, label)}/report"
+    files, and return the table read back. Without a ``target`` it goes to a new folder."""
+    target = target or f"{new_work_dir(spark, label)}/report"
     sinks.materialize(report, target)
     if csv:
         sinks.materialize(spark.read.parquet(target), f"{target}_csv", fmt="csv")
     return spark.read.parquet(target)
 
 
-def potential_report(spark: SparkSession, root: str) -> DataFrame:
-    """Flagship: the full standard report for base year 2021 and target year 2026."""
+def potential_report(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Flagship: the full standard report for base year 2021 and target year 2026. Fails if
+    ``target`` is given and exists."""
     m = model(spark, root, standard())
-    return write_report(spark, m.report.select(*REPORT_COLUMNS), "potential-report")
+    report = write_report(spark, m.report.select(*REPORT_COLUMNS), "potential-report", target=target)
+    m.remove_stages()
+    return report
 
 
 def potential_report_literal(spark: SparkSession, root: str) -> DataFrame:
     """The report with the original SQL's formulas; ``row_weight`` says how many copies of
     each row that SQL produces (use ``expand_rows`` to materialize them)."""
     m = model(spark, root, literal(), materialize=True)
-    return write_report(spark, m.report, "potential-report-literal")
+    report = write_report(spark, m.report, "potential-report-literal")
+    m.remove_stages()
+    return report
 
 
 # Columns of the original SQL's final table.

@@ -32,7 +32,7 @@ from tradelens.operators import marginals as mg
 from tradelens.operators import potential as pt
 from tradelens.operators import supply as sp
 from tradelens.operators.coverage import validate_lookups
-from tradelens.session import new_work_dir
+from tradelens.session import new_work_dir, remove_work_dir
 from tradelens.sources.tables import ModelInputs
 
 REPORT_COLUMNS = (
@@ -81,6 +81,12 @@ class PotentialModel:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    def remove_stages(self) -> None:
+        """Remove the tables this model wrote on the way. Call it once its results are
+        written elsewhere; the model's own tables cannot be read afterwards."""
+        if self._work is not None:
+            remove_work_dir(self.spark, self._work)
+
     @cached_property
     def counts(self) -> dict[str, int]:
         """Validated row counts of the lookups (the model refuses rejected lookups)."""

@@ -21,6 +21,7 @@ REPORT_HEADER = (
 )
 
 ANY_AGE = "36500d"
+ENCODING = "ISO-8859-1"
 
 
 def snake_case(name: str) -> str:
@@ -60,7 +61,7 @@ def with_file_columns(df: DataFrame, header: tuple[str, ...] = REPORT_HEADER) ->
     )
 
 
-def read_trade_csv(spark: SparkSession, paths: str | list[str], encoding: str = "ISO-8859-1", header: tuple[str, ...] = REPORT_HEADER) -> DataFrame:
+def read_trade_csv(spark: SparkSession, paths: str | list[str], encoding: str = ENCODING, header: tuple[str, ...] = REPORT_HEADER) -> DataFrame:
     """All lines of the report files at ``paths`` (folders or globs) as text columns.
 
     ``header`` is the expected column order; files laid out differently fail the read.
@@ -69,7 +70,7 @@ def read_trade_csv(spark: SparkSession, paths: str | list[str], encoding: str =
     return with_file_columns(reader.csv(paths), header)
 
 
-def read_trade_csv_stream(spark: SparkSession, path: str, encoding: str = "UTF-8", max_files_per_trigger: int | None = None, header: tuple[str, ...] = REPORT_HEADER) -> DataFrame:
+def read_trade_csv_stream(spark: SparkSession, path: str, encoding: str = ENCODING, max_files_per_trigger: int | None = None, header: tuple[str, ...] = REPORT_HEADER) -> DataFrame:
     """The same lines as a file stream: new files are picked up oldest first. Files count
     as new whatever their age; copied files often keep their original times."""
     reader = spark.readStream.schema(header_schema(header)).options(**csv_options(encoding)).option("maxFileAge", ANY_AGE)

@@ -16,6 +16,8 @@ the source file instead, so a hot reporter's many files still spread over many t
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -88,18 +90,36 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", batchs
     )
 
 
-def read_jdbc(spark: SparkSession, url: str, table: str, **options: str) -> DataFrame:
-    return spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**options).load()
+def read_jdbc(spark: SparkSession, url: str, table: str, split_by: str | None = None, parts: int = 16, **options: str) -> DataFrame:
+    """A relational table; with ``split_by`` (a whole-number column) read in ``parts``
+    ranges of that column at a time."""
+    reader = spark.read.format("jdbc").option("url", url).options(**options)
+    if split_by:
+        name = _dialect(spark, url).quoteIdentifier(split_by)
+        ends = reader.option("dbtable", f"(SELECT MIN({name}) AS lo, MAX({name}) AS hi FROM {table}) ends").load().first()
+        if ends[0] is not None:
+            reader = reader.options(partitionColumn=split_by, lowerBound=ends[0], upperBound=ends[1] + 1, numPartitions=parts)
+    return reader.option("dbtable", table).load()
 
 
-def jdbc_table_exists(spark: SparkSession, url: str, table: str) -> bool:
+def _dialect(spark: SparkSession, url: str):
+    return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
+
+
+def run_in_transaction(spark: SparkSession, url: str, statements: list[str]) -> None:
+    """Run SQL statements on the database; either all of them take effect or none."""
+    connection = spark._jvm.java.sql.DriverManager.getConnection(url)
     try:
-        read_jdbc(spark, url, f"(SELECT * FROM {table} WHERE 1 = 0) probe").schema
-        return True
-    except Exception as exc:  # the JDBC source reports a missing table as a generic error
-        if "does not exist" in str(exc) or "not found" in str(exc).lower():
-            return False
-        raise
+        connection.setAutoCommit(False)
+        try:
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+            connection.commit()
+        except Exception:
+            connection.rollback()
+            raise
+    finally:
+        connection.close()
 
 
 def replace_jdbc_groups(
@@ -108,19 +128,48 @@ def replace_jdbc_groups(
     url: str,
     table: str,
     keys: tuple[str, ...],
-    scratch: str,
     batchsize: int = 10_000,
+    text_type: str = "VARCHAR(1000)",
 ) -> None:
     """Make ``table`` hold ``df``'s rows in place of every existing row that shares a
     ``keys`` group with them (for example reporter-year), keeping all other groups.
 
-    The merged content is first written to ``scratch`` (Parquet) so the table is never
-    read while it is being rewritten; a failed run can simply be repeated."""
-    merged = df
-    if jdbc_table_exists(spark, url, table):
-        current = read_jdbc(spark, url, table).select(*df.columns)
-        kept = current.join(df.select(*keys).distinct(), list(keys), "left_anti")
-        merged = kept.unionByName(df)
-    merged.write.mode("errorifexists").parquet(scratch)
-    write_jdbc(spark.read.parquet(scratch), url, table, mode="overwrite", batchsize=batchsize, truncate="true")
+    The rows and their groups first go to two new tables beside it, in batches. One
+    transaction then deletes the groups and inserts the rows, so a run that fails at any
+    point leaves the table as it was and can simply be repeated. A missing table is
+    created, with ``text_type`` for text columns. Keys must not be NULL."""
+    def text_types(names: list[str]) -> dict[str, str]:
+        texts = [f.name for f in df.schema if f.name in names and isinstance(f.dataType, T.StringType)]
+        return {"createTableColumnTypes": ", ".join(f"{c} {text_type}" for c in texts)} if texts else {}
+
+    quote = _dialect(spark, url).quoteIdentifier
+    columns = ", ".join(quote(c) for c in df.columns)
+    same_group = " AND ".join(f"g.{quote(k)} = {table}.{quote(k)}" for k in keys)
+    suffix = uuid.uuid4().hex[:12]
+    rows, groups = f"{table}_rows_{suffix}", f"{table}_groups_{suffix}"
+    made = []
+    write_jdbc(df.limit(0), url, table, **text_types(df.columns))
+    try:
+        made.append(rows)
+        write_jdbc(df, url, rows, "errorifexists", batchsize, **text_types(df.columns))
+        made.append(groups)
+        written = read_jdbc(spark, url, rows).select(*keys).distinct()
+        write_jdbc(written, url, groups, "errorifexists", batchsize, **text_types(list(keys)))
+        run_in_transaction(spark, url, [
+            f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {groups} g WHERE {same_group})",
+            f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {rows}",
+        ])
+    finally:
+        for name in made:
+            if jdbc_table_exists(spark, url, name):
+                run_in_transaction(spark, url, [f"DROP TABLE {name}"])
+
 
+def jdbc_table_exists(spark: SparkSession, url: str, table: str) -> bool:
+    try:
+        read_jdbc(spark, url, f"(SELECT * FROM {table} WHERE 1 = 0) probe").schema
+        return True
+    except Exception as exc:  # the JDBC source reports a missing table as a generic error
+        if "does not exist" in str(exc) or "not found" in str(exc).lower():
+            return False
+        raise

@@ -1,49 +1,46 @@
-"""Restartable ingestion of report files as they arrive.
+"""Restartable ingestion of report lines as their files arrive.
 
-All three jobs read a landing folder of report CSV files (``<side>/<file>.csv``) with the
-file stream source, which processes files oldest first and records in its checkpoint
-which files it has taken, so a stopped and restarted job neither skips nor repeats a
-file. Each run processes what has arrived and stops (``availableNow``).
+All three jobs take a stream of report lines with ``source_file`` and ``received_at``:
+``report_file_stream`` reads them from a landing folder of CSV files
+(``<side>/<file>.csv``); any other stream with these columns will do, as long as all lines
+of one source file arrive in one micro-batch. The stream's checkpoint records what was
+taken, so a stopped and restarted job neither skips nor repeats a file. Each run processes
+what has arrived and stops (``availableNow``).
 
 * ``ingest_new_files`` appends cleaned rows to a staged table through the file sink,
   whose commit log makes the output exactly-once: a batch interrupted half-way is
   rewritten, never doubled.
 * ``stream_reporter_totals`` keeps running totals per (reporter, flow, year) in the
   state store and rewrites the small totals table after every batch.
-* ``load_by_arrival`` replaces, batch by batch, every (flow, year, reporter) partition a
-  file holds. Inside one batch the last file in arrival order wins for each partition,
-  which is what loading the files one at a time would leave; rewriting a replayed batch
-  gives the same partitions again.
+* ``load_by_arrival`` replaces every (flow, year, reporter) partition a file holds, which
+  leaves what loading the files one at a time would. The staged files keep their rows'
+  arrival time, so a file never replaces the rows of a later one, in whatever batches the
+  two arrive; rewriting a replayed batch gives the same partitions again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tradelens.operators.cleaning import clean_trade
 from tradelens.plans.loading import last_file_per_group
 from tradelens.sources import sinks
-from tradelens.sources.report_files import read_trade_csv_stream
+from tradelens.sources.report_files import ENCODING, read_trade_csv_stream
 
+_ARRIVAL_SCHEMA = T.StructType([T.StructField("received_at", T.TimestampType()), *sinks.STAGED_SCHEMA.fields])
 
-def report_file_stream(spark: SparkSession, landing: str, encoding: str = "UTF-8", max_files_per_trigger: int | None = None) -> DataFrame:
+
+def report_file_stream(spark: SparkSession, landing: str, encoding: str = ENCODING, max_files_per_trigger: int | None = None) -> DataFrame:
     return read_trade_csv_stream(spark, f"{landing.rstrip('/')}/*/*.csv", encoding, max_files_per_trigger)
 
 
-def ingest_new_files(
-    spark: SparkSession,
-    landing: str,
-    target: str,
-    checkpoint: str,
-    encoding: str = "UTF-8",
-    max_files_per_trigger: int | None = None,
-) -> None:
-    """Clean every file not yet ingested and append its rows to ``target``."""
-    lines = report_file_stream(spark, landing, encoding, max_files_per_trigger)
-    cleaned = clean_trade(lines, passthrough=("source_file",))
+def ingest_new_files(lines: DataFrame, target: str, checkpoint: str) -> None:
+    """Clean the lines of every file not yet ingested and append the rows to ``target``."""
     query = (
-        cleaned.writeStream.format("parquet")
+        clean_trade(lines, passthrough=("source_file",))
+        .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .partitionBy(*sinks.STAGED_PARTITIONS)
         .trigger(availableNow=True)
@@ -57,16 +54,8 @@ def read_ingested(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(sinks.STAGED_SCHEMA).parquet(target).select(*sinks.STAGED_COLUMNS)
 
 
-def stream_reporter_totals(
-    spark: SparkSession,
-    landing: str,
-    totals: str,
-    checkpoint: str,
-    encoding: str = "UTF-8",
-    max_files_per_trigger: int | None = None,
-) -> None:
+def stream_reporter_totals(lines: DataFrame, totals: str, checkpoint: str) -> None:
     """Running row counts and value totals per (reporter, flow, year) over all files."""
-    lines = report_file_stream(spark, landing, encoding, max_files_per_trigger)
     agg = (
         clean_trade(lines, passthrough=())
         .groupBy("reporter", "flow", "ref_year")
@@ -86,21 +75,26 @@ def stream_reporter_totals(
     query.awaitTermination()
 
 
-def load_by_arrival(
-    spark: SparkSession,
-    landing: str,
-    target: str,
-    checkpoint: str,
-    encoding: str = "UTF-8",
-    max_files_per_trigger: int | None = None,
-) -> None:
+def _not_older(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """``rows`` without the groups for which ``stored`` holds a later file."""
+    group = list(sinks.STAGED_PARTITIONS)
+    arrival = F.struct("received_at", "source_file")
+    touched = stored.join(rows.select(*group).distinct(), group, "left_semi")
+    last = touched.groupBy(*group).agg(F.max(arrival).alias("stored_arrival"))
+    joined = rows.join(last, group, "left")
+    return joined.where(F.col("stored_arrival").isNull() | (arrival >= F.col("stored_arrival"))).drop("stored_arrival")
+
+
+def load_by_arrival(lines: DataFrame, target: str, checkpoint: str) -> None:
     """Replace each (flow, year, reporter) partition with the rows of the last file
-    (in arrival order: modification time, then name) that holds it."""
-    lines = report_file_stream(spark, landing, encoding, max_files_per_trigger)
+    (in arrival order: ``received_at``, then name) that holds it."""
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        kept = clean_trade(batch, passthrough=("source_file", "received_at"))
-        sinks.write_replace(last_file_per_group(kept).drop("received_at"), target)
+        spark = batch.sparkSession
+        spark.createDataFrame([], _ARRIVAL_SCHEMA).write.mode("append").partitionBy(*sinks.STAGED_PARTITIONS).parquet(target)
+        stored = spark.read.schema(_ARRIVAL_SCHEMA).parquet(target)
+        newest = last_file_per_group(clean_trade(batch, passthrough=("source_file", "received_at")))
+        sinks.write_replace(_not_older(newest, stored), target)
 
     query = (
         lines.writeStream.option("checkpointLocation", checkpoint)
