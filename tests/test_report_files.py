@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -68,7 +69,7 @@ def test_reordered_columns_fail(spark, tmp_path):
     cols = HEADER.split(",")
     header = ",".join([cols[1], cols[0], *cols[2:]])
     write(str(tmp_path), "b.csv", ["A,2021,Export,B,520100,x,1,,,"], header=header)
-    with pytest.raises(Exception):
+    with pytest.raises(Py4JJavaError, match="CSV header does not conform to the schema"):
         read_trade_csv(spark, str(tmp_path)).collect()
 
 
@@ -90,7 +91,7 @@ def test_raise_mode_fails_on_bad_number(spark, tmp_path):
 
     write(str(tmp_path), "d.csv", ["2021,A,Export,B,520100,cotton,abc,,,x"])
     lines = select_trade_columns(read_trade_csv(spark, str(tmp_path)))
-    with pytest.raises((PySparkException, Exception)):
+    with pytest.raises(PySparkException, match="unparseable year or value"):
         cast_trade_types(lines, on_error="raise").collect()
     assert cast_trade_types(lines, on_error="drop").count() == 0
     assert lines.where(F.col("value") == "abc").count() == 1
