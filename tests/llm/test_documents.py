@@ -77,6 +77,24 @@ def test_near_duplicates_match_all_pairs(spark, texts, monkeypatch):
     assert kept.count() == len(groups) + 3  # and the rows without words
 
 
+def test_near_duplicates_around_a_common_passage(spark, monkeypatch):
+    """Pairs just above the threshold are found though one passage fills most of every text."""
+    fresh = (f"u{k}" for k in range(10**6))
+
+    def words(n):
+        return [next(fresh) for _ in range(n)]
+
+    passage, rows = words(164), []
+    for k in range(400):
+        shared = words(12)
+        rows += [(2 * k + side, " ".join([*passage, *shared, *words(24)]), "s") for side in (0, 1)]
+    expected = components(rows)
+    assert len({c for _, _, c in expected}) == 400
+    monkeypatch.setattr(near_duplicates, "LEAF_SIZE", 16)
+    found = near_duplicates.near_duplicates(table(spark, rows)).collect()
+    assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in found) == expected
+
+
 def test_repeated_passages_match_counted_strings(spark, texts, monkeypatch):
     length = 120
     data = [(i, (t or "").encode()) for i, t, _ in texts]

@@ -6,7 +6,10 @@ tree places each set at the node named by one of its minwise values, so similar
 mostly share nodes. Small nodes are compared exhaustively; larger ones branch on further
 minwise values (one, and at times a second, per node) until they are small. Independent
 trees are repeated: a pair at the threshold shares the first node of a tree with a chance
-of 3/4, so ten trees miss one in a million there, and few where nodes had to branch. Every link is confirmed on the full sets.
+of 3/4, so it almost never shares none of sixteen. Sets with a node that has to branch,
+such as texts around one very common passage, can part further down and get as many trees
+again: at least 99.9 % of their pairs at the threshold meet, even where the passage is 85 %
+of each text. Every link is confirmed on the full sets.
 
 Groups of copies never turn into all their pairs. Equal sets are one vertex. Each set is
 first linked to the most similar of its nodes' first members; nodes whose members are then
@@ -29,8 +32,10 @@ from tradelens.llm.tables import own_stages, row_key, stage
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
-TREES = 10
-COORDINATES = 32
+TREES = 16
+# Further trees for sets in nodes that have to branch.
+MORE_TREES = 16
+COORDINATES = 64
 LEAF_SIZE = 256
 LAST_LEVEL = 6
 SKETCH_BITS = 128
@@ -38,7 +43,7 @@ SKETCH_BITS = 128
 SKETCH_DISTANCE = 35
 
 _FACTORS = mix(np.arange(1, SKETCH_BITS + 1, dtype=np.uint64)) | np.uint64(1)
-_SKETCH_TYPE = "row_hash long, doc_id long, n_shingles long, set_id binary, coordinates array<long>, bits array<long>"
+_SKETCH_TYPE = "row_hash long, doc_id long, n_shingles long, set_id binary, coordinates array<int>, bits array<long>"
 
 
 def _minwise(items: np.ndarray) -> np.ndarray:
@@ -60,14 +65,15 @@ def _sketch(width: int):
                     ids.append(None), coordinates.append(None), bits.append(None)
                     continue
                 sums = np.array([items.sum(), mix(items ^ np.uint64(len(items))).sum()], dtype=np.uint64)
-                least = _minwise(items)
+                least = mix(_minwise(items))
                 ids.append(sums.tobytes())
-                coordinates.append(least[:COORDINATES].view(np.int64))
+                # Half of each value tells sets apart well enough to place them.
+                coordinates.append((least[:COORDINATES] >> np.uint64(32)).astype(np.uint32).view(np.int32))
                 # Whether two sets agree in a bit of a minwise value: always if they share the value, else half the time.
-                bits.append(np.packbits((mix(least) & np.uint64(1)).astype(np.uint8)).view(np.int64))
+                bits.append(np.packbits((least & np.uint64(1)).astype(np.uint8)).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row_hash"), batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids, pa.binary()),
-                 pa.array(coordinates, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64()))],
+                 pa.array(coordinates, pa.list_(pa.int32())), pa.array(bits, pa.list_(pa.int64()))],
                 ["row_hash", "doc_id", "n_shingles", "set_id", "coordinates", "bits"],
             )
 
@@ -111,10 +117,11 @@ def _confirmed(likely: DataFrame, rows: DataFrame, vertices: DataFrame, width: i
     )
 
 
-def _roots(points: DataFrame, trees: int) -> DataFrame:
-    """One row for each set and tree, at the node that the tree's minwise value names."""
-    placed = points.select("*", F.posexplode(F.slice("coordinates", 1, trees)).alias("tree", "value"))
-    return placed.withColumn("node", F.xxhash64("tree", "value")).drop("coordinates", "tree", "value")
+def _roots(points: DataFrame, trees: int, before: int = 0) -> DataFrame:
+    """One row for each set and tree, at the node that the tree's minwise value names.
+    The values of the ``before`` first trees are passed over."""
+    placed = points.select("*", F.posexplode(F.slice("coordinates", before + 1, trees)).alias("tree", "value"))
+    return placed.withColumn("node", F.xxhash64(F.col("tree") + before, "value")).drop("coordinates", "tree", "value")
 
 
 def _nearest_centres(nodes: DataFrame, percent: int) -> DataFrame:
@@ -194,7 +201,10 @@ def near_duplicates(
     points = vertices.join(labels.withColumnRenamed("vertex", "v"), "v", "left")
     points = stage(points.select("v", "set_id", "first_id", "me", "coordinates", F.coalesce("label", "v").alias("label")), "points")
 
-    members = _unfinished(_roots(points.select("v", "me", "label", "coordinates"), trees))
+    placed = points.select("v", "me", "label", "coordinates")
+    members = _unfinished(_roots(placed, trees))
+    crowded = members.where(F.col("size") > LEAF_SIZE).select("v").distinct()
+    members = members.unionByName(_unfinished(_roots(placed.join(crowded, "v", "left_semi"), MORE_TREES, trees)))
     leaves = members.where(F.col("size") <= LEAF_SIZE)
     for level in range(1, LAST_LEVEL + 1):
         large = members.where(F.col("size") > LEAF_SIZE)
