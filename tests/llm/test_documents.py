@@ -95,6 +95,12 @@ def test_near_duplicates_around_a_common_passage(spark, monkeypatch):
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in found) == expected
 
 
+def test_different_texts_stay_where_ids_are_missing_or_repeated(spark):
+    rows = [(None, "one two three", "s"), (None, "four five six", "s"), (7, "red green blue", "s"), (7, "north south east", "s"), (8, "red green blue", "s")]
+    kept = near_duplicates.without_near_duplicates(table(spark, rows)).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter((i, t) for i, t, _ in rows[:4])
+
+
 def test_repeated_passages_match_counted_strings(spark, texts, monkeypatch):
     length = 120
     data = [(i, (t or "").encode()) for i, t, _ in texts]

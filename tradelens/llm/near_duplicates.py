@@ -177,7 +177,8 @@ def near_duplicates(
 
     Returns for each row ``doc_id``, ``n_shingles`` (size of its set), ``component_id``
     (the smallest doc_id among all rows that links connect it with, its own included),
-    ``kept`` (whether that is its own doc_id) and ``row_hash`` (a hash of id and text).
+    ``kept`` (whether that is its own doc_id), ``row_hash`` (a hash of id and text) and
+    ``group_hash``, which tells groups apart even where ids are missing or repeated.
 
     Texts that are NULL, empty or only white space have an empty set and link with
     nothing. Equal texts are always linked; repeated rows each give a row. A row without
@@ -219,18 +220,19 @@ def near_duplicates(
 
     grouped = points.join(merged.toDF("label", "into"), "label", "left")
     grouped = grouped.select("set_id", "first_id", F.coalesce("into", "label").alias("label"))
-    least = grouped.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    component = grouped.join(least, "label").select("set_id", "component_id")
+    least = grouped.groupBy("label").agg(F.min("first_id").alias("component_id"), F.min(F.xxhash64("set_id")).alias("group_hash"))
+    component = grouped.join(least, "label").select("set_id", "component_id", "group_hash")
     found = sketches.select("row_hash", "doc_id", "n_shingles", "set_id").join(component, "set_id", "left")
     own = F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return found.select("doc_id", "n_shingles", own.alias("component_id"), F.col("doc_id").eqNullSafe(own).alias("kept"), "row_hash")
+    return found.select(
+        "doc_id", "n_shingles", own.alias("component_id"), F.col("doc_id").eqNullSafe(own).alias("kept"), "row_hash",
+        F.coalesce("group_hash", "row_hash").alias("group_hash"),
+    )
 
 
 @own_stages
 def _survivors(docs: DataFrame) -> DataFrame:
-    found = near_duplicates(docs).where("kept")
-    alone = F.col("n_shingles") == 0
-    kept = found.groupBy(F.when(~alone, F.col("component_id")).alias("group"), F.when(alone, F.col("row_hash")).alias("row"))
+    kept = near_duplicates(docs).where("kept").groupBy("group_hash")
     return kept.agg(F.min("row_hash").alias("_row_hash")).select("_row_hash")
 
 
