@@ -170,6 +170,24 @@ def test_secrets_match_expressions_and_are_redacted(spark):
     assert not any(plain(t) for t in clean.values() if t and secrets.REDACTED not in t)
 
 
+def test_private_keys_are_redacted_whole(spark):
+    # Made-up keys: random letters in the usual frame.
+    rng = random.Random(8)
+    lines = ["".join(rng.choices("ABCDEFGHabcdefgh01234567+/", k=64)) for _ in range(400)] + ["Zm9vYmE="]
+    head, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    locked = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0123456789ABCDEF\n"
+    body = "\n".join(lines)
+    keys = [
+        f"{head}\n{body}\n{end}", f"{head}\r\n{body}\r\n{end}".replace("\n", "\r\n"), f"{head}\n{locked}\n{body}\n{end}",
+        f"{head}\\n" + "\\n".join(lines) + f"\\n{end}", f"{head} {' '.join(lines)} {end}",
+        f"{head}\n{body}", f"{head}\n{locked}\n{body}", f"{head}\\n" + "\\n".join(lines), f"{head} {' '.join(lines)}",
+    ]
+    rows = [(k, f"before {key}\nafter it all", "s") for k, key in enumerate(keys)] + [(90, f"{head}\n{lines[0]}\n{lines[1][:9]}", "s")]
+    clean = {r.doc_id: r.text for r in secrets.redacted_documents(table(spark, rows)).collect()}
+    assert clean.pop(90) == secrets.REDACTED
+    assert set(clean.values()) == {f"before {secrets.REDACTED}\nafter it all"}
+
+
 def test_trigram_queries():
     assert trigram_query("[0-9a-f]{24,}") == []
     assert trigram_query("AKIA[A-Z0-9]+") == [[frozenset({"aki", "kia"})]]

@@ -33,12 +33,19 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 # Published shapes of further credentials: code hosting, chat and payment keys, signed web tokens, private keys.
+# A private key reaches to its END line. Without one it takes the encoded lines, and a shorter last one.
+_GAP = r"""(?:\\[nr]|\+(?=\s)|[^A-Za-z0-9+/=\\-]){0,80}+"""
+_KEY_BODY = (
+    r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,32}PRIVATE KEY-----"
+    rf"|(?:{_GAP}(?:Proc-Type|DEK-Info): ?[^\s\\]++)*+(?:{_GAP}[A-Za-z0-9+/]{{24,}}+={{0,2}}+)*+"
+    rf"""(?:{_GAP}[A-Za-z0-9+/]++(?:=|(?=\s*$|[ \t]*[\r\n\\"']))=?)?)"""
+)
 MORE_RULES = (
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("payment", r"sk_live_[A-Za-z0-9]{16,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,32}PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]{0,32}PRIVATE KEY-----" + _KEY_BODY),
 )
 RULES = BASE_RULES + MORE_RULES
 REDACTED = "[secret]"
