@@ -150,6 +150,15 @@ def test_personal_data_matches_expressions(spark):
         assert [(s.kind, s.start, s.end) for s in r.found if s.kind in personal_data.BASE_KINDS] == plain(given[r.doc_id])
 
 
+def test_account_numbers_after_cues_in_any_case():
+    anchors = personal_data._automaton()
+    # Made-up numbers.
+    cues = ["Account Number: ", "ACCOUNT NUMBER ", "account number ", "Account No. ", "Acct No ", "ACCOUNT NO: ", "Account Nr. ", "Customer ID: ", "User Id ", "\u0130 Customer ID #"]
+    for cue in cues:
+        assert ("account", len(cue), len(cue) + 8, "12345678") in personal_data.find_spans(f"{cue}12345678", anchors), cue
+    assert ("account", 5, 20, "NO9386011117947") in personal_data.find_spans("IBAN NO9386011117947", anchors)
+
+
 def test_secrets_match_expressions_and_are_redacted(spark):
     # Made-up credentials.
     parts = ["token", "Secret", "api_key", " = ", ":", '"', "abcdef123", "AKIA", "A1B2C3D4E5F6G7H8", "é", " ", "deadbeef" * 3, "x", "0f"]

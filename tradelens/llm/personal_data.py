@@ -27,7 +27,7 @@ _ADDRESS = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _WEB = re.compile(r"[^\s<>\"']+")
-_ACCOUNT = re.compile(r"(?: ?(?:number|no\.?|nr\.?))?[ ]?[:#=]?[ ]?(?=[A-Z-]*[0-9])([A-Z0-9](?:[ -]?[A-Z0-9]){5,33})(?![A-Za-z0-9])")
+_ACCOUNT = re.compile(r"(?: ?(?:(?i:number|nr\.?|no\.)|[Nn]o|NO(?![0-9])))?[ ]?[:#=]?[ ]?(?=[A-Z-]*[0-9])([A-Z0-9](?:[ -]?[A-Z0-9]){5,33})(?![A-Za-z0-9])")
 
 Span = tuple[str, int, int, str]
 _SPAN_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("value", pa.string())]))
@@ -39,8 +39,7 @@ def _automaton() -> ahocorasick.Automaton:
         anchors.add_word(sign, (1, "0" if sign.isdigit() else sign))
     for kind, words in (("web", SCHEMES), ("account", CUES)):
         for word in words:
-            for spelling in {word, word.upper(), word.capitalize()}:
-                anchors.add_word(spelling, (len(word), kind))
+            anchors.add_word(word, (len(word), kind))
     anchors.make_automaton()
     return anchors
 
@@ -65,7 +64,8 @@ def find_spans(text: str, anchors: ahocorasick.Automaton) -> list[Span]:
         if valid:
             found.append((kind, start, end, text[start:end]))
 
-    for last, (length, anchor) in anchors.iter(text):
+    # Anchors count in any case. The dotted capital I is the one letter whose small form is longer.
+    for last, (length, anchor) in anchors.iter(text.replace("\u0130", "i").lower()):
         at = last - length + 1
         if anchor == "0":
             if at >= done["card"] and (m := _CARD.match(text, at)):
