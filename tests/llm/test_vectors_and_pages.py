@@ -43,6 +43,15 @@ def test_approximate_neighbours_recall(spark):
     assert approximate_neighbours(table.limit(0)).count() == 0
 
 
+def test_approximate_neighbours_of_few_vectors(spark):
+    """Two far rows in a cell of their own are found where a query needs them."""
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(22, 8)) / 10 + 5 * np.where(np.arange(22) < 20, 1, -1)[:, None]
+    table = spark.createDataFrame([(k, p.tolist()) for k, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = approximate_neighbours(table, every=5).collect()
+    assert {q: sum(r.query_id == q for r in found) for q in range(0, 22, 5)} == dict.fromkeys(range(0, 22, 5), 20)
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(k, k + 1) for k in range(60)]
     star = [(100, k) for k in range(101, 300)]

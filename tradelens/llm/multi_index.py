@@ -3,7 +3,7 @@
 Vectors are cut in two halves, each quantised with its own small codebook; the pair of
 centroids names a cell. A query sorts both codebooks by nearness and walks the pairs in
 order of summed nearness with a heap, until the cells it has seen hold a set share of all
-rows. What it finds there is ranked by exact inner products.
+rows, and enough for all neighbours asked for. What it finds there is ranked by exact inner products.
 """
 
 from __future__ import annotations
@@ -104,6 +104,7 @@ def approximate_neighbours(vectors: DataFrame, every: int = 20, k: int = 20, sha
     for r in data.groupBy("cell").count().collect():
         sizes[r["cell"]] = r["count"]
     queries = data.where(F.col("vec_id") % every == 0).select(F.col("row").alias("query"), F.col("vec_id").alias("query_id"), "vec")
-    routes = stage(queries.select("query", "vec").mapInArrow(_route(books, sizes, share_seen * total), "query long, cell long"), "routes")
+    wanted = max(share_seen * total, min(total, k + 1))  # the query's own row is no neighbour
+    routes = stage(queries.select("query", "vec").mapInArrow(_route(books, sizes, wanted), "query long, cell long"), "routes")
     found = best(search_cells(routes, queries, data, k), k)
     return found.join(queries.select("query", "query_id"), "query").select("query_id", "rank", "vec_id", "score")
