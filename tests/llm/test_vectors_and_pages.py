@@ -78,3 +78,13 @@ def test_pages_follow_rules_then_aliases(spark):
     assert found[2][3] == found[3][3] == found[10][3] == "allow"
     without = spark.createDataFrame(rows[:3], "page_id long, url string, html string")
     assert {r.page_id: r.verdict for r in judge_pages(without).collect()} == {1: "block", 2: "block", 3: "block"}
+
+
+def test_pages_follow_links_relative_to_their_folder(spark):
+    links = {
+        "http://site.com/list": "de/7", "http://site.com/x/y/alias": "../../de/7", "http://site.com": "./de/./7.html?page=1",
+        "http://site.com/x/up": "../../../de/", "http://site.com/x/own": "?page=2", "http://site.com/x/mail": "mailto:de/7",
+    }
+    rows = [(url, url, f'<link rel="canonical" href="{target}">') for url, target in links.items()]
+    found = {r.page_id: r.verdict for r in judge_pages(spark.createDataFrame(rows, "page_id string, url string, html string")).collect()}
+    assert [found[url] for url in links] == ["block"] * 4 + ["allow"] * 2

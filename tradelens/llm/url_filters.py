@@ -44,6 +44,19 @@ def _usual_form(host: Column, path: Column) -> Column:
     return F.concat(F.regexp_replace(host, r"^(www|m)\.", ""), F.regexp_replace(path, r"(/|/index\.html?|\.html?)$", ""))
 
 
+def _from_folder(site: Column, url: Column, target: Column) -> Column:
+    """The full address of a target such as ``page2.html`` or ``../x``, seen from the folder of the page."""
+    own, path = url_path(url), F.regexp_extract(target, r"^[^?#]*", 0)
+    folder = F.regexp_replace(F.when(own == "", "/").otherwise(own), r"[^/]*$", "")
+    whole = F.regexp_replace(F.when(path == "", own).otherwise(F.concat(folder, path)), r"/(\.\.?)$", "/$1/")
+    steps = F.filter(F.split(F.regexp_replace(whole, "^/", ""), "/"), lambda s: s != ".")
+    kept = F.aggregate(
+        steps, F.array().cast("array<string>"),
+        lambda up, s: F.when(s == "..", F.slice(up, 1, F.greatest(F.size(up) - 1, F.lit(0)))).otherwise(F.concat(up, F.array(s))),
+    )
+    return F.concat(site, F.lit("/"), F.array_join(kept, "/"), F.regexp_extract(target, r"(?s)[?#].*$", 0))
+
+
 def _link_targets(url: Column, html: Column) -> Column:
     """Full addresses that a page names as its canonical address or forwards to."""
     small = F.lower(html)
@@ -51,7 +64,8 @@ def _link_targets(url: Column, html: Column) -> Column:
              for word, pattern in zip(("canonical", "refresh"), _TARGETS, strict=True)]
     site = F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
     full = [F.when(t.contains("://"), t).when(t.startswith("//"), F.concat(F.regexp_extract(url, r"^(.*?:)//", 1), t))
-            .when(t.startswith("/"), F.concat(site, t)) for t in found]
+            .when(t.startswith("/"), F.concat(site, t))
+            .when((site != "") & (t != "") & ~t.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), _from_folder(site, url, t)) for t in found]
     return F.array_compact(F.array(*full))
 
 
