@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm import mixing, multi_index, packing, personal_data, secrets, toxicity, url_filters, voronoi
+from tradelens.llm import filter_audit, mixing, multi_index, packing, personal_data, secrets, sharding, toxicity, url_filters, voronoi
 from tradelens.llm import near_duplicates as near
 from tradelens.llm import repeated_passages as passages
 from tradelens.llm.tables import read_table
@@ -68,3 +68,13 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages that occur elsewhere too."""
     return passages.repeated_passages(read_table(spark, root, "documents"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each quality filter removes, in every order of the filters and language."""
+    return filter_audit.filter_audit(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """The shard and slot of every document, with the same mix of sources in each shard."""
+    return sharding.shard_report(read_table(spark, root, "documents"))
