@@ -37,6 +37,8 @@ def test_tree_matches_all_beginnings(spark):
     told = [("user", "hello there"), ("user", "hello  there"), ("assistant", "yes"), ("", ""), ("user:", "x"), ("user", ":x"), ("user", "word " * 5000)]
     rows = [(c, rng.choices(told, k=rng.randint(0, 6))) for c in range(0, 60_000, 300)]
     rows += [(c, told[:3]) for c in range(100_000, 109_000, 7)] + [(-5, told[:1]), (-4097, told[:3]), (7, []), (300, told[:2])]
+    long = rng.choices(told, k=90)  # long ones: copies, one that branches off late, and one that ends earlier
+    rows += [(200_000, long), (200_001, long), (200_002, [*long[:9], *long[20:]]), (200_003, long[:5])]
     table = spark.createDataFrame([(c, t, "x", 1, "y") for c, t in rows], TURNS)
     assert sorted(map(tuple, prefix_tree(table.repartition(5)).collect()), key=str) == tree_by_hand(rows)
 

@@ -3,17 +3,21 @@
 A node is a sequence of turns that some conversation starts with. The tree is peeled from its
 deepest level: the nodes of a level are grouped and finished, their last turn is stripped, and what
 is left meets the conversations that end one level higher. Every level's counts are sums over the
-level below, so each node is found and aggregated at once, and no conversation is ever expanded into
-all its beginnings. There are as many turns of this loop as the longest conversation has turns.
+level below, so each node is found and aggregated at once.
+
+The end of a conversation that no other one shares is a chain of nodes with the same members. It
+needs no grouping and is stripped in one go, so the loop has as many turns as the longest beginning
+that different conversations share, however long a single conversation is.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.llm.mixing import word_count
@@ -21,7 +25,10 @@ from tradelens.llm.tables import own_stages, stage
 
 # Ids listed together in one row; ids of a node further apart go to other rows.
 ID_BLOCK = 4096
+# Levels read together as separate tables before they are written as one.
+OPEN_LEVELS = 32
 NODE_COLUMNS = ("path", "conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256")
+RESULT = ("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256")
 
 
 def turn_lists(turns: DataFrame) -> DataFrame:
@@ -67,7 +74,26 @@ def _ended(paths: DataFrame) -> DataFrame:
     in_turn = blocks.select("node", "block", "ids").repartition("node").sortWithinPartitions("node", "block")
     digests = in_turn.select("node", "ids").mapInArrow(_digests, "node string, ends_sha256 string")
     groups = blocks.groupBy("node").agg(F.first("path").alias("path"), F.min("conv_id").alias("conv_id"), F.sum("n_convs").alias("n_convs"))
-    return groups.join(digests, "node").drop("node")
+    return groups.join(digests, "node").withColumn("length", F.size("path"))
+
+
+def _own_beginnings(ended: DataFrame) -> DataFrame:
+    """Every beginning that only one conversation of ``ended`` has: its ``node``, ``depth``, the
+    words from there to the end (``words_left``), and the least such depth of the node (``top``)."""
+    turns = ended.select("node", F.posexplode("path").alias("place", "turn")).select(
+        "node", (F.col("place") + 1).alias("depth"), F.xxhash64("place", "turn.turn").alias("hash"), "turn.words"
+    )
+    until = Window.partitionBy("node").orderBy("depth").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    since = Window.partitionBy("node").orderBy("depth").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    turns = turns.select("node", "depth", F.bit_xor("hash").over(until).alias("beginning"), F.sum("words").over(since).alias("words_left"))
+    # Two beginnings with one hash only put off the stripping of their ends.
+    alone = turns.groupBy("depth", "beginning").agg(F.count("*").alias("n"), F.min("node").alias("node"), F.min("words_left").alias("words_left"))
+    alone = stage(alone.where("n = 1").select("node", "depth", "words_left"), "alone")
+    return alone.join(stage(alone.groupBy("node").agg(F.min("depth").alias("top")), "tops"), "node")
+
+
+def _long(value: int | Column) -> Column:
+    return (value if isinstance(value, Column) else F.lit(value)).cast("long")
 
 
 @own_stages
@@ -92,22 +118,33 @@ def prefix_tree(conversations: DataFrame) -> DataFrame:
     )
     none = F.array().cast("array<struct<turn:string,words:bigint>>")
     path = F.coalesce(F.transform("turns", turn), none).alias("path")
-    ended = _ended(conversations.where("conv_id IS NOT NULL").select(F.col("conv_id").cast("long").alias("conv_id"), path))
-    ended = stage(
-        ended.select(
-            "path", "conv_id", "n_convs", *[F.lit(0).cast("long").alias(c) for c in ("n_children", "n_leaves", "saved_tokens")],
-            "ends_sha256", F.size("path").alias("depth"),
-        ),
-        "ended",
+    no_ids = F.sha2(F.lit(""), 256)
+    ended = stage(_ended(conversations.where("conv_id IS NOT NULL").select(_long(F.col("conv_id")).alias("conv_id"), path)), "ended")
+
+    own = stage(_own_beginnings(ended), "own")
+    last = F.col("depth") == F.col("length")
+    chains = own.where("depth > top").join(ended.drop("path"), "node").select(
+        "conv_id", _long(F.col("depth")).alias("depth"), F.col("conv_id").alias("parent_conv_id"), "n_convs", _long(~last).alias("n_children"),
+        _long(1).alias("n_leaves"), ((F.col("n_convs") - 1) * F.col("words_left")).alias("saved_tokens"), F.when(last, F.col("ends_sha256")).otherwise(no_ids).alias("ends_sha256"),
+    )
+    # A conversation enters where its own chain begins or, without one, at its end.
+    tops = own.where("depth = top").select("node", "top", "words_left")
+    entry, chained = F.coalesce("top", "length"), F.coalesce(F.col("top") < F.col("length"), F.lit(False))
+    words_below = F.when(chained, F.col("words_left") - F.try_element_at("path", F.col("top"))["words"]).otherwise(0)
+    entering = ended.join(tops, "node", "left").select(
+        F.slice("path", F.lit(1), entry).alias("path"), "conv_id", "n_convs", _long(chained).alias("n_children"), _long(chained).alias("n_leaves"),
+        ((F.col("n_convs") - 1) * words_below).alias("saved_tokens"), F.when(~chained, F.col("ends_sha256")).alias("ends_sha256"), entry.alias("depth"),
     )
-    nodes = ended.limit(0).select(*NODE_COLUMNS, "depth")
-    below = nodes
-    for depth in range(ended.agg(F.coalesce(F.max("depth"), F.lit(-1))).first()[0], -1, -1):
+    entering = stage(entering, "entering")
+
+    below = entering.limit(0).select(*NODE_COLUMNS, "depth")
+    levels = [below]
+    for depth in range(entering.agg(F.coalesce(F.max("depth"), F.lit(-1))).first()[0], -1, -1):
         stripped = below.select(
-            F.slice("path", 1, depth).alias("path"), "conv_id", "n_convs", F.lit(1).cast("long").alias("n_children"), "n_leaves", "saved_tokens",
+            F.slice("path", 1, depth).alias("path"), "conv_id", "n_convs", _long(1).alias("n_children"), "n_leaves", "saved_tokens",
             F.lit(None).cast("string").alias("ends_sha256"),
         )
-        grouped = ended.where(F.col("depth") == depth).select(*NODE_COLUMNS).unionByName(stripped).groupBy("path").agg(
+        grouped = entering.where(F.col("depth") == depth).select(*NODE_COLUMNS).unionByName(stripped).groupBy("path").agg(
             F.min("conv_id").alias("conv_id"), *[F.sum(c).alias(c) for c in NODE_COLUMNS[2:6]], F.max("ends_sha256").alias("ends_sha256")
         )
         last_words = F.coalesce(F.try_element_at("path", F.lit(-1))["words"], F.lit(0))
@@ -117,12 +154,13 @@ def prefix_tree(conversations: DataFrame) -> DataFrame:
             "depth": F.lit(depth),
         })
         below = stage(level.select(*NODE_COLUMNS, "depth"), "level")
-        nodes = nodes.unionByName(below)
+        levels.append(below)
+        if len(levels) > OPEN_LEVELS:
+            levels = [stage(reduce(DataFrame.unionByName, levels), "levels")]
+    nodes = reduce(DataFrame.unionByName, levels)
 
     parents = stage(nodes.where("n_children > 0").select(F.col("path").alias("parent"), F.col("conv_id").alias("parent_conv_id")), "parents")
-    parent = F.when(F.col("depth") > 0, F.slice("path", 1, F.greatest(F.col("depth") - 1, F.lit(0))))
+    parent = F.when(F.col("depth") > 0, F.slice("path", F.lit(1), F.greatest(F.col("depth") - 1, F.lit(0))))
     placed = nodes.withColumn("parent", parent).join(parents, "parent", "left")
-    return placed.select(
-        "conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
-        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
-    )
+    ends = F.coalesce("ends_sha256", no_ids).alias("ends_sha256")
+    return placed.select("conv_id", _long(F.col("depth")).alias("depth"), *RESULT[2:-1], ends).unionByName(chains.select(*RESULT))
