@@ -19,6 +19,13 @@ CASES = {
     "merge_fact_tables": q.MERGE_FACT_TABLES,
     "load_manifest": q.LOAD_MANIFEST,
     "database_export": q.DATABASE_EXPORT,
+    "revision_history": q.REVISION_HISTORY,
+    "repeated_load_audit": q.REPEATED_LOAD_AUDIT,
+    "country_name_matches": q.COUNTRY_NAME_MATCHES,
+    "opportunity_backtest": q.OPPORTUNITY_BACKTEST,
+    "supply_potential_summary": q.SUPPLY_POTENTIAL_SUMMARY,
+    "market_growth_outlook": q.MARKET_GROWTH_OUTLOOK,
+    "reports_to_potential": q.REPORTS_TO_POTENTIAL,
     "canonical_flows": q.CANONICAL_FLOWS,
     "slice_flow": q.SLICE_FLOW,
     "fact_preview": q.FACT_PREVIEW,

@@ -2,13 +2,16 @@
 
 import os
 import time
+from datetime import datetime
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
+from tradelens.operators import cleaning as cl
 from tradelens.operators.cleaning import clean_trade
 from tradelens.plans import jobs
-from tradelens.plans.loading import replace_by_arrival
+from tradelens.plans.loading import export_load, read_quarantine, replace_by_arrival, revision_history
 from tradelens.sources import sinks
 from tradelens.sources.report_files import read_trade_csv
 from tradelens.streaming import ingest
@@ -58,6 +61,28 @@ def test_arrival_order_stream_matches_one_pass(spark, tmp_path):
     assert sorted((r[0], r[5]) for r in streamed) == [(2020, 5.0), (2021, 3.0), (2021, 10.0)]
 
 
+def test_revisions_show_what_each_file_replaced(spark):
+    schema = "source_file string, received_at timestamp, " + ", ".join(f"{c} string" for c in cl.RAW_NAMES)
+    day = lambda n: datetime(2022, 1, n)
+    line = lambda file, at, value, year="2021": (file, day(at), year, "A", "Export", "B", "520100", value)
+    rows = [
+        line("exports/b.csv", 1, "4"), line("exports/b.csv", 1, "4"), line("exports/a.csv", 1, "1"), line("exports/a.csv", 1, "bad"),
+        line("exports/c.csv", 3, "7"), line("exports/c.csv", 3, "2", "2020"), line("exports/d.csv", 2, "bad"),
+    ]
+    found = revision_history(spark.createDataFrame(rows, schema)).orderBy("ref_year", "version").collect()
+    assert [tuple(r) for r in found] == [
+        ("exports/c.csv", "Export", 2020, "A", 1, 1, 2.0, None, None, True),
+        ("exports/a.csv", "Export", 2021, "A", 1, 1, 1.0, None, None, False),
+        ("exports/b.csv", "Export", 2021, "A", 2, 2, 8.0, 1, 1.0, False),
+        ("exports/c.csv", "Export", 2021, "A", 3, 1, 7.0, 2, 8.0, True),
+    ]
+
+
+def test_current_revisions_add_up_to_the_replaced_table(spark, sf_small):
+    current = jobs.revision_history(spark, sf_small).where("is_current").agg(F.sum("rows_kept")).first()[0]
+    assert current == replace_by_arrival(jobs.raw_lines(spark, sf_small)).count()
+
+
 def test_equal_arrival_times_go_by_file_name_across_batches(spark, tmp_path):
     landing, at = str(tmp_path / "landing"), 1_700_000_000
     target, checkpoint = str(tmp_path / "staged"), str(tmp_path / "ck")
@@ -83,10 +108,24 @@ def test_files_older_than_the_last_one_are_ingested(spark, tmp_path):
 def test_loading_again_replaces_rows_and_quarantine(spark, sf_small, tmp_path):
     target = str(tmp_path / "load")
     loaded = jobs.export_load(spark, sf_small, target).count()
-    rejected = spark.read.parquet(f"{target}/quarantine").count()
+    rejected = read_quarantine(spark, f"{target}/quarantine").count()
     assert loaded and rejected
     assert jobs.export_load(spark, sf_small, target).count() == loaded
-    assert spark.read.parquet(f"{target}/quarantine").count() == rejected
+    assert read_quarantine(spark, f"{target}/quarantine").count() == rejected
+
+
+def test_corrected_file_leaves_no_old_rejected_lines(spark, tmp_path):
+    target = str(tmp_path / "load")
+    schema = "source_file string, line_no int, " + ", ".join(f"{c} string" for c in cl.RAW_NAMES)
+    line = lambda file, n, value, partner="B": (file, n, "2021", "A", "Export", partner, "520100", value)
+    first = [line("exports/a.csv", 2, "x"), line("exports/a.csv", 3, "1"), line("exports/b.csv", 2, "1", "World")]
+    for rows in (first, [line("exports/a.csv", 2, "5"), line("exports/a.csv", 3, "1")]):
+        loaded = export_load(spark, spark.createDataFrame(rows, schema), f"{target}/staged", f"{target}/quarantine")
+        kept = {(r.source_file, r.line_no, r.reason) for r in read_quarantine(spark, f"{target}/quarantine").collect()}
+        if rows is first:
+            assert kept == {("exports/a.csv", 2, "unparseable"), ("exports/b.csv", 2, "world")}
+    assert kept == {("exports/b.csv", 2, "world")}
+    assert sorted(r.value for r in loaded.collect()) == [1.0, 5.0]
 
 
 def test_report_refuses_an_existing_target(spark, sf_small, tmp_path):

@@ -1,5 +1,7 @@
-from tradelens.plans import loading
-from tradelens.sources.mixed_layouts import absent_columns, read_report_files
+from tradelens.plans import jobs, loading
+from tradelens.sources import sinks
+from tradelens.sources.mixed_layouts import absent_columns, read_report_files, read_report_files_stream, report_file_check
+from tradelens.streaming.ingest import ingest_report_files
 
 # Report files made up for the test.
 HEADER = "RefYear,ReporterDesc,FlowDesc,PartnerDesc,CmdCode,PrimaryValue\n"
@@ -28,7 +30,7 @@ def test_columns_are_taken_by_name(spark, tmp_path):
     }
     assert staged.count() == 2
 
-    rejected = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
+    rejected = loading.read_quarantine(spark, str(tmp_path / "out" / "quarantine"))
     rejected = rejected.select("source_file", "line_no", "reason").collect()
     assert {tuple(r) for r in rejected} == {
         ("downloads/plain.csv", 3, "world"),
@@ -38,3 +40,56 @@ def test_columns_are_taken_by_name(spark, tmp_path):
     absent = absent_columns(files).collect()
     assert ("downloads/lacking.csv", "PartnerDesc") in absent
     assert {r.source_file for r in absent} == {"downloads/lacking.csv", "downloads/empty.csv"}
+
+
+def write(folder, names):
+    for name in names:
+        (folder / name).write_bytes(FILES[name].encode("latin-1"))
+
+
+def test_files_are_checked_before_loading(spark, tmp_path):
+    write(tmp_path, FILES)
+    files = read_report_files(spark, str(tmp_path))
+    found = {r.source_file.split("/")[1]: tuple(r)[1:] for r in report_file_check(files.unionByName(files)).collect()}
+    assert found == {
+        "plain.csv": ("", True, 2, 1),
+        "moved.csv": ("", True, 2, 1),
+        "short.csv": ("", True, 1, 0),
+        "lacking.csv": ("PartnerDesc", False, 1, 0),
+        "empty.csv": ("RefYear,ReporterDesc,FlowDesc,PartnerDesc,CmdCode,PrimaryValue", False, 0, 0),
+    }
+
+
+def test_checked_lines_add_up_to_the_load(spark, sf_small):
+    checked = jobs.report_file_check(spark, sf_small).collect()
+    assert all(r.n_kept <= r.n_lines for r in checked)
+    assert sum(r.n_kept for r in checked) == jobs.load_mixed_layouts(spark, sf_small).count() > 0
+
+
+def test_stream_takes_each_file_once_across_restarts(spark, tmp_path):
+    landing, target, checkpoint = tmp_path / "downloads", str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    landing.mkdir()
+    for names in (["plain.csv", "empty.csv"], [], ["moved.csv", "short.csv", "lacking.csv"]):
+        write(landing, names)
+        ingest_report_files(read_report_files_stream(spark, str(landing), max_files_per_trigger=1), target, checkpoint)
+    whole = loading.load_mixed_layouts(spark, read_report_files(spark, str(landing)), str(tmp_path / "whole"))
+    streamed = sinks.read_staged(spark, f"{target}/staged")
+    assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, whole.collect())) and whole.count() == 2
+    quarantine = loading.read_quarantine(spark, f"{target}/quarantine")
+    assert sorted(map(tuple, quarantine.collect())) == sorted(map(tuple, loading.read_quarantine(spark, str(tmp_path / "whole" / "quarantine")).collect()))
+    absent = spark.read.parquet(f"{target}/absent_columns").select("source_file", "absent_column")
+    assert ("downloads/lacking.csv", "PartnerDesc") in set(map(tuple, absent.collect()))
+
+
+def test_repeated_batch_and_name_are_not_loaded_again(spark, tmp_path):
+    """A batch whose writes were cut off runs again; a name delivered later doesn't count."""
+    landing, target = tmp_path / "downloads", str(tmp_path / "out")
+    landing.mkdir()
+    write(landing, ["plain.csv"])
+    for checkpoint in ("first", "again"):  # a new checkpoint repeats the batch with the same number
+        ingest_report_files(read_report_files_stream(spark, str(landing)), target, str(tmp_path / checkpoint))
+    assert sinks.read_staged(spark, f"{target}/staged").count() == 1
+    (landing / "plain.csv").write_bytes(FILES["plain.csv"].replace(",5", ",6").encode("latin-1"))
+    (landing / "other.csv").write_bytes(FILES["plain.csv"].replace(",5", ",8").encode("latin-1"))
+    ingest_report_files(read_report_files_stream(spark, str(landing)), target, str(tmp_path / "again"))
+    assert sorted(r.value for r in sinks.read_staged(spark, f"{target}/staged").collect()) == [5.0, 8.0]

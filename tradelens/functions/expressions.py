@@ -115,9 +115,3 @@ def parse_year(text: str | Column) -> Column:
 def is_hs6(code: str | Column) -> Column:
     """Exactly six characters; only the length is tested."""
     return F.length(col(code)) == HS6_LENGTH
-
-
-def quantize(x: str | Column, scale: float) -> Column:
-    """Round to ``1/scale`` steps with an offset that avoids exact ties; used only to
-    compare floating-point results across engines, never inside the model."""
-    return F.floor(col(x) * F.lit(scale) + F.lit(0.501)) / F.lit(scale)

@@ -1,47 +1,37 @@
 """Equation 3 iterated to convergence (iterative proportional fitting).
 
-Find ``v_fit = v_eq2 * a_ij * b_jk`` with positive factors so that every pair total
-``v_ij`` and every market-product total ``v_jk`` is matched. Each grid row links the pair
-group (i, j) and the market group (j, k), so the problem splits into connected
-components (always within one importer). A fit exists only where a component's pair
-totals and market totals agree, so:
-
-1. Rows with ``v_eq2 > 0`` and positive margins are grouped by importer (one shuffle);
-   within each importer the components of the exporter-product graph are found with a
-   vectorized NumPy label propagation, and components whose totals disagree by more than
-   the tolerance are dropped (they have no fit, so their rows stay NULL). An importer's
-   rows are its distinct (exporter, product) cells, so a group is bounded by the number
-   of countries times the number of six-digit products, however much data is read.
-2. The remaining rows are fitted by alternating updates ``b = v_jk / sum_i v_eq2 * a``
-   and ``a = v_ij / sum_k v_eq2 * b``. The rows are materialized once; each round only
-   the factor tables (one row per pair or market) are rewritten and checkpointed, so the
-   lineage never grows. The loop stops when every market margin holds (pair margins hold
-   exactly after each update) or after ``max_rounds``.
-
-The driver only receives one number per round (the largest relative margin error).
+Find ``v_fit = v_eq2 * a_ij * b_jk`` with positive factors so that every pair total and every
+market-product total is matched. Each grid row links an exporter and a product of one importer, so
+the problem splits into groups of exporters and products that rows connect, always within one
+importer. Importers' reports include freight and exporters' don't, so the two sides of a group
+rarely add up: its pair totals are first scaled to its market totals (``u_ij``).
+
+1. Groups are found from the distinct (importer, exporter, first exporter of the same market)
+   rows. These are bounded by the square of the number of countries, however many products and
+   records there are, and connect the same exporters as the grid's rows.
+2. Groups of up to ``TASK_ROWS`` rows are fitted side by side, each in one task. Larger groups are
+   fitted by a Spark loop with the same rounds, in which no task holds a group: each round
+   aggregates the rows by pair and by market and checkpoints the small factor tables.
+
+A group's rows are its distinct (exporter, product) cells.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradelens.session import checkpoint_root
 
+CELL = ["exporter", "importer", "hs_code"]
 PAIR = ["exporter", "importer"]
 MARKET = ["importer", "hs_code"]
-ROW_COLUMNS = ["exporter", "importer", "hs_code", "v_eq2", "v_ij", "v_jk"]
-ROW_SCHEMA = "exporter string, importer string, hs_code string, v_eq2 double, v_ij double, v_jk double, component long"
-
-
-def _rel_err(actual, target):
-    return F.abs(actual - target) / F.abs(target)
-
-
-def _checkpoint(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+GROUP = ["importer", "group"]
+TASK_ROWS = 200_000
+TOLERANCE = 1e-6
+ROUNDS = 200
 
 
 def component_ids(exporter_idx: np.ndarray, product_idx: np.ndarray, n_exporters: int, n_products: int) -> np.ndarray:
@@ -67,118 +57,107 @@ def component_ids(exporter_idx: np.ndarray, product_idx: np.ndarray, n_exporters
             return label[u]
 
 
-def _component_totals(rows: pd.DataFrame):
-    """Component of each row of one importer, and each component's pair and market totals
-    (each pair total and each market total counted once per component)."""
-    e_codes, exporters = pd.factorize(rows["exporter"])
-    p_codes, products = pd.factorize(rows["hs_code"])
-    comp = component_ids(e_codes, p_codes, len(exporters), len(products))
-    pair_tot = pd.Series(rows["v_ij"].to_numpy()).groupby([comp, e_codes]).first().groupby(level=0).sum()
-    mkt_tot = pd.Series(rows["v_jk"].to_numpy()).groupby([comp, p_codes]).first().groupby(level=0).sum()
-    return comp, pair_tot, mkt_tot
-
-
-def _fittable(pair_tot: pd.Series, mkt_tot: pd.Series, tol: float) -> pd.Series:
-    return (pair_tot - mkt_tot).abs() <= tol * mkt_tot.abs()
-
-
-def feasible_component_rows(rows: pd.DataFrame, tol: float) -> pd.DataFrame:
-    """The rows of one importer whose component has equal pair and market totals."""
-    comp, pair_tot, mkt_tot = _component_totals(rows)
-    ok = _fittable(pair_tot, mkt_tot, tol)
-    return rows.assign(component=comp)[np.isin(comp, ok.index[ok.to_numpy()])]
-
-
-def feasible_rows(rows: DataFrame, tol: float) -> DataFrame:
-    """Rows of components whose pair totals and market totals agree within ``tol``."""
-    return rows.select(*ROW_COLUMNS).groupBy("importer").applyInPandas(
-        lambda pdf: feasible_component_rows(pdf, tol), ROW_SCHEMA
+def _exporter_groups(links: pd.DataFrame) -> pd.DataFrame:
+    """The group of each exporter of one importer, named after its first exporter."""
+    exporters, names = pd.factorize(links["exporter"], sort=True)
+    first, markets = pd.factorize(links["first_exporter"])
+    group = component_ids(exporters, first, len(names), len(markets))
+    found = pd.DataFrame({"exporter": links["exporter"], "importer": links["importer"], "group": names.to_numpy()[group]})
+    return found.drop_duplicates()
+
+
+def grouped_rows(grid: DataFrame) -> DataFrame:
+    """The rows of ``grid`` that a fit covers (``v_eq2`` and both margins above 0) with their
+    ``group``, its number of rows (``n_rows``), its ``scale`` (market totals over pair totals) and the scaled pair total ``u_ij``."""
+    rows = grid.where("v_eq2 > 0 AND v_ij > 0 AND v_jk > 0").select(*CELL, "v_eq2", "v_ij", "v_jk")
+    linked = rows.withColumn("first_exporter", F.min("exporter").over(Window.partitionBy(*MARKET)))
+    links = linked.select(*PAIR, "first_exporter").distinct()
+    groups = links.groupBy("importer").applyInPandas(_exporter_groups, "exporter string, importer string, group string").checkpoint()
+    rows = rows.join(groups, PAIR)
+    pairs = rows.groupBy(*GROUP, "exporter").agg(F.first("v_ij").alias("v_ij"), F.count("*").alias("n"))
+    markets = rows.groupBy(*GROUP, "hs_code").agg(F.first("v_jk").alias("v_jk")).groupBy(*GROUP).agg(F.sum("v_jk").alias("market_total"))
+    totals = pairs.groupBy(*GROUP).agg(F.sum("v_ij").alias("pair_total"), F.sum("n").alias("n_rows")).join(markets, GROUP)
+    scaled = rows.join(totals.select(*GROUP, "n_rows", (F.col("market_total") / F.col("pair_total")).alias("scale")), GROUP)
+    return scaled.withColumn("u_ij", F.col("v_ij") * F.col("scale"))
+
+
+def fit_group(rows: pd.DataFrame, rounds: int = ROUNDS, tolerance: float = TOLERANCE) -> np.ndarray:
+    """``v_fit`` of each row of one group; NaN on all of them if ``rounds`` do not suffice."""
+    exporter, _ = pd.factorize(rows["exporter"])
+    product, _ = pd.factorize(rows["hs_code"])
+    start = rows["v_eq2"].to_numpy()
+    pair_totals, market_totals = np.zeros(exporter.max() + 1), np.zeros(product.max() + 1)
+    pair_totals[exporter], market_totals[product] = rows["u_ij"], rows["v_jk"]
+    b = np.ones(len(market_totals))
+    with np.errstate(all="ignore"):  # factors of groups without a fit grow without bound
+        for _ in range(rounds):
+            a = pair_totals / np.bincount(exporter, start * b[product])
+            b = market_totals / np.bincount(product, start * a[exporter])
+            fitted = start * a[exporter] * b[product]
+            if np.all(np.abs(np.bincount(exporter, fitted) - pair_totals) <= tolerance * pair_totals):
+                return fitted
+    return np.full(len(rows), np.nan)
+
+
+def _fit_in_tasks(rows: DataFrame, rounds: int) -> DataFrame:
+    def fit(group: pd.DataFrame) -> pd.DataFrame:
+        return group[CELL].assign(v_fit=pd.Series(fit_group(group, rounds), index=group.index).astype(object).where(lambda v: v.notna(), None))
+
+    return rows.select(*CELL, "group", "v_eq2", "u_ij", "v_jk").groupBy(*GROUP).applyInPandas(
+        fit, "exporter string, importer string, hs_code string, v_fit double"
     )
 
 
-DIAGNOSTICS_SCHEMA = (
-    "importer string, fit_rows long, components long, fittable_components long, fittable_rows long, "
-    "pair_total double, market_total double, relative_gap double"
-)
-
-
-def component_summary(rows: pd.DataFrame, tol: float) -> pd.DataFrame:
-    """One line for one importer: its components, how many can be fitted, and the gap
-    between its pair totals and its market totals."""
-    comp, pair_tot, mkt_tot = _component_totals(rows)
-    ok = _fittable(pair_tot, mkt_tot, tol)
-    pair_total, market_total = float(pair_tot.sum()), float(mkt_tot.sum())
-    return pd.DataFrame(
-        {
-            "importer": [rows["importer"].iloc[0]],
-            "fit_rows": [len(rows)],
-            "components": [len(pair_tot)],
-            "fittable_components": [int(ok.sum())],
-            "fittable_rows": [int(np.isin(comp, ok.index[ok.to_numpy()]).sum())],
-            "pair_total": [pair_total],
-            "market_total": [market_total],
-            "relative_gap": [abs(pair_total - market_total) / market_total],
-        }
-    )
-
-
-def fit_diagnostics(grid: DataFrame, tol: float = 1e-6) -> DataFrame:
-    """Per importer with rows to fit (``v_eq2 > 0`` and positive margins): the number of
-    rows and components, the components (and their rows) whose totals agree so that a
-    fit exists, and the importer's summed pair totals against its summed market totals."""
-    rows = grid.where((F.col("v_eq2") > 0) & (F.col("v_ij") > 0) & (F.col("v_jk") > 0)).select(*ROW_COLUMNS)
-    return rows.groupBy("importer").applyInPandas(lambda pdf: component_summary(pdf, tol), DIAGNOSTICS_SCHEMA)
+def _fit_across_tasks(rows: DataFrame, rounds: int) -> DataFrame:
+    """The same rounds as ``fit_group`` for groups of any size. A group's factors stop changing
+    once it is fitted; the driver receives one number for each round."""
+    b = rows.select(*GROUP, "hs_code", "v_jk").distinct().withColumn("b", F.lit(1.0)).checkpoint()
+    a = rows.select(*GROUP, "exporter", "u_ij").distinct().withColumn("a", F.lit(None).cast("double")).checkpoint()
+    done = a.select(*GROUP).distinct().withColumn("done", F.lit(False)).checkpoint()
+    for turn in range(rounds + 1):
+        sums = rows.join(b.select(*MARKET, "b"), MARKET).groupBy(*PAIR).agg(F.sum(F.col("v_eq2") * F.col("b")).alias("s"))
+        a = a.join(sums, PAIR).checkpoint()
+        # The markets hold after every round, so a group is fitted when its pairs hold too.
+        holds = F.coalesce(F.abs(F.col("a") * F.col("s") - F.col("u_ij")) <= TOLERANCE * F.col("u_ij"), F.lit(False))
+        done = a.groupBy(*GROUP).agg(F.bool_and(holds).alias("now")).join(done, GROUP).select(*GROUP, (F.col("now") | F.col("done")).alias("done")).checkpoint()
+        if turn == rounds or done.where("NOT done").isEmpty():
+            break
+        a = a.join(done, GROUP).select(*PAIR, "group", "u_ij", F.when(F.col("done"), F.col("a")).otherwise(F.col("u_ij") / F.col("s")).alias("a")).checkpoint()
+        sums = rows.join(a.select(*PAIR, "a"), PAIR).groupBy(*MARKET).agg(F.sum(F.col("v_eq2") * F.col("a")).alias("s"))
+        b = b.join(sums, MARKET).join(done, GROUP).select(
+            *MARKET, "group", "v_jk", F.when(F.col("done"), F.col("b")).otherwise(F.col("v_jk") / F.col("s")).alias("b")
+        ).checkpoint()
+    fitted = rows.join(a.select(*PAIR, "a"), PAIR).join(b.select(*MARKET, "b"), MARKET).join(done, GROUP)
+    return fitted.select(*CELL, F.when(F.col("done"), F.col("v_eq2") * F.col("a") * F.col("b")).alias("v_fit"))
+
+
+def fitted_rows(spark: SparkSession, grid: DataFrame, rounds: int = ROUNDS, task_rows: int = TASK_ROWS) -> DataFrame:
+    """``grouped_rows`` with their ``v_fit``, NULL on all rows of a group that has no fit or none
+    after ``rounds`` of scaling to ``u_ij`` and then to ``v_jk``."""
+    checkpoint_root(spark)
+    rows = grouped_rows(grid).checkpoint()
+    small, large = rows.where(F.col("n_rows") <= task_rows), rows.where(F.col("n_rows") > task_rows)
+    fit = _fit_in_tasks(small, rounds)
+    if not large.isEmpty():
+        fit = fit.unionByName(_fit_across_tasks(large, rounds))
+    return rows.join(fit, CELL)
 
 
-def balanced_bilateral_estimate(
-    spark: SparkSession,
-    grid: DataFrame,
-    tol: float = 1e-6,
-    max_rounds: int = 200,
-) -> DataFrame:
+def balanced_bilateral_estimate(spark: SparkSession, grid: DataFrame, rounds: int = ROUNDS, task_rows: int = TASK_ROWS) -> DataFrame:
     """``grid`` has ``exporter, importer, hs_code, v_eq2, v_ij, v_jk``; returns
-    ``exporter, importer, hs_code, v_fit, converged`` for the rows with ``v_eq2 > 0``."""
+    ``exporter, importer, hs_code, v_fit, converged`` for the rows with ``v_eq2 > 0``. Rows whose
+    ``v_ij`` or ``v_jk`` isn't above 0 take no part in the fit and have none."""
     checkpoint_root(spark)
-    rows = grid.where(F.col("v_eq2") > 0).select("exporter", "importer", "hs_code", "v_eq2", "v_ij", "v_jk")
-    rows = _checkpoint(rows)
-    usable = rows.where((F.col("v_ij") > 0) & (F.col("v_jk") > 0))
-    fit_rows = _checkpoint(feasible_rows(usable, tol))
-
-    a = _checkpoint(fit_rows.select(*PAIR, "v_ij").distinct().withColumn("a", F.lit(1.0)))
-    b = _checkpoint(fit_rows.select(*MARKET, "v_jk").distinct().withColumn("b", F.lit(1.0)))
-    for turn in range(max_rounds):
-        col_sums = fit_rows.join(a.select(*PAIR, "a"), PAIR).groupBy(*MARKET).agg(
-            F.sum(F.col("v_eq2") * F.col("a")).alias("s")
-        )
-        b_next = _checkpoint(
-            b.join(col_sums, MARKET).select(
-                *MARKET, "v_jk", (F.col("v_jk") / F.col("s")).alias("b"),
-                _rel_err(F.col("s") * F.col("b"), F.col("v_jk")).alias("err"),
-            )
-        )
-        worst = b_next.agg(F.max("err")).first()[0]
-        # The pair totals hold from the first update of ``a`` on.
-        if worst is None or (turn and worst <= tol):
-            break
-        b = b_next.drop("err")
-        row_sums = fit_rows.join(b.select(*MARKET, "b"), MARKET).groupBy(*PAIR).agg(
-            F.sum(F.col("v_eq2") * F.col("b")).alias("s")
-        )
-        a = _checkpoint(a.join(row_sums, PAIR).select(*PAIR, "v_ij", (F.col("v_ij") / F.col("s")).alias("a")))
-
-    fitted = fit_rows.join(a.select(*PAIR, "a"), PAIR).join(b.select(*MARKET, "b"), MARKET).withColumn(
-        "v_fit", F.col("v_eq2") * F.col("a") * F.col("b")
-    )
-    pair_ok = fitted.groupBy(*PAIR).agg((_rel_err(F.sum("v_fit"), F.first("v_ij")) <= tol).alias("pair_ok"))
-    mkt_ok = fitted.groupBy(*MARKET).agg((_rel_err(F.sum("v_fit"), F.first("v_jk")) <= tol).alias("mkt_ok"))
-    checked = fitted.join(pair_ok, PAIR).join(mkt_ok, MARKET)
-    # Equal totals don't ensure a fit: where the pattern of rows allows none, the whole component has no estimate.
-    sound = checked.groupBy("importer", "component").agg(F.bool_and(F.col("pair_ok") & F.col("mkt_ok")).alias("converged"))
-    result = checked.join(sound, ["importer", "component"]).select(
-        "exporter", "importer", "hs_code", F.when(F.col("converged"), F.col("v_fit")).alias("v_fit"), "converged"
-    )
-    return (
-        rows.select("exporter", "importer", "hs_code")
-        .join(result, ["exporter", "importer", "hs_code"], "left")
-        .select("exporter", "importer", "hs_code", "v_fit", F.coalesce("converged", F.lit(False)).alias("converged"))
-    )
+    grid = grid.where("v_eq2 > 0").select(*CELL, "v_eq2", "v_ij", "v_jk").checkpoint()
+    fit = fitted_rows(spark, grid, rounds, task_rows).select(*CELL, "v_fit")
+    return grid.select(*CELL).join(fit, CELL, "left").select(*CELL, "v_fit", F.col("v_fit").isNotNull().alias("converged"))
+
+
+def fit_diagnostics(spark: SparkSession, grid: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+    """One row for each group of each importer, named after its first exporter: how many
+    exporters, products and grid rows it links, its pair totals (as exporters report them) and
+    market totals (as the importer does), the scale between them, and whether it could be fitted."""
+    return fitted_rows(spark, grid, rounds).groupBy(*GROUP).agg(
+        F.countDistinct("exporter").alias("exporters"), F.countDistinct("hs_code").alias("products"), F.count("*").alias("fit_rows"),
+        F.first("scale").alias("scale"), F.bool_and(F.col("v_fit").isNotNull()).alias("fitted"), F.sum("v_fit").alias("fitted_total"),
+    ).withColumnRenamed("group", "first_exporter")

@@ -131,3 +131,20 @@ def mirror_discrepancy(facts: DataFrame) -> DataFrame:
     )
     ratio = F.when(F.col("export_value") != 0, F.try_divide("import_value", "export_value"))
     return exp.join(imp, key, "full").withColumn("ratio", ratio)
+
+
+def repeated_load_audit(facts: DataFrame) -> DataFrame:
+    """Reporter-years with whole rows that occur more than once, as a rerun of an appending load
+    leaves them: their rows, the repeats beyond the first copy, and the value of both."""
+    copies = facts.groupBy("reporter", "flow", "ref_year", "partner", "hs_code", "value").agg(F.count(F.lit(1)).alias("n"))
+    more = F.col("n") - 1
+    return (
+        copies.groupBy("reporter", "flow", "ref_year")
+        .agg(
+            F.sum("n").alias("n_rows"),
+            F.sum(more).alias("n_repeats"),
+            F.sum(F.col("n") * F.col("value")).alias("total_value"),
+            F.sum(F.when(more > 0, more * F.col("value"))).alias("repeated_value"),
+        )
+        .where("n_repeats > 0")
+    )

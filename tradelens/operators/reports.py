@@ -7,7 +7,7 @@ group limit before the shuffle, so no group is ever collected whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -127,3 +127,58 @@ def market_summary(report: DataFrame) -> DataFrame:
         F.sum("potential").alias("total_potential"),
         F.sum("unrealized").alias("total_unrealized"),
     )
+
+
+def power_of_ten(value: Column) -> Column:
+    """The whole number b with 10^b <= value < 10^(b + 1), for values above 0."""
+    guess = F.floor(F.log10(value))  # one off at most, where rounding crosses a power of ten
+    low, high = (F.concat(F.lit("1E"), exponent.cast("string")).cast("double") for exponent in (guess, guess + 1))
+    return (guess - (value < low).cast("int") + (value >= high).cast("int")).cast("int")
+
+
+def opportunity_backtest(opportunities: DataFrame, later_exports: DataFrame) -> DataFrame:
+    """Whether opportunities of higher potential became trade more often.
+
+    ``opportunities`` is the result of ``new_market_opportunities`` and ``later_exports`` has
+    ``exporter``, ``importer``, ``hs_code`` and ``value``, in any number of rows. One row for each power of ten
+    of potential: the opportunities there, those with later exports above 0 (``n_realized``), their
+    share, the potential of all and the later trade of the realized ones."""
+    cell = ["exporter", "importer", "hs_code"]
+    later = later_exports.groupBy(*cell).agg(F.sum("value").alias("later_value")).where("later_value > 0")
+    bands = opportunities.join(later, cell, "left").groupBy(power_of_ten(F.col("potential")).alias("band")).agg(
+        F.count(F.lit(1)).alias("n_opportunities"), F.count("later_value").alias("n_realized"),
+        F.sum("potential").alias("total_potential"), F.coalesce(F.sum("later_value"), F.lit(0.0)).alias("later_trade"),
+    )
+    return bands.select("band", "n_opportunities", "n_realized", (F.col("n_realized") / F.col("n_opportunities")).alias("hit_rate"), "total_potential", "later_trade")
+
+
+def supply_potential_summary(supply: DataFrame) -> DataFrame:
+    """Each exporter's position over its products (``hs_code``, ``v_ik``, ``tb``, ``supply``): how
+    many it exports, how many it exports at least as much of as it imports, its total exports and
+    the product it is best placed to supply (ties within nine decimals go to the first code)."""
+    best = F.min(F.when(F.col("supply").isNotNull(), F.struct(-F.round("supply", 9), "hs_code", "supply")))
+    return supply.groupBy("exporter").agg(
+        F.count(F.lit(1)).alias("n_products"), F.count(F.when(F.col("tb") == 1, True)).alias("n_net_export"),
+        F.sum("v_ik").alias("total_exports"), best.alias("best"),
+    ).select("exporter", "n_products", "n_net_export", "total_exports", F.col("best.hs_code").alias("best_hs_code"), F.col("best.supply").alias("best_supply"))
+
+
+IMPORTER_FIGURES = ("gdp_2020", "gdp_2021", "gdp_2026", "gdp_change", "pop_2021", "pop_2026")
+
+
+def with_importer_figures(df: DataFrame, gdp: DataFrame, gdp_growth: DataFrame, population: DataFrame) -> DataFrame:
+    """``df`` with the GDP and population figures of its ``importer``, NULL where a lookup lacks it."""
+    figures = gdp.join(gdp_growth.select("country", "gdp_change"), "country").join(population, "country", "full")
+    return df.join(figures.select(F.col("country").alias("importer"), *IMPORTER_FIGURES), "importer", "left")
+
+
+def market_growth_outlook(markets: DataFrame) -> DataFrame:
+    """Importers ranked by how much more they are projected to import.
+
+    ``markets`` has one row for each importer and product with ``v_jk`` and ``m_jk`` (imports of
+    the base and the target year), ``elasticity`` and the importer's figures."""
+    figures = [*IMPORTER_FIGURES, "elasticity"]
+    totals = markets.groupBy("importer").agg(*[F.first(c).alias(c) for c in figures], F.sum("v_jk").alias("imports_2021"), F.sum("m_jk").alias("imports_2026"))
+    totals = totals.withColumn("increase", F.col("imports_2026") - F.col("imports_2021"))
+    rank = F.row_number().over(Window.orderBy(F.desc_nulls_last("increase"), "importer"))  # one row for each country
+    return totals.select("importer", rank.alias("rank"), *figures, "imports_2021", "imports_2026", "increase")

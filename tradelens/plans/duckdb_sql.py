@@ -98,11 +98,19 @@ SELECT ref_year, reporter, flow, partner, hs_code, value, source_file FROM last
 
 LOAD_MANIFEST = f"""
 SELECT source_file, reporter, flow, ref_year,
-       regexp_replace(reporter || '_' || flow || '_' || CAST(ref_year AS VARCHAR),
-                      '_*([^\\p{{L}}\\p{{Nd}}_]+_*)+', '_', 'g') AS label,
+       regexp_replace(reporter || '_' || flow || '_' || CAST(ref_year AS VARCHAR), '[^\\p{{L}}\\p{{Nd}}_]+', '_', 'g') AS label,
        count(*) AS rows_kept
 FROM ({INCREMENTAL_FILE_INGEST}) GROUP BY source_file, reporter, flow, ref_year"""
 
+REVISION_HISTORY = f"""
+WITH f AS (
+  SELECT source_file, flow, ref_year, reporter, max(received_at) AS arrived, count(*) AS rows_kept, sum(value) AS total_value
+  FROM ({KEPT_LINES}) GROUP BY source_file, flow, ref_year, reporter)
+SELECT source_file, flow, ref_year, reporter, CAST(row_number() OVER w AS INTEGER) AS version, rows_kept, total_value,
+       lag(rows_kept) OVER w AS rows_before, lag(total_value) OVER w AS value_before,
+       row_number() OVER w = count(*) OVER (PARTITION BY flow, ref_year, reporter) AS is_current
+FROM f WINDOW w AS (PARTITION BY flow, ref_year, reporter ORDER BY arrived, source_file)"""
+
 # -- facts and marginals ----------------------------------------------------------------
 _FLOWS = """flows AS (
   SELECT ref_year, reporter, upper(left(flow, 1)) || lower(substr(flow, 2)) AS flow, partner, hs_code, value
@@ -131,6 +139,12 @@ BILATERAL_TOTALS = f"WITH {_MARGINALS} SELECT * FROM v_ij"
 MARKET_PRODUCT_TOTALS = f"WITH {_MARGINALS} SELECT * FROM v_jk"
 PARTNER_IMPORT_TOTALS = f"WITH {_MARGINALS} SELECT partner AS country, hs_code, sum(value) AS m_partner FROM im GROUP BY ALL"
 
+REPEATED_LOAD_AUDIT = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY reporter, flow, ref_year, partner, hs_code, value) > 1 AS again FROM trade_flows)
+SELECT reporter, flow, ref_year, count(*) AS n_rows, count(*) FILTER (WHERE again) AS n_repeats,
+       sum(value) AS total_value, sum(value) FILTER (WHERE again) AS repeated_value
+FROM r GROUP BY ALL HAVING count(*) FILTER (WHERE again) > 0"""
+
 MIRROR_DISCREPANCY = f"""
 WITH {_FLOWS},
 e AS (SELECT ref_year, reporter AS exporter, partner AS importer, hs_code, sum(value) AS export_value
@@ -186,6 +200,20 @@ SELECT c.country,
   AND c.country IN (SELECT country FROM country_geo WHERE lat IS NOT NULL AND lon IS NOT NULL) AS usable
 FROM c"""
 
+COUNTRY_NAME_MATCHES = """
+WITH c AS (SELECT reporter AS country FROM trade_flows UNION SELECT partner FROM trade_flows),
+n AS (SELECT 'gdp_series' AS table_name, country AS name FROM gdp_series
+      UNION SELECT 'population_series', country FROM population_series
+      UNION SELECT 'revenue_elasticity', country FROM revenue_elasticity
+      UNION SELECT 'country_geo', country FROM country_geo),
+m AS (SELECT c.country, t.table_name, max(name) FILTER (WHERE name = c.country) AS exact, min(name) AS first, count(name) AS n_names
+      FROM c CROSS JOIN (SELECT DISTINCT table_name FROM n) t
+      LEFT JOIN n ON n.table_name = t.table_name AND strip_accents(lower(n.name)) = strip_accents(lower(c.country))
+      GROUP BY ALL)
+SELECT country, table_name, coalesce(exact, first) AS lookup_name,
+       CASE WHEN exact IS NOT NULL THEN 'exact' WHEN first IS NOT NULL THEN 'folded' ELSE 'none' END AS match, n_names
+FROM m"""
+
 PRODUCT_LOOKUP_COVERAGE = """
 SELECT p.hs_code, p.hs_code IN (SELECT hs_code FROM substitution_elasticity WHERE sigma IS NOT NULL) AS has_sigma,
   (SELECT count(DISTINCT country) FROM tariff_rates t WHERE t.hs_code = p.hs_code AND t.tariff_pct IS NOT NULL) AS n_tariff_countries
@@ -363,6 +391,30 @@ FROM report GROUP BY ALL"""
 NEW_MARKET_OPPORTUNITIES = f"""WITH {_MODEL}
 SELECT exporter, importer, hs_code, potential FROM report WHERE trade_value IS NULL AND potential > 0"""
 
+OPPORTUNITY_BACKTEST = f"""WITH {_MODEL},
+l AS (SELECT reporter AS exporter, partner AS importer, hs_code, sum(value) AS later_value FROM flows
+      WHERE ref_year IN (2022, 2023) AND flow = 'Export' GROUP BY ALL),
+o AS (SELECT potential, CASE WHEN later_value > 0 THEN later_value END AS later_value
+      FROM report LEFT JOIN l USING (exporter, importer, hs_code) WHERE trade_value IS NULL AND potential > 0)
+SELECT CAST(floor(log10(potential)) AS INTEGER) AS band, count(*) AS n_opportunities, count(later_value) AS n_realized,
+       count(later_value) / count(*) AS hit_rate, sum(potential) AS total_potential, coalesce(sum(later_value), 0) AS later_trade
+FROM o GROUP BY 1"""
+
+SUPPLY_POTENTIAL_SUMMARY = f"""WITH {_MODEL},
+r AS (SELECT *, row_number() OVER (PARTITION BY exporter ORDER BY round(supply, 9) DESC NULLS LAST, hs_code) AS place FROM st)
+SELECT exporter, count(*) AS n_products, count(*) FILTER (WHERE tb = 1) AS n_net_export, sum(v_ik) AS total_exports,
+       max(hs_code) FILTER (WHERE place = 1 AND supply IS NOT NULL) AS best_hs_code, max(supply) FILTER (WHERE place = 1) AS best_supply
+FROM r GROUP BY ALL"""
+
+MARKET_GROWTH_OUTLOOK = f"""WITH {_MODEL},
+t AS (SELECT importer, sum(v_jk) AS imports_2021, sum(m_jk) AS imports_2026
+      FROM (SELECT DISTINCT importer, hs_code, v_jk, m_jk FROM g9) GROUP BY ALL)
+SELECT t.importer, CAST(row_number() OVER (ORDER BY imports_2026 - imports_2021 DESC NULLS LAST, t.importer) AS INTEGER) AS rank,
+       s.gdp_2020, s.gdp_2021, s.gdp_2026, gdp.gdp_change, p.pop_2021, p.pop_2026, e.elasticity, imports_2021, imports_2026,
+       imports_2026 - imports_2021 AS increase
+FROM t LEFT JOIN gdp_series s ON s.country = t.importer LEFT JOIN gdp ON gdp.country = t.importer
+LEFT JOIN population_series p ON p.country = t.importer LEFT JOIN revenue_elasticity e ON e.country = t.importer"""
+
 POTENTIAL_BY_CHAPTER = f"""WITH {_MODEL}
 SELECT exporter, substr(hs_code, 1, 2) AS chapter, count(DISTINCT hs_code) AS n_products,
        sum(trade_value) AS total_trade, sum(potential) AS total_potential, sum(unrealized) AS total_unrealized
@@ -373,6 +425,9 @@ SELECT importer, count(DISTINCT exporter) AS n_exporters, count(DISTINCT hs_code
        sum(trade_value) AS total_trade, sum(potential) AS total_potential, sum(unrealized) AS total_unrealized
 FROM report GROUP BY ALL"""
 
+# The report over the kept report lines instead of the staged facts.
+REPORTS_TO_POTENTIAL = POTENTIAL_REPORT.replace("FROM trade_flows", f"FROM ({INCREMENTAL_FILE_INGEST}) trade_flows")
+
 # -- literal profile -----------------------------------------------------------------------
 _LITERAL_GRID = f"""{_MARGINALS},
 cik AS (SELECT * FROM v_ik),

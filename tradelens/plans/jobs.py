@@ -19,11 +19,13 @@ from tradelens.operators import marginals as mg
 from tradelens.operators import reports as rp
 from tradelens.operators.balance import balanced_bilateral_estimate as fit_balanced
 from tradelens.operators.balance import fit_diagnostics
+from tradelens.operators.names import country_name_matches as match_names
+from tradelens.plans import chain
 from tradelens.plans import loading as ld
 from tradelens.plans.model import REPORT_COLUMNS, PotentialModel
 from tradelens.session import new_work_dir
-from tradelens.sources import sinks
-from tradelens.sources.tables import load_inputs, load_table, raw_lines
+from tradelens.sources import mixed_layouts, sinks
+from tradelens.sources.tables import LOOKUP_KEYS, load_inputs, load_table, raw_lines
 
 RAW_TEXT = ("source_file", "line_no", *cl.RAW_NAMES)
 
@@ -92,10 +94,46 @@ def import_load(spark: SparkSession, root: str, target: str | None = None) -> Da
     return ld.import_load(spark, raw_lines(spark, root), f"{work}/staged/imports", f"{work}/quarantine")
 
 
+def _report_files(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(f"{root.rstrip('/')}/report_files.parquet")
+
+
 def load_mixed_layouts(spark: SparkSession, root: str) -> DataFrame:
     """Staged facts from delivered files whose columns differ in order and number."""
-    files = spark.read.parquet(f"{root.rstrip('/')}/report_files.parquet")
-    return ld.load_mixed_layouts(spark, files, new_work_dir(spark, "mixed-layouts"))
+    return ld.load_mixed_layouts(spark, _report_files(spark, root), new_work_dir(spark, "mixed-layouts"))
+
+
+def report_file_check(spark: SparkSession, root: str) -> DataFrame:
+    """What each delivered file lacks, and how many of its lines the loader would keep."""
+    return mixed_layouts.report_file_check(_report_files(spark, root))
+
+
+def revision_history(spark: SparkSession, root: str) -> DataFrame:
+    """What each later delivery replaced."""
+    return ld.revision_history(raw_lines(spark, root))
+
+
+def reports_to_potential(spark: SparkSession, root: str, target: str | None = None, staging: str | None = None) -> DataFrame:
+    """The potential report from delivered report lines, through all steps between. Fails if
+    ``target`` or ``staging`` is given and exists."""
+    work = new_work_dir(spark, "reports-to-potential")
+    return chain.reports_to_potential(
+        spark, raw_lines(spark, root), load_inputs(spark, root), staging or f"{work}/staging", target or f"{work}/report"
+    )
+
+
+CUTOFF = "2024-01-01T00:00:00+00:00"
+
+
+def report_changes(spark: SparkSession, root: str, cutoff: str = CUTOFF) -> DataFrame:
+    """How the deliveries received from ``cutoff`` on change the potential report."""
+    work, lines, inputs = new_work_dir(spark, "report-changes"), raw_lines(spark, root), load_inputs(spark, root)
+    earlier = lines.where(F.col("received_at") < F.lit(cutoff).cast("timestamp"))
+    before, after = (
+        chain.reports_to_potential(spark, rows, inputs, f"{work}/staging-{name}", f"{work}/{name}")
+        for name, rows in (("before", earlier), ("after", lines))
+    )
+    return chain.report_changes(before, after)
 
 
 def load_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -143,6 +181,11 @@ def mirror_discrepancy(spark: SparkSession, root: str) -> DataFrame:
     return cv.mirror_discrepancy(facts(spark, root))
 
 
+def repeated_load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Reporter-years that a rerun appended twice."""
+    return cv.repeated_load_audit(facts(spark, root))
+
+
 def exporter_product_totals(spark: SparkSession, root: str) -> DataFrame:
     return model(spark, root).v_ik
 
@@ -205,9 +248,9 @@ def balanced_bilateral_estimate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def balanced_fit_diagnostics(spark: SparkSession, root: str) -> DataFrame:
-    """Why the balanced estimate is empty where it is: per importer, its components and
-    the gap between its pair totals (exporters' reports) and market totals (its own)."""
-    return fit_diagnostics(model(spark, root).grid_lazy.select(*GRID_KEY, "v_eq2", "v_ij", "v_jk"))
+    """The groups the balanced estimate fits, the scale between exporters' and importers' reports
+    in each, and which groups have no fit."""
+    return fit_diagnostics(spark, model(spark, root).grid_lazy.select(*GRID_KEY, "v_eq2", "v_ij", "v_jk"))
 
 
 # -- lookups -------------------------------------------------------------------------
@@ -224,6 +267,12 @@ def country_lookup_coverage(spark: SparkSession, root: str) -> DataFrame:
     return cv.country_lookup_coverage(i.facts, i.gdp, i.population, i.elasticity, i.geo, standard())
 
 
+def country_name_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The spelling each lookup uses for each trading country."""
+    i = load_inputs(spark, root)
+    return match_names(i.facts, {t: df for t, df in i.lookups().items() if LOOKUP_KEYS[t] == ("country",)})
+
+
 def product_lookup_coverage(spark: SparkSession, root: str) -> DataFrame:
     i = load_inputs(spark, root)
     return cv.product_lookup_coverage(i.facts, i.tariffs, i.substitution)
@@ -285,12 +334,26 @@ def literal_row_weights(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def supply_potential_summary(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Each exporter's supply position, also written as CSV with a header beside the table
+    (``<target>_csv``). Fails if ``target`` is given and exists."""
+    summary = rp.supply_potential_summary(model(spark, root).supply_table).coalesce(1)  # one row for each country
+    return write_report(spark, summary, "supply-summary", csv=True, target=target)
+
+
 # -- demand --------------------------------------------------------------------------
 def projected_imports(spark: SparkSession, root: str) -> DataFrame:
     g = model(spark, root).grid_lazy
     return g.dropDuplicates(["importer", "hs_code"]).select("importer", "hs_code", "g_j", "p_j", "elasticity", "m_jk")
 
 
+def market_growth_outlook(spark: SparkSession, root: str) -> DataFrame:
+    """Importing markets by projected growth of their imports."""
+    m = model(spark, root)
+    markets = m.grid_lazy.dropDuplicates(["importer", "hs_code"]).select("importer", "hs_code", "v_jk", "m_jk", "elasticity")
+    return rp.market_growth_outlook(rp.with_importer_figures(markets, m.inputs.gdp, m.gdp_growth, m.inputs.population))
+
+
 def market_tariff_means(spark: SparkSession, root: str) -> DataFrame:
     return model(spark, root).grid_lazy.select(*GRID_KEY, "t_ijk", "t_jk")
 
@@ -359,7 +422,8 @@ def potential_report_literal(spark: SparkSession, root: str) -> DataFrame:
     """The report with the original SQL's formulas; ``row_weight`` says how many copies of
     each row that SQL produces (use ``expand_rows`` to materialize them)."""
     m = model(spark, root, literal(), materialize=True)
-    report = write_report(spark, m.report, "potential-report-literal")
+    figures = rp.with_importer_figures(m.report, m.inputs.gdp, m.gdp_growth, m.inputs.population)
+    report = write_report(spark, figures, "potential-report-literal")
     m.remove_stages()
     return report
 
@@ -399,6 +463,13 @@ def new_market_opportunities(spark: SparkSession, root: str) -> DataFrame:
     return rp.new_market_opportunities(_report(spark, root))
 
 
+def opportunity_backtest(spark: SparkSession, root: str, later_years: tuple[int, ...] = (2022, 2023)) -> DataFrame:
+    """How many new-market opportunities became recorded exports in ``later_years``."""
+    later = mg.slice_flow(facts(spark, root).where(F.col("ref_year").isin(*later_years)), None)
+    later = later.select(F.col("reporter").alias("exporter"), F.col("partner").alias("importer"), "hs_code", "value")
+    return rp.opportunity_backtest(new_market_opportunities(spark, root), later)
+
+
 def potential_by_chapter(spark: SparkSession, root: str) -> DataFrame:
     return rp.potential_by_chapter(_report(spark, root))
 

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.sources.report_files import relative_source, snake_case
+from tradelens.operators.cleaning import clean_trade
+from tradelens.sources.report_files import ANY_AGE, relative_source, snake_case
 
 # The columns every report file must name in its first line.
 NEEDED = ("RefYear", "ReporterDesc", "FlowDesc", "PartnerDesc", "CmdCode", "PrimaryValue")
@@ -30,7 +31,16 @@ _LINE_TYPE = pa.schema(
 def read_report_files(spark: SparkSession, paths: str | list[str], encoding: str = "ISO-8859-1") -> DataFrame:
     """Whole report files (``source_file``, ``received_at``, ``content``) from storage.
     Spark leaves out files of zero bytes."""
-    files = spark.read.format("binaryFile").load(paths)
+    return _named_files(spark.read.format("binaryFile").load(paths), encoding)
+
+
+def read_report_files_stream(spark: SparkSession, path: str, encoding: str = "ISO-8859-1", max_files_per_trigger: int = 1000) -> DataFrame:
+    """The same rows as a stream of new files, oldest first, whatever their age."""
+    reader = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+    return _named_files(reader.option("maxFileAge", ANY_AGE).option("maxFilesPerTrigger", max_files_per_trigger).load(path), encoding)
+
+
+def _named_files(files: DataFrame, encoding: str) -> DataFrame:
     return files.select(
         relative_source(F.col("path")).alias("source_file"),
         F.col("modificationTime").alias("received_at"),
@@ -85,6 +95,17 @@ def _absent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in found], ["source_file", "absent_column"])
 
 
+def _file_check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for files in batches:
+        rows = []
+        for name, content in zip(files.column("source_file"), files.column("content")):
+            records = _records(content.as_py())
+            _, header = next(records, (0, []))
+            rows.append((name.as_py(), ",".join(c for c in NEEDED if c not in header), sum(1 for _ in records)))
+        types = {"source_file": pa.string(), "missing_columns": pa.string(), "n_lines": pa.int64()}
+        yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types.values())], list(types))
+
+
 def distinct_files(files: DataFrame) -> DataFrame:
     """Each file name once: of repeated names the earliest delivery counts."""
     first = files.groupBy("source_file").agg(F.min(F.struct("received_at", "content")).alias("first"))
@@ -105,3 +126,15 @@ def lines_by_name(files: DataFrame) -> DataFrame:
 def absent_columns(files: DataFrame) -> DataFrame:
     """Each file that lacks needed columns (all of them, if it is empty), with the column."""
     return files.select("source_file", "content").mapInArrow(_absent, "source_file string, absent_column string")
+
+
+def report_file_check(files: DataFrame) -> DataFrame:
+    """Each file before it is loaded: the needed columns its first line doesn't name (in order,
+    joined by ','), whether it is ``loadable``, its lines after the first (without blank ones) and
+    how many of them the loader keeps. Line breaks within quotes don't begin a line."""
+    files = distinct_files(files)
+    checked = files.select("source_file", "content").mapInArrow(_file_check, "source_file string, missing_columns string, n_lines long")
+    kept = clean_trade(lines_by_name(files)).groupBy("source_file").agg(F.count(F.lit(1)).alias("n_kept"))
+    return checked.join(kept, "source_file", "left").select(
+        "source_file", "missing_columns", (F.col("missing_columns") == "").alias("loadable"), "n_lines", F.coalesce("n_kept", F.lit(0)).alias("n_kept")
+    )

@@ -34,19 +34,19 @@ STAGED_SCHEMA = T.StructType(
 STAGED_COLUMNS = ("ref_year", "reporter", "flow", "partner", "hs_code", "value", "source_file")
 
 
-def _partitioned(df: DataFrame, mode: str):
+def _partitioned(df: DataFrame, mode: str, partitions: tuple[str, ...] = STAGED_PARTITIONS):
     conf = df.sparkSession.conf
     if conf.get("spark.sql.adaptive.enabled", "true").lower() == "true":
-        spread = df.hint("rebalance", *STAGED_PARTITIONS)
+        spread = df.hint("rebalance", *partitions)
     else:
-        keys = [*STAGED_PARTITIONS, *(["source_file"] if "source_file" in df.columns else [])]
+        keys = [*partitions, *(["source_file"] if "source_file" in df.columns else [])]
         spread = df.repartition(int(conf.get("spark.sql.shuffle.partitions")), *keys)
-    return spread.write.mode(mode).partitionBy(*STAGED_PARTITIONS)
+    return spread.write.mode(mode).partitionBy(*partitions)
 
 
-def write_replace(df: DataFrame, target: str) -> None:
-    """Replace the (flow, year, reporter) partitions that ``df`` holds; keep the others."""
-    _partitioned(df, "overwrite").option("partitionOverwriteMode", "dynamic").parquet(target)
+def write_replace(df: DataFrame, target: str, partitions: tuple[str, ...] = STAGED_PARTITIONS) -> None:
+    """Replace the partitions (by default flow, year and reporter) that ``df`` holds; keep the others."""
+    _partitioned(df, "overwrite", partitions).option("partitionOverwriteMode", "dynamic").parquet(target)
 
 
 def write_append(df: DataFrame, target: str) -> None:
@@ -72,6 +72,13 @@ def materialize(df: DataFrame, target: str, fmt: str = "parquet", **options: str
         writer.format(fmt).save(target)
 
 
+def require_absent(spark: SparkSession, target: str) -> None:
+    """Raise ``FileExistsError`` if something is stored at ``target``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(target)
+    if path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+        raise FileExistsError(f"{target} already exists")
+
+
 def preview(df: DataFrame, n: int = 1000) -> DataFrame:
     """A repeatable first page: the first ``n`` rows in ascending order of all columns."""
     return df.orderBy(*df.columns).limit(n)

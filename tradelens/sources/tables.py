@@ -117,21 +117,12 @@ def raw_lines(spark: SparkSession, root: str) -> DataFrame:
     return load_table(spark, root, "trade_lines")
 
 
-def with_side(df: DataFrame, source_col: str = "source_file") -> DataFrame:
-    """'exports' for lines from files under ``exports/``, 'imports' otherwise."""
-    return df.withColumn(
-        "side", F.when(F.col(source_col).startswith("exports/"), "exports").otherwise("imports")
-    )
-
-
 def union_tables(spark: SparkSession, tables: list[str] | None = None, database: str | None = None, pattern: str | None = None) -> DataFrame:
     """Concatenate catalog tables by column name, keeping duplicates.
 
     ``tables`` names them; otherwise every table of ``database`` whose name matches the
     regular expression ``pattern`` is taken, in name order (for per-reporter staging
     tables kept in one database). All tables must have the same columns."""
-    import re
-
     if tables is None:
         found = spark.catalog.listTables(database) if database else spark.catalog.listTables()
         names = sorted(t.name for t in found if pattern is None or re.fullmatch(pattern, t.name))

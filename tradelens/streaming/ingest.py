@@ -16,6 +16,9 @@ what has arrived and stops (``availableNow``).
   leaves what loading the files one at a time would. The staged files keep their rows'
   arrival time, so a file never replaces the rows of a later one, in whatever batches the
   two arrive; rewriting a replayed batch gives the same partitions again.
+
+``ingest_report_files`` takes a stream of whole files instead and picks their columns by name,
+whatever their order.
 """
 
 from __future__ import annotations
@@ -25,8 +28,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelens.operators.cleaning import clean_trade
-from tradelens.plans.loading import last_file_per_group
+from tradelens.plans.loading import last_file_per_group, write_quarantine
+from tradelens.session import new_work_dir, remove_work_dir
 from tradelens.sources import sinks
+from tradelens.sources.mixed_layouts import absent_columns, distinct_files, lines_by_name
 from tradelens.sources.report_files import ENCODING, read_trade_csv_stream
 
 _ARRIVAL_SCHEMA = T.StructType([T.StructField("received_at", T.TimestampType()), *sinks.STAGED_SCHEMA.fields])
@@ -103,3 +108,38 @@ def load_by_arrival(lines: DataFrame, target: str, checkpoint: str) -> None:
         .start()
     )
     query.awaitTermination()
+
+
+BATCH = "batch"
+
+
+def ingest_report_files(files: DataFrame, target: str, checkpoint: str) -> None:
+    """Load whole report files (``source_file``, ``received_at``, ``content``) of any column order
+    as they arrive, each name once.
+
+    Cleaned rows are added to ``<target>/staged``, rejected lines go to ``<target>/quarantine``,
+    files without a needed column to ``<target>/absent_columns``, and the names taken to
+    ``<target>/files``. All rows carry the number of their batch, and a batch that is repeated
+    after a failure replaces what it had written, so nothing is lost or doubled. ``target`` and
+    ``checkpoint`` belong together: neither can be used with another."""
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        names = spark.createDataFrame([], f"source_file string, {BATCH} long")
+        names.write.mode("append").partitionBy(BATCH).parquet(f"{target}/files")
+        taken = spark.read.schema(names.schema).parquet(f"{target}/files").where(F.col(BATCH) < batch_id)
+        work = new_work_dir(spark, "report-files")
+        distinct_files(batch).join(taken.select("source_file"), "source_file", "left_anti").write.parquet(f"{work}/files")
+        new = spark.read.parquet(f"{work}/files")
+        lines_by_name(new).write.parquet(f"{work}/lines")
+        lines = spark.read.parquet(f"{work}/lines")
+
+        numbered = lambda rows: rows.withColumn(BATCH, F.lit(batch_id))
+        sinks.write_replace(numbered(clean_trade(lines)), f"{target}/staged", (*sinks.STAGED_PARTITIONS, BATCH))
+        write_quarantine(lines, f"{target}/quarantine", batch_id)
+        for rows, name in ((absent_columns(new), "absent_columns"), (new.select("source_file"), "files")):
+            sinks.write_replace(numbered(rows), f"{target}/{name}", (BATCH,))
+        remove_work_dir(spark, work)
+
+    query = files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load).trigger(availableNow=True).start()
+    query.awaitTermination()
