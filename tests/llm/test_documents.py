@@ -77,22 +77,24 @@ def test_near_duplicates_match_all_pairs(spark, texts, monkeypatch):
     assert kept.count() == len(groups) + 3  # and the rows without words
 
 
-def test_near_duplicates_around_a_common_passage(spark, monkeypatch):
-    """Pairs just above the threshold are found though one passage fills most of every text."""
+@pytest.mark.parametrize("passage_words", [130, 158])
+def test_pairs_at_the_threshold_around_a_common_passage(spark, monkeypatch, passage_words):
+    """Of pairs at exactly 0.75, at least 99 % are found though one passage fills most of every
+    text and their nodes have to branch."""
     fresh = (f"u{k}" for k in range(10**6))
 
     def words(n):
         return [next(fresh) for _ in range(n)]
 
-    passage, rows = words(164), []
+    passage, rows = words(passage_words), []
     for k in range(400):
-        shared = words(12)
-        rows += [(2 * k + side, " ".join([*passage, *shared, *words(24)]), "s") for side in (0, 1)]
-    expected = components(rows)
-    assert len({c for _, _, c in expected}) == 400
+        shared = words(172 - passage_words)  # 168 shingles in common, and 28 on either side
+        rows += [(2 * k + side, " ".join([*passage, *shared, *words(28)]), "s") for side in (0, 1)]
+    assert 100 * len(shingles(rows[0][1]) & shingles(rows[1][1])) == 75 * len(shingles(rows[0][1]) | shingles(rows[1][1]))
     monkeypatch.setattr(near_duplicates, "LEAF_SIZE", 16)
-    found = near_duplicates.near_duplicates(table(spark, rows)).collect()
-    assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in found) == expected
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(table(spark, rows)).collect()}
+    assert all(c in (i, i - i % 2) for i, c in found.items())  # nothing else is linked
+    assert sum(found[2 * k + 1] == 2 * k for k in range(400)) >= 396
 
 
 def test_different_texts_stay_where_ids_are_missing_or_repeated(spark):

@@ -20,6 +20,7 @@ compared. Nodes still large at the last level are compared in blocks of bounded
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,22 +39,53 @@ MORE_TREES = 16
 COORDINATES = 64
 LEAF_SIZE = 256
 LAST_LEVEL = 6
-SKETCH_BITS = 128
-# Two sets at the threshold differ in an eighth of the sketch bits; this is five standard deviations more.
-SKETCH_DISTANCE = 35
-
-_FACTORS = mix(np.arange(1, SKETCH_BITS + 1, dtype=np.uint64)) | np.uint64(1)
+SKETCH_BITS = 1024
+# Two sets at the threshold differ in an eighth of their sketch bits. By number of leading bits,
+# five standard deviations more.
+SKETCH_DISTANCES = {128: 35, SKETCH_BITS: 181}
+# Bins that an empty bin of a sketch tries in turn.
+PROBES = 24
+
+_FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
+_BINS = np.arange(SKETCH_BITS, dtype=np.uint64)
+_PROBED = (mix(_BINS + np.arange(1, PROBES + 1, dtype=np.uint64)[:, None] * np.uint64(SKETCH_BITS)) % np.uint64(SKETCH_BITS)).astype(np.int64)
 _SKETCH_TYPE = "row_hash long, doc_id long, n_shingles long, set_id binary, coordinates array<int>, bits array<long>"
 
 
 def _minwise(items: np.ndarray) -> np.ndarray:
     """The smallest value of the set under each of the hash functions."""
-    least = np.full(SKETCH_BITS, np.iinfo(np.uint64).max, dtype=np.uint64)
+    least = np.full(COORDINATES, np.iinfo(np.uint64).max, dtype=np.uint64)
     for at in range(0, len(items), 4096):
         np.minimum(least, (_FACTORS[:, None] * items[None, at : at + 4096]).min(axis=1), out=least)
     return least
 
 
+def _sketch_bits(items: np.ndarray) -> np.ndarray:
+    """One bit for each of SKETCH_BITS bins of the sorted set ``items``.
+
+    A bin stands for the smallest value that falls into it, an empty one for that of another bin:
+    the first filled one it tries, or else the one it ranks first. All sets follow the same rules, so two sets share a bin's
+    value with a chance of about their similarity, and its bit half the time otherwise."""
+    place = (items >> np.uint64(64 - SKETCH_BITS.bit_length() + 1)).astype(np.int64)
+    first = np.flatnonzero(np.diff(place, prepend=-1))
+    filled, source = place[first], np.arange(SKETCH_BITS)
+    has = np.zeros(SKETCH_BITS, dtype=bool)
+    has[filled] = True
+    empty = np.flatnonzero(~has)
+    for tried in _PROBED:
+        other = tried[empty]
+        hit = has[other]
+        source[empty[hit]] = other[hit]
+        empty = empty[~hit]
+        if not len(empty):
+            break
+    if len(empty):
+        source[empty] = filled[mix(_BINS[empty][:, None] * np.uint64(SKETCH_BITS) + _BINS[filled]).argmin(axis=1)]
+    values = np.zeros(SKETCH_BITS, dtype=np.uint64)
+    values[filled] = items[first]
+    return np.packbits((mix(values[source] + _BINS) & np.uint64(1)).astype(np.uint8)).view(np.int64)
+
+
 def _sketch(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -68,9 +100,8 @@ def _sketch(width: int):
                 least = mix(_minwise(items))
                 ids.append(sums.tobytes())
                 # Half of each value tells sets apart well enough to place them.
-                coordinates.append((least[:COORDINATES] >> np.uint64(32)).astype(np.uint32).view(np.int32))
-                # Whether two sets agree in a bit of a minwise value: always if they share the value, else half the time.
-                bits.append(np.packbits((least & np.uint64(1)).astype(np.uint8)).view(np.int64))
+                coordinates.append((least >> np.uint64(32)).astype(np.uint32).view(np.int32))
+                bits.append(_sketch_bits(items))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row_hash"), batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids, pa.binary()),
                  pa.array(coordinates, pa.list_(pa.int32())), pa.array(bits, pa.list_(pa.int64()))],
@@ -89,15 +120,16 @@ def _items(width: int):
     return run
 
 
-def _distance(a: str, b: str) -> Column:
-    """In how many bits two sketches differ."""
-    return sum((F.bit_count(F.col(f"{a}.bits")[k].bitwiseXOR(F.col(f"{b}.bits")[k])) for k in range(SKETCH_BITS // 64)), F.lit(0))
+def _distance(a: str, b: str, bits: int = SKETCH_BITS) -> Column:
+    """In how many of their leading bits two sketches differ."""
+    return reduce(Column.__add__, [F.bit_count(F.col(f"{a}.bits")[k].bitwiseXOR(F.col(f"{b}.bits")[k])) for k in range(bits // 64)])
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
     """Whether the sizes allow the similarity and the sketches are near enough."""
     n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
-    return (F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * percent) & (_distance(a, b) <= SKETCH_DISTANCE)
+    sizes = F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * percent
+    return reduce(Column.__and__, [_distance(a, b, bits) <= most for bits, most in SKETCH_DISTANCES.items()], sizes)
 
 
 def _confirmed(likely: DataFrame, rows: DataFrame, vertices: DataFrame, width: int, percent: int) -> DataFrame:
@@ -124,12 +156,11 @@ def _roots(points: DataFrame, trees: int, before: int = 0) -> DataFrame:
     return placed.withColumn("node", F.xxhash64(F.col("tree") + before, "value")).drop("coordinates", "tree", "value")
 
 
-def _nearest_centres(nodes: DataFrame, percent: int) -> DataFrame:
+def _nearest_centres(nodes: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """For each set the pair with the most similar of its nodes' first members."""
-    centres = nodes.groupBy("node").agg(F.min(F.struct("v", "me")).alias("c"), F.count("*").alias("size"))
-    near = nodes.join(centres.where("size > 1"), "node").where("v <> c.v")
-    near = near.select("v", "me", F.col("c.v").alias("first"), F.col("c.me").alias("its"))
-    near = near.where(_may_link("me", "its", percent))
+    centres = nodes.groupBy("node").agg(F.min("v").alias("first"), F.count("*").alias("size"))
+    near = nodes.join(centres.where("size > 1"), "node").where("v <> first").select("v", "first").distinct()
+    near = near.join(sketches, "v").join(sketches.toDF("first", "its"), "first").where(_may_link("me", "its", percent))
     best = near.groupBy("v").agg(F.min(F.struct(_distance("me", "its").alias("d"), "first")).alias("best"))
     return best.select(F.col("best.first").alias("a"), F.col("v").alias("b"))
 
@@ -140,9 +171,10 @@ def _unfinished(members: DataFrame) -> DataFrame:
     return stage(members.join(mixed.where("low <> high").select("node", "size"), "node"), "unfinished")
 
 
-def _cross_pairs(leaves: DataFrame, percent: int) -> DataFrame:
+def _cross_pairs(leaves: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs from different components within each node, compared in blocks of
     about LEAF_SIZE members."""
+    leaves = leaves.join(sketches, "v")
     blocks = F.ceil(F.col("size") / LEAF_SIZE)
     own = F.pmod(F.xxhash64("v", "node"), blocks)
     spread = leaves.select(
@@ -163,9 +195,9 @@ def _branch(members: DataFrame, points: DataFrame, level: int) -> DataFrame:
     two = F.pmod(one + 1 + F.pmod(F.xxhash64("node", F.lit(-level)), F.lit(COORDINATES - 1)), F.lit(COORDINATES))
     chosen = F.when(F.pmod("node", F.lit(3)) == 0, F.array(one, two)).otherwise(F.array(one))
     return (
-        members.select("node", "v", "me", "label", F.explode(chosen).alias("k"))
+        members.select("node", "v", "label", F.explode(chosen).alias("k"))
         .join(points.select("v", "coordinates"), "v")
-        .select("v", "me", "label", F.xxhash64("node", "k", F.col("coordinates")[F.col("k").cast("int")]).alias("node"))
+        .select("v", "label", F.xxhash64("node", "k", F.col("coordinates")[F.col("k").cast("int")]).alias("node"))
     )
 
 
@@ -197,12 +229,13 @@ def near_duplicates(
         "vertices",
     )
     texts = rows.select("row_hash", "text")
-    stars = _nearest_centres(_roots(vertices.select("v", "me", "coordinates"), trees), percent)
+    sketched = vertices.select("v", "me")
+    stars = _nearest_centres(_roots(vertices.select("v", "coordinates"), trees), sketched, percent)
     labels = connected_components(_confirmed(stars, texts, vertices, width, percent))
     points = vertices.join(labels.withColumnRenamed("vertex", "v"), "v", "left")
-    points = stage(points.select("v", "set_id", "first_id", "me", "coordinates", F.coalesce("label", "v").alias("label")), "points")
+    points = stage(points.select("v", "set_id", "first_id", "coordinates", F.coalesce("label", "v").alias("label")), "points")
 
-    placed = points.select("v", "me", "label", "coordinates")
+    placed = points.select("v", "label", "coordinates")
     members = _unfinished(_roots(placed, trees))
     crowded = members.where(F.col("size") > LEAF_SIZE).select("v").distinct()
     members = members.unionByName(_unfinished(_roots(placed.join(crowded, "v", "left_semi"), MORE_TREES, trees)))
@@ -213,7 +246,7 @@ def near_duplicates(
             break
         members = _unfinished(_branch(large, points, level))
         leaves = leaves.unionByName(members if level == LAST_LEVEL else members.where(F.col("size") <= LEAF_SIZE))
-    links = _confirmed(_cross_pairs(leaves, percent), texts, vertices, width, percent)
+    links = _confirmed(_cross_pairs(leaves, sketched, percent), texts, vertices, width, percent)
     label_of = points.select("v", "label")
     joined = links.join(label_of.toDF("a", "label_a"), "a").join(label_of.toDF("b", "label_b"), "b")
     merged = connected_components(joined.select(F.col("label_a").alias("a"), F.col("label_b").alias("b")))
