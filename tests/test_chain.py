@@ -4,10 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.frames import assert_same_rows, spark_rows
+from tests.model_inputs import worked_example
 from tradelens.operators.coverage import LookupRejected, repeated_load_audit
-from tradelens.operators.reports import opportunity_backtest, power_of_ten, supply_potential_summary
+from tradelens.operators.reports import growth_contributions, opportunity_backtest, power_of_ten, supply_potential_summary
 from tradelens.plans import chain, jobs
 from tradelens.plans.loading import read_quarantine
+from tradelens.plans.model import PotentialModel
 from tradelens.sources import sinks
 from tradelens.sources.tables import FACT_SCHEMA, load_inputs
 
@@ -70,3 +72,14 @@ def test_supply_summary_by_hand_and_as_csv(spark, sf_small, tmp_path):
     table = jobs.supply_potential_summary(spark, sf_small, target)
     written = spark.read.option("header", True).schema(table.schema).csv(f"{target}_csv")
     assert_same_rows(spark_rows(written), spark_rows(table))
+
+
+def test_nothing_grows_in_a_still_world(spark):
+    inputs = worked_example(spark)
+    inputs.gdp = inputs.gdp.withColumn("gdp_2026", F.col("gdp_2021"))
+    inputs.population = inputs.population.withColumn("pop_2026", F.col("pop_2021"))
+    model = PotentialModel(spark, inputs)
+    found = growth_contributions(model.report, model.supply_table, model.v_jk).collect()
+    assert {r.exporter for r in found} == {"A", "B"}
+    for r in found:
+        assert (r.supply_growth, r.market_growth, r.base_potential) == pytest.approx((1.0, 1.0, r.potential_2026))

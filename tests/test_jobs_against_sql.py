@@ -25,6 +25,8 @@ CASES = {
     "opportunity_backtest": q.OPPORTUNITY_BACKTEST,
     "supply_potential_summary": q.SUPPLY_POTENTIAL_SUMMARY,
     "market_growth_outlook": q.MARKET_GROWTH_OUTLOOK,
+    "trade_outside_model": q.TRADE_OUTSIDE_MODEL,
+    "growth_contributions": q.GROWTH_CONTRIBUTIONS,
     "reports_to_potential": q.REPORTS_TO_POTENTIAL,
     "canonical_flows": q.CANONICAL_FLOWS,
     "slice_flow": q.SLICE_FLOW,

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+CELL = ["exporter", "importer", "hs_code"]
+
 
 def ranked(df: DataFrame, group: list[str], metric: str, tie: str, n: int) -> DataFrame:
     w = Window.partitionBy(*group).orderBy(F.col(metric).desc(), F.col(tie).asc())
@@ -143,9 +145,8 @@ def opportunity_backtest(opportunities: DataFrame, later_exports: DataFrame) ->
     ``exporter``, ``importer``, ``hs_code`` and ``value``, in any number of rows. One row for each power of ten
     of potential: the opportunities there, those with later exports above 0 (``n_realized``), their
     share, the potential of all and the later trade of the realized ones."""
-    cell = ["exporter", "importer", "hs_code"]
-    later = later_exports.groupBy(*cell).agg(F.sum("value").alias("later_value")).where("later_value > 0")
-    bands = opportunities.join(later, cell, "left").groupBy(power_of_ten(F.col("potential")).alias("band")).agg(
+    later = later_exports.groupBy(*CELL).agg(F.sum("value").alias("later_value")).where("later_value > 0")
+    bands = opportunities.join(later, CELL, "left").groupBy(power_of_ten(F.col("potential")).alias("band")).agg(
         F.count(F.lit(1)).alias("n_opportunities"), F.count("later_value").alias("n_realized"),
         F.sum("potential").alias("total_potential"), F.coalesce(F.sum("later_value"), F.lit(0.0)).alias("later_trade"),
     )
@@ -182,3 +183,43 @@ def market_growth_outlook(markets: DataFrame) -> DataFrame:
     totals = totals.withColumn("increase", F.col("imports_2026") - F.col("imports_2021"))
     rank = F.row_number().over(Window.orderBy(F.desc_nulls_last("increase"), "importer"))  # one row for each country
     return totals.select("importer", rank.alias("rank"), *figures, "imports_2021", "imports_2026", "increase")
+
+
+def trade_outside_model(observed: DataFrame, grid: DataFrame, report: DataFrame) -> DataFrame:
+    """Recorded exports per exporter and the first reason the report can't assess them for, so that
+    the lookups that matter most can be completed first ('assessed' where it can).
+
+    ``observed`` has ``trade_value`` for each cell, ``grid`` the model's indicators and ``report``
+    the potentials."""
+    unusable = lambda c: F.coalesce(F.col(c) == 0, F.lit(True))
+    cells = grid.select(*CELL, "g_i", "g_j", "p_j", "elasticity", "mta", "dist_factor", F.lit(True).alias("in_grid"))
+    reason = (
+        F.when(F.col("in_grid").isNull(), "import_record")
+        .when(unusable("g_i"), "exporter_gdp")
+        .when(unusable("g_j") | unusable("p_j") | F.col("elasticity").isNull(), "importer_outlook")
+        .when(F.col("mta").isNull(), "tariff")
+        .when(F.col("dist_factor").isNull(), "distance")
+        .when(F.col("potential").isNull(), "other")
+        .otherwise("assessed")
+    )
+    rows = observed.join(cells, CELL, "left").join(report.select(*CELL, "potential"), CELL, "left")
+    return rows.groupBy("exporter", reason.alias("reason")).agg(F.count(F.lit(1)).alias("n_flows"), F.sum("trade_value").alias("trade_value"))
+
+
+def growth_contributions(report: DataFrame, supply: DataFrame, v_jk: DataFrame) -> DataFrame:
+    """How far each exporter's potential comes from growth at home and in its markets.
+
+    ``supply`` has ``g_i`` and the share without growth (``share0``) of each exporter and product,
+    ``v_jk`` the base-year imports of each market. ``base_potential`` is the potential if nothing grew;
+    times ``supply_growth`` (home) and ``market_growth`` it gives ``potential_2026``. Rows without a potential
+    or a growth factor are left out."""
+    rows = report.join(supply.select("exporter", "hs_code", "g_i", "share0"), ["exporter", "hs_code"]).join(v_jk, ["importer", "hs_code"])
+    rows = rows.where("potential IS NOT NULL AND g_i <> 0 AND g_j <> 0 AND p_j <> 0")
+    still = F.col("tb") * F.col("v_jk") * F.col("mta") * F.col("dist_factor") * F.col("ease")
+    totals = rows.groupBy("exporter").agg(
+        F.sum(still * F.col("share0")).alias("base_potential"), F.sum(still * F.col("ms")).alias("at_home"), F.sum("potential").alias("potential_2026")
+    )
+    return totals.select(
+        "exporter", "base_potential", F.try_divide("at_home", "base_potential").alias("supply_growth"),
+        F.try_divide("potential_2026", "at_home").alias("market_growth"), "potential_2026",
+    )

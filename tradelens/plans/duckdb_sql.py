@@ -415,6 +415,28 @@ SELECT t.importer, CAST(row_number() OVER (ORDER BY imports_2026 - imports_2021
 FROM t LEFT JOIN gdp_series s ON s.country = t.importer LEFT JOIN gdp ON gdp.country = t.importer
 LEFT JOIN population_series p ON p.country = t.importer LEFT JOIN revenue_elasticity e ON e.country = t.importer"""
 
+TRADE_OUTSIDE_MODEL = f"""WITH {_MODEL},
+r AS (
+  SELECT o.exporter, o.trade_value, CASE
+    WHEN d.exporter IS NULL THEN 'import_record'
+    WHEN x.g IS NULL OR x.g = 0 THEN 'exporter_gdp'
+    WHEN d.g_j IS NULL OR d.g_j = 0 OR d.p_j IS NULL OR d.p_j = 0 OR d.elasticity IS NULL THEN 'importer_outlook'
+    WHEN d.mta IS NULL THEN 'tariff' WHEN d.dist_factor IS NULL THEN 'distance'
+    WHEN p.potential IS NULL THEN 'other' ELSE 'assessed' END AS reason
+  FROM obs o LEFT JOIN gd d ON d.exporter = o.exporter AND d.importer = o.importer AND d.hs_code = o.hs_code
+  LEFT JOIN gdp x ON x.country = o.exporter
+  LEFT JOIN report p ON p.exporter = o.exporter AND p.importer = o.importer AND p.hs_code = o.hs_code)
+SELECT exporter, reason, count(*) AS n_flows, sum(trade_value) AS trade_value FROM r GROUP BY ALL"""
+
+GROWTH_CONTRIBUTIONS = f"""WITH {_MODEL},
+t AS (
+  SELECT p.exporter, sum(p.ease_term * ease) AS base, sum(p.supply * b.v_jk * mta * dist_factor * ease) AS home, sum(potential) AS potential_2026
+  FROM report p JOIN ms0 ON ms0.exporter = p.exporter AND ms0.hs_code = p.hs_code
+  JOIN v_jk b ON b.importer = p.importer AND b.hs_code = p.hs_code
+  WHERE potential IS NOT NULL AND g_i <> 0 AND g_j <> 0 AND p_j <> 0 GROUP BY ALL)
+SELECT exporter, base AS base_potential, CASE WHEN base <> 0 THEN home / base END AS supply_growth,
+       CASE WHEN home <> 0 THEN potential_2026 / home END AS market_growth, potential_2026 FROM t"""
+
 POTENTIAL_BY_CHAPTER = f"""WITH {_MODEL}
 SELECT exporter, substr(hs_code, 1, 2) AS chapter, count(DISTINCT hs_code) AS n_products,
        sum(trade_value) AS total_trade, sum(potential) AS total_potential, sum(unrealized) AS total_unrealized

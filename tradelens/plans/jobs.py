@@ -470,6 +470,18 @@ def opportunity_backtest(spark: SparkSession, root: str, later_years: tuple[int,
     return rp.opportunity_backtest(new_market_opportunities(spark, root), later)
 
 
+def trade_outside_model(spark: SparkSession, root: str) -> DataFrame:
+    """Recorded exports the report can't assess, by exporter and what is missing."""
+    m = model(spark, root)
+    return rp.trade_outside_model(m.observed, m.grid, m.report)
+
+
+def growth_contributions(spark: SparkSession, root: str) -> DataFrame:
+    """Growth at home and in the markets behind each exporter's potential."""
+    m = model(spark, root)
+    return rp.growth_contributions(m.report, m.supply_table, m.v_jk)
+
+
 def potential_by_chapter(spark: SparkSession, root: str) -> DataFrame:
     return rp.potential_by_chapter(_report(spark, root))
 
