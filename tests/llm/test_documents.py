@@ -1,6 +1,7 @@
 """Document operators against brute-force versions, on small rows made for the tests."""
 
 import hashlib
+import os
 import random
 import re
 import zlib
@@ -224,6 +225,16 @@ def test_targets_share_what_is_above_the_limit(spark):
     assert found == pytest.approx({"a": 67.5, "b": 135.0, "c": 30.0, None: 67.5})
 
 
+def test_tokens_of_words_match_those_of_whole_texts():
+    """Random words of letters with odd small forms, digits and marks, with the real vocabulary."""
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rng, words = random.Random(8), packing.WordTokens(tokenizer)
+    for _ in range(3000):
+        text = " ".join("".join(rng.choices("aBİıßéÉñǅΣ7.,!)\"*#&$%-'̇", k=rng.randint(1, 7))) for _ in range(4))
+        ids = np.asarray(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        assert b"".join(words[w] for w in text.split(" ")) == ids, text
+
+
 def test_packing_is_gapless_and_whole(spark, tmp_path):
     names = ["[unk]", "[end]", *"abc", "ab", "!"]
     tokenizer = Tokenizer(models.BPE(vocab={w: k for k, w in enumerate(names)}, merges=[("a", "b")], unk_token="[unk]"))

@@ -40,9 +40,10 @@ class WordTokens(dict):
         self.tokenizer = tokenizer
 
     def __missing__(self, word: str) -> bytes:
-        # The tokenizer ignores case and parts letters from marks, so these share an entry.
+        # The tokenizer ignores case and parts letters from marks, so these share an entry. The
+        # small form of some capitals ends in a combining dot, which it doesn't part from a mark.
         core = word.rstrip(CLOSING_MARKS)
-        if core != word and core[-1:].isalpha():
+        if core != word and core[-1:].lower().isalpha():
             return self[core] + self[word[len(core) :]]
         if word.isascii() and word.isalpha() and not word.islower():
             return self[word.lower()]

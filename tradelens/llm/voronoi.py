@@ -50,7 +50,7 @@ def _routes(pivots: np.ndarray, radius: np.ndarray, sizes: np.ndarray, k: int, f
                 chosen = order[:home]
                 if not first:
                     bound = centre + np.linalg.norm(point) * radius
-                    chosen = order[home:][bound[order[home:]] * (1 + 1e-9) + 1e-3 >= floor]
+                    chosen = order[home:][bound[order[home:]] + 1e-9 * np.abs(bound[order[home:]]) + 1e-3 >= floor]
                 chosen = chosen[sizes[chosen] > 0]
                 queries.append(np.full(len(chosen), query)), cells.append(chosen)
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), pa.int64()) for c in (queries, cells)], ["query", "cell"])
