@@ -27,6 +27,9 @@ CASES = {
     "market_growth_outlook": q.MARKET_GROWTH_OUTLOOK,
     "trade_outside_model": q.TRADE_OUTSIDE_MODEL,
     "growth_contributions": q.GROWTH_CONTRIBUTIONS,
+    "completed_exports": q.COMPLETED_EXPORTS,
+    "diversification_products": q.DIVERSIFICATION_PRODUCTS,
+    "gravity_benchmark": q.GRAVITY_BENCHMARK,
     "reports_to_potential": q.REPORTS_TO_POTENTIAL,
     "canonical_flows": q.CANONICAL_FLOWS,
     "slice_flow": q.SLICE_FLOW,

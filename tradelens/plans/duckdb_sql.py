@@ -155,6 +155,28 @@ SELECT ref_year, exporter, importer, hs_code, export_value, import_value,
        CASE WHEN export_value <> 0 THEN import_value / export_value END AS ratio
 FROM e FULL OUTER JOIN m USING (ref_year, exporter, importer, hs_code)"""
 
+COMPLETED_EXPORTS = f"""
+WITH m AS ({MIRROR_DISCREPANCY}),
+f AS (SELECT ref_year, median(import_value / export_value) AS freight FROM m WHERE export_value > 0 AND import_value > 0 GROUP BY ALL)
+SELECT ref_year, exporter, importer, hs_code, coalesce(export_value, import_value / coalesce(freight, 1)) AS value,
+       CASE WHEN export_value IS NULL THEN 'partner' ELSE 'exporter' END AS origin
+FROM m LEFT JOIN f USING (ref_year)"""
+
+DIVERSIFICATION_PRODUCTS = f"""
+WITH {_MARGINALS},
+v AS (SELECT *, sum(v_ik) OVER (PARTITION BY exporter) AS e, sum(v_ik) OVER (PARTITION BY hs_code) AS w, sum(v_ik) OVER () AS t
+      FROM v_ik WHERE v_ik > 0),
+r AS (SELECT exporter, hs_code, (v_ik / e) / (w / t) AS rca FROM v),
+s AS (SELECT *, count(*) OVER (PARTITION BY hs_code) AS n FROM r WHERE rca >= 1 - 1e-9),
+c AS (SELECT a.hs_code, b.hs_code AS other, count(*) / greatest(a.n, b.n) AS closeness
+      FROM s a JOIN s b ON a.exporter = b.exporter AND a.hs_code <> b.hs_code GROUP BY a.hs_code, b.hs_code, a.n, b.n),
+total AS (SELECT hs_code, sum(closeness) AS total FROM c GROUP BY ALL),
+near AS (SELECT s.exporter, c.hs_code, sum(closeness) AS near FROM c JOIN s ON s.hs_code = c.other GROUP BY ALL)
+SELECT x.exporter, p.hs_code, coalesce(rca, 0) AS rca, coalesce(near / total, 0) AS density, p.world_exports
+FROM (SELECT DISTINCT exporter FROM v) x CROSS JOIN (SELECT hs_code, sum(v_ik) AS world_exports FROM v GROUP BY ALL) p
+LEFT JOIN r USING (exporter, hs_code) LEFT JOIN near USING (exporter, hs_code) LEFT JOIN total USING (hs_code)
+WHERE coalesce(rca, 0) < 1 - 1e-9"""
+
 TRADE_BALANCE_BY_YEAR = f"""
 WITH {_FLOWS},
 x AS (SELECT ref_year, reporter AS exporter, hs_code, sum(value) AS x_ik FROM flows WHERE flow = 'Export' GROUP BY ALL),
@@ -359,6 +381,19 @@ DEMAND = f"WITH {_MODEL} SELECT exporter, importer, hs_code, m_jk, mta, dist_fac
 
 EASE_DENOMINATOR = f"WITH {_MODEL} SELECT DISTINCT exporter, importer, ease_denominator AS denominator FROM se"
 EASE_OF_TRADE = f"WITH {_MODEL} SELECT DISTINCT exporter, importer, v_ij, ease FROM sp"
+# Least squares by making each factor independent of those before it.
+GRAVITY_BENCHMARK = f"""WITH {_MODEL},
+d AS (SELECT exporter, importer, v_ij, ln(v_ij) AS y, ln(a.gdp_2021) AS x1, ln(b.gdp_2021) AS x2, log_distance AS x3
+      FROM v_ij JOIN pd USING (exporter, importer) JOIN gdp_series a ON a.country = exporter JOIN gdp_series b ON b.country = importer
+      WHERE v_ij > 0 AND a.gdp_2021 > 0 AND b.gdp_2021 > 0 AND log_distance IS NOT NULL),
+d0 AS (SELECT *, avg(y) OVER () AS mean, x1 - avg(x1) OVER () AS z1, x2 - avg(x2) OVER () AS c2, x3 - avg(x3) OVER () AS c3 FROM d),
+d1 AS (SELECT *, c2 - z1 * (sum(c2 * z1) OVER () / sum(z1 * z1) OVER ()) AS z2, c3 - z1 * (sum(c3 * z1) OVER () / sum(z1 * z1) OVER ()) AS e3 FROM d0),
+d2 AS (SELECT *, e3 - z2 * (sum(e3 * z2) OVER () / sum(z2 * z2) OVER ()) AS z3 FROM d1),
+d3 AS (SELECT *, exp(mean + z1 * (sum(y * z1) OVER () / sum(z1 * z1) OVER ()) + z2 * (sum(y * z2) OVER () / sum(z2 * z2) OVER ())
+                     + z3 * (sum(y * z3) OVER () / sum(z3 * z3) OVER ())) AS expected FROM d2)
+SELECT d3.exporter, d3.importer, d3.v_ij, expected, d3.v_ij / expected AS ratio, e.ease
+FROM d3 LEFT JOIN (SELECT DISTINCT exporter, importer, ease FROM sp) e USING (exporter, importer)"""
+
 EXPORT_POTENTIAL = f"WITH {_MODEL} SELECT exporter, importer, hs_code, supply, demand, ease, potential FROM report"
 UNREALIZED_POTENTIAL = f"WITH {_MODEL} SELECT exporter, importer, hs_code, potential, trade_value, unrealized FROM report"
 POTENTIAL_REPORT = f"""WITH {_MODEL}

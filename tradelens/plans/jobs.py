@@ -19,6 +19,9 @@ from tradelens.operators import marginals as mg
 from tradelens.operators import reports as rp
 from tradelens.operators.balance import balanced_bilateral_estimate as fit_balanced
 from tradelens.operators.balance import fit_diagnostics
+from tradelens.operators.completion import complete_exports
+from tradelens.operators.diversification import diversification_products as find_diversification
+from tradelens.operators.gravity import gravity_benchmark as fit_gravity
 from tradelens.operators.names import country_name_matches as match_names
 from tradelens.plans import chain
 from tradelens.plans import loading as ld
@@ -181,6 +184,15 @@ def mirror_discrepancy(spark: SparkSession, root: str) -> DataFrame:
     return cv.mirror_discrepancy(facts(spark, root))
 
 
+def completed_exports(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Exports of all years, with those only partners reported filled in. They are written as a table of
+    trade facts that the model can read. Fails if ``target`` is given and exists."""
+    table = complete_exports(spark, facts(spark, root), target or f"{new_work_dir(spark, 'completed')}/trade_flows.parquet")
+    return table.where("origin IS NOT NULL").select(
+        "ref_year", F.col("reporter").alias("exporter"), F.col("partner").alias("importer"), "hs_code", "value", "origin"
+    )
+
+
 def repeated_load_audit(spark: SparkSession, root: str) -> DataFrame:
     """Reporter-years that a rerun appended twice."""
     return cv.repeated_load_audit(facts(spark, root))
@@ -206,6 +218,11 @@ def partner_import_totals(spark: SparkSession, root: str) -> DataFrame:
     return model(spark, root).m_partner
 
 
+def diversification_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products each exporter is well placed to start exporting."""
+    return find_diversification(model(spark, root).v_ik)
+
+
 # -- grid ----------------------------------------------------------------------------
 GRID_KEY = ("exporter", "importer", "hs_code")
 
@@ -389,6 +406,12 @@ def ease_of_trade(spark: SparkSession, root: str) -> DataFrame:
     return model(spark, root).ease_pairs.select("exporter", "importer", "v_ij", "ease")
 
 
+def gravity_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Trade and ease of trade of each pair beside what GDP and distance suggest."""
+    m = model(spark, root)
+    return fit_gravity(m.pairs, m.inputs.gdp, m.ease_pairs)
+
+
 def export_potential(spark: SparkSession, root: str) -> DataFrame:
     return model(spark, root).report.select(*GRID_KEY, "supply", "demand", "ease", "potential")
 
