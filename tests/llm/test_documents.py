@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
@@ -267,6 +268,21 @@ def test_toxicity_is_learned_and_sees_through_spelling(spark):
     assert [found[i] for i, _ in odd] == [1, 1, 1, 0, 0, 0]
 
 
+@pytest.mark.parametrize("disguise", ["t o t o", "t-o-t-o", "8o6o+i1", "8090+!1", "80g0+!|", "bogottil", "BOGOOTIL", "b.o.g.o.t.i.l", "bogo*il"])
+def test_each_disguise_is_restored(disguise):
+    # Invented words stand for insults, among invented text.
+    rng = random.Random(7)
+    words = ["river", "stone", "garden", "window", "paper", "yellow", "morning", "bogotil", "toto"]
+    docs = [" ".join(rng.choices(words, k=50)).encode() for _ in range(50)]
+    found = next(toxicity._trigrams(iter([pa.RecordBatch.from_pydict({"text": [d.decode() for d in docs]})])))
+    counts = np.zeros(toxicity._SYMBOLS**3)
+    counts[found.column(0).to_numpy()] = found.column(1).to_numpy()
+    speller = toxicity.Speller(toxicity.costs_of(counts))
+    restored = {w for t in toxicity.tokens_of(f"river {disguise} stone") for w in speller.words(t)}
+    assert {"bogotil", "toto"} & restored
+    assert speller.words("yellow") == ["yellow"] and speller.words("$1,000.50") == speller.words("2021") == []
+
+
 def test_empty_tables(spark):
     none = table(spark, [(1, "x", "s")]).limit(0)
     labels = spark.createDataFrame([], "doc_id long, toxic int")

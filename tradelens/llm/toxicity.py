@@ -27,8 +27,9 @@ LOOKALIKES = {
 SEPARATORS = " .-_~'"
 MARKS = ".,;:!?\"'()[]{}<>#&%$*|-_/\\"
 LABELLED_ROWS = 20_000
-LEAST_EVIDENCE = 10.0
-LEAST_RATE = 0.85
+# Chosen by fivefold cross-validation over labelled documents of the training part only.
+LEAST_EVIDENCE = 12.0
+LEAST_RATE = 0.95
 COVERED = 0.8
 THRESHOLD = 0.3
 CACHED_WORDS = 400_000
@@ -40,6 +41,8 @@ _CLASS[ord("A") : ord("Z") + 1] = np.arange(1, 27)
 _CLASS[128:] = 27
 _SPACED = re.compile(r"(?<!\S)(?:[^\s] ){2,}[^\s](?!\S)")
 _TRIPLE = re.compile(r"(.)\1\1")
+_DOUBLE = re.compile(r"(.)\1")
+_NUMBER = re.compile(r"[($€+|]*[\d.,:/+-]+[)%€$!+*|]*")
 _PLAIN = re.compile(r"[^\W\d_]+")
 
 
@@ -63,6 +66,15 @@ def _trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["trigram", "n"])
 
 
+def costs_of(counts: np.ndarray) -> np.ndarray:
+    """Costs of each character after two others, from the counts of all trigrams; rare
+    trigrams lean on pairs, and these on single characters."""
+    three = counts.reshape(_SYMBOLS, _SYMBOLS, _SYMBOLS)
+    one = (three.sum(axis=(0, 1)) + 1) / (three.sum() + _SYMBOLS)
+    two = (three.sum(axis=0) + 5 * one) / (three.sum(axis=(0, 2))[:, None] + 5)
+    return -np.log((three + 5 * two[None]) / (three.sum(axis=2)[..., None] + 5))
+
+
 def character_model(docs: DataFrame) -> np.ndarray:
     """Costs (negative log probabilities) of each character after two others, counted over
     all texts. What comes back to the driver is bounded by the alphabet."""
@@ -70,10 +82,7 @@ def character_model(docs: DataFrame) -> np.ndarray:
     counts = np.zeros(_SYMBOLS**3)
     for row in rows.groupBy("trigram").agg(F.sum("n").alias("n")).collect():
         counts[row["trigram"]] = row["n"]
-    three = counts.reshape(_SYMBOLS, _SYMBOLS, _SYMBOLS)
-    one = (three.sum(axis=(0, 1)) + 1) / (three.sum() + _SYMBOLS)
-    two = (three.sum(axis=0) + 5 * one) / (three.sum(axis=(0, 2))[:, None] + 5)
-    return -np.log((three + 5 * two[None]) / (three.sum(axis=2)[..., None] + 5))
+    return costs_of(counts)
 
 
 class Speller:
@@ -115,9 +124,10 @@ class Speller:
         """The plain words behind a lower-case token of a text."""
         core = token.strip(MARKS)
         if _PLAIN.fullmatch(core) and not _TRIPLE.search(core):
-            return [core]
+            # A doubled letter may be meant or not; the likelier spelling is looked at too.
+            return [core, *({self.restore(core)} - {core})] if _DOUBLE.search(core) else [core]
         bare = token.strip(".,;:?\"'#&%")
-        if not any(c.isalpha() for c in bare):
+        if not any(c.isalpha() for c in bare) and (_NUMBER.fullmatch(bare) or sum(c in LOOKALIKES and c != "*" for c in bare) < 3):
             return []
         return self.restore(bare).split() + [w for w in _PLAIN.findall(core) if len(w) > 2]
 
@@ -153,7 +163,7 @@ def tokens_of(text: str) -> set[str]:
     """Distinct lower-case tokens of a text; letters written apart make one token."""
     text = text.lower()
     tokens = set(text.split())
-    if sum(len(t) == 1 for t in tokens) >= 3:
+    if any(len(t) == 1 for t in tokens):
         tokens.update(_SPACED.findall(text))
     return tokens
 
