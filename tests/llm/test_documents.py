@@ -120,6 +120,10 @@ def test_repeated_passages_match_counted_strings(spark, texts, monkeypatch):
     for slices in (repeated_passages.SHARD_SLICES, 3):  # one shard for each gram, then several
         monkeypatch.setattr(repeated_passages, "SHARD_SLICES", slices)
         assert Counter(map(tuple, repeated_passages.repeated_passages(table(spark, texts), length).collect())) == expected
+    cleaned = repeated_passages.without_repeated_passages(table(spark, texts), length)
+    assert cleaned.columns == table(spark, texts).columns
+    left = Counter((r.doc_id, hashlib.sha256((r.text or "").encode()).hexdigest()) for r in cleaned.collect())
+    assert left == Counter((i, digest) for i, *_, digest in expected.elements())
 
 
 def test_suffix_arrays_match_sorting():

@@ -161,10 +161,12 @@ def _meet(packed: pa.Table) -> pa.Table:
     return pa.table([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.int32(), pa.int32()))], ["slice", "lo", "hi"])
 
 
-def _remove(length: int):
+def _remove(length: int, with_text: bool):
+    """Counts and checksum of what is left of each text, and on request its whole characters."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            removed, spans, sums = [], [], []
+            removed, spans, sums, left = [], [], [], []
             for text, starts in zip(batch.column("text"), batch.column("starts").to_pylist(), strict=True):
                 data = np.frombuffer(_bytes(text), dtype=np.uint8)
                 change = np.zeros(len(data) + 1, dtype=np.int64)
@@ -174,23 +176,20 @@ def _remove(length: int):
                 gone = np.cumsum(change[:-1]) > 0
                 removed.append(int(gone.sum()))
                 spans.append(int(np.count_nonzero(np.diff(gone, prepend=False) & gone)))
-                sums.append(hashlib.sha256(data[~gone].tobytes()).hexdigest())
-            yield pa.RecordBatch.from_arrays([batch.column("row_hash"), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(sums)],
-                                             ["row_hash", "n_removed", "n_spans", "kept_sha256"])
+                kept = data[~gone].tobytes()
+                sums.append(hashlib.sha256(kept).hexdigest())
+                left.append(kept.decode("utf-8", "ignore") if with_text else None)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row_hash"), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(sums), pa.array(left, pa.string())],
+                ["row_hash", "n_removed", "n_spans", "kept_sha256", "kept"],
+            )
 
     return run
 
 
-@own_stages
-def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """What is left of every row of ``docs`` (``doc_id``, ``text``; other columns are ignored)
-    without the bytes of strings of ``length`` bytes that start at another place too.
-
-    Texts count as UTF-8 bytes and strings never cross rows. All places of a repeated
-    string are removed. Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (unbroken
-    removed runs) and ``kept_sha256`` (of the remaining bytes). NULL and empty texts have 0
-    bytes; equal texts, repeated rows included, lose everything if they are long enough.
-    """
+def _outcomes(docs: DataFrame, length: int, with_text: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Size and checksum of each row, and what is left of each distinct text by its checksum.
+    A text that other rows repeat as a whole has ``copies`` above 1."""
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     rows = rows.withColumn("row_hash", F.xxhash64("doc_id", "text"))
     kinds = "row_hash long, doc_id long, n_bytes long, checksum string, grams array<long>, times array<long>"
@@ -232,14 +231,39 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         places.join(inside, "slice").select("row_hash", (F.col("at") + F.col("lo")).alias("lo"), (F.col("at") + F.col("hi")).alias("hi"))
     )
     starts = stage(starts.groupBy("row_hash").agg(F.collect_list(F.struct("lo", "hi")).alias("starts")), "starts")
-    kinds = "row_hash long, n_removed long, n_spans long, kept_sha256 string"
-    cleaned = stage(held.select("row_hash", "text").join(starts, "row_hash").mapInArrow(_remove(length), kinds), "cleaned")
+    kinds = "row_hash long, n_removed long, n_spans long, kept_sha256 string, kept string"
+    cleaned = stage(held.select("row_hash", "text").join(starts, "row_hash").mapInArrow(_remove(length, with_text), kinds), "cleaned")
+    return measured, stage(texts.join(cleaned, "row_hash", "left").drop("row_hash"), "outcome")
+
 
+@own_stages
+def repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """What is left of every row of ``docs`` (``doc_id``, ``text``; other columns are ignored)
+    without the bytes of strings of ``length`` bytes that start at another place too.
+
+    Texts count as UTF-8 bytes and strings never cross rows. All places of a repeated
+    string are removed. Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (unbroken
+    removed runs) and ``kept_sha256`` (of the remaining bytes). NULL and empty texts have 0
+    bytes; equal texts, repeated rows included, lose everything if they are long enough.
+    """
+    measured, outcome = _outcomes(docs, length)
     whole = (F.col("copies") > 1) & (F.col("n_bytes") >= length)
-    outcome = stage(texts.join(cleaned, "row_hash", "left").drop("row_hash"), "outcome")
     return measured.select("doc_id", "n_bytes", "checksum").join(outcome, "checksum").select(
         "doc_id", "n_bytes",
         F.when(whole, F.col("n_bytes")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
         F.when(whole, 1).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans"),
         F.when(whole, F.lit(hashlib.sha256(b"").hexdigest())).otherwise(F.coalesce("kept_sha256", "checksum")).alias("kept_sha256"),
     )
+
+
+@own_stages
+def without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """``docs`` with the repeated passages taken out of ``text``; rows and columns are otherwise
+    unchanged. A character of which a passage covers some bytes goes as a whole. Texts that
+    other rows repeat become empty if they are long enough; NULL stays NULL."""
+    _, outcome = _outcomes(docs, length, with_text=True)
+    left = outcome.select(F.col("checksum").alias("_checksum"), F.col("copies").alias("_copies"), F.col("kept").alias("_kept"))
+    text = F.col("text").cast("string")
+    joined = docs.withColumn("_checksum", F.sha2(text.cast("binary"), 256)).join(left, "_checksum", "left")
+    whole = (F.col("_copies") > 1) & (F.octet_length(text) >= length)
+    return joined.withColumn("text", F.when(whole, "").otherwise(F.coalesce("_kept", text))).select(*docs.columns)

@@ -6,6 +6,7 @@ Intermediate results are Parquet tables in the shared folder named by
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from functools import wraps
 
@@ -22,15 +23,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-_OPEN: list[list[str]] = []
+class _Open(threading.local):
+    """Folders of the operators that run now, innermost last; each thread has its own."""
+
+    def __init__(self):
+        self.folders: list[list[str]] = []
+
+
+_OPEN = _Open()
 
 
 def stage(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new folder of its own and read it back. Inside an operator marked
     with ``own_stages``, the folder goes when the operator returns."""
     folder = new_work_dir(df.sparkSession, label)
-    if _OPEN:
-        _OPEN[-1].append(folder)
+    if _OPEN.folders:
+        _OPEN.folders[-1].append(folder)
     df.write.parquet(f"{folder}/rows")
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/rows")
 
@@ -41,15 +49,15 @@ def own_stages(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
     @wraps(operator)
     def run(*args, **options) -> DataFrame:
-        _OPEN.append([])
-        made = _OPEN[-1]
+        made: list[str] = []
+        _OPEN.folders.append(made)
         try:
             result = operator(*args, **options)
-            _OPEN.pop()
+            _OPEN.folders.pop()
             return stage(result, operator.__name__)
         finally:
-            if _OPEN and _OPEN[-1] is made:
-                _OPEN.pop()
+            if _OPEN.folders and _OPEN.folders[-1] is made:
+                _OPEN.folders.pop()
             for folder in made:
                 remove_work_dir(SparkSession.active(), folder)
 
