@@ -1,6 +1,7 @@
 """Vector searches, components and URL filters against brute-force versions."""
 
 import numpy as np
+import pytest
 
 from tradelens.llm.components import connected_components
 from tradelens.llm.multi_index import approximate_neighbours
@@ -29,8 +30,9 @@ def test_exact_neighbours_match_brute_force(spark):
     assert exact_neighbours(table.limit(0)).count() == 0
 
 
-def test_approximate_neighbours_recall(spark):
-    points, table = vectors(spark)
+@pytest.mark.parametrize("n", [900, 6000])
+def test_approximate_neighbours_recall(spark, n):
+    points, table = vectors(spark, n)
     found = {}
     for r in approximate_neighbours(table).collect():
         found.setdefault(r.query_id, {})[r.vec_id] = r.score
@@ -43,6 +45,14 @@ def test_approximate_neighbours_recall(spark):
     assert approximate_neighbours(table.limit(0)).count() == 0
 
 
+def test_copies_of_a_vector_come_in_the_order_of_their_ids(spark):
+    points = np.random.default_rng(5).normal(size=(5000, 8)) / 9
+    points[::2] = 3.0 + points[0]  # more copies than a block holds
+    table = spark.createDataFrame([(k, p.tolist()) for k, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = approximate_neighbours(table, every=1000, k=5).where("query_id = 2000").orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [0, 2, 4, 6, 8] and len({r.score for r in found}) == 1
+
+
 def test_approximate_neighbours_of_few_vectors(spark):
     """Two far rows in a cell of their own are found where a query needs them."""
     rng = np.random.default_rng(4)

@@ -8,6 +8,8 @@ in one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -66,30 +68,35 @@ def _solve(k: int):
     return run
 
 
-def search_cells(routes: DataFrame, queries: DataFrame, data: DataFrame, k: int) -> DataFrame:
-    """The ``k`` largest inner products of each query within each block it visits.
+def in_blocks(routes: DataFrame, queries: DataFrame, data: DataFrame, solve: Callable[[pa.Table, pa.Table], pa.Table],
+              query_block: int = QUERY_BLOCK, data_block: int = DATA_BLOCK) -> DataFrame:
+    """Run ``solve(queries, rows)`` on each block of the queries and rows of a cell.
 
-    ``routes`` has ``query`` and ``cell``, ``queries`` has ``query`` and ``vec``, ``data`` has
-    ``row``, ``vec_id``, ``vec`` and ``cell``. Returns ``query``, ``vec_id``, ``row`` and ``score``.
+    ``routes`` has ``query`` and ``cell``, ``queries`` has ``query`` and ``vec`` (``point`` in
+    the blocks), ``data`` has ``row``, ``vec_id``, ``vec`` and ``cell``; further columns go
+    along. ``solve`` returns ``query``, ``vec_id``, ``row`` and ``score``.
     """
-    blocks = data.groupBy("cell").agg(F.ceil(F.count("*") / DATA_BLOCK).alias("data_blocks")).join(
-        routes.groupBy("cell").agg(F.ceil(F.count("*") / QUERY_BLOCK).alias("query_blocks")), "cell"
+    blocks = data.groupBy("cell").agg(F.ceil(F.count("*") / data_block).alias("data_blocks")).join(
+        routes.groupBy("cell").agg(F.ceil(F.count("*") / query_block).alias("query_blocks")), "cell"
     )
     blocks = stage(blocks, "blocks")
 
     def upto(n: str) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
 
-    held = data.join(blocks, "cell").select(
-        "cell", F.pmod(F.xxhash64("row"), "data_blocks").alias("d"), upto("query_blocks").alias("q"), "row", "vec_id", "vec"
-    )
-    asked = routes.join(blocks, "cell").select("cell", "query", F.pmod(F.xxhash64("query"), "query_blocks").alias("q"), upto("data_blocks").alias("d"))
-    asked = asked.join(queries.select("query", F.col("vec").alias("point")), "query")
+    held = data.join(blocks, "cell").select(F.pmod(F.xxhash64("row"), "data_blocks").alias("d"), upto("query_blocks").alias("q"), *data.columns)
+    asked = routes.join(blocks, "cell").select(F.pmod(F.xxhash64("query"), "query_blocks").alias("q"), upto("data_blocks").alias("d"), *routes.columns)
+    asked = asked.join(queries.withColumnRenamed("vec", "point"), "query")
     return asked.groupBy("cell", "d", "q").cogroup(held.groupBy("cell", "d", "q")).applyInArrow(
-        _solve(k), "query long, vec_id long, row long, score double"
+        solve, "query long, vec_id long, row long, score double"
     )
 
 
+def search_cells(routes: DataFrame, queries: DataFrame, data: DataFrame, k: int) -> DataFrame:
+    """The ``k`` largest inner products of each query within each block it visits (see ``in_blocks``)."""
+    return in_blocks(routes, queries.select("query", "vec"), data.select("cell", "row", "vec_id", "vec"), _solve(k))
+
+
 def best(found: DataFrame, k: int) -> DataFrame:
     """The ``k`` highest scores of each query with their ``rank``; ties go to smaller vec_id."""
     order = Window.partitionBy("query").orderBy(F.desc("score"), F.col("vec_id").asc_nulls_last(), "row")
