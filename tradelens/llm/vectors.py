@@ -55,8 +55,8 @@ def _solve(k: int):
             ids, rows = data["vec_id"].to_numpy(), data["row"].to_numpy()
             by_id = np.argsort(ids, kind="stable")  # so that ties go to smaller ids
             scores = matrix(queries["point"]) @ matrix(data["vec"])[by_id].T
-            for query, own in zip(queries["query"].to_numpy(), scores, strict=True):
-                own[rows[by_id] == query] = -np.inf
+            for query, floor, own in zip(queries["query"].to_numpy(), queries["floor"].to_numpy(), scores, strict=True):
+                own[(rows[by_id] == query) | (own < floor)] = -np.inf
                 order = np.argsort(-own, kind="stable")[:k]
                 order = order[own[order] > -np.inf]
                 found.append((np.full(len(order), query), ids[by_id][order], rows[by_id][order], own[order]))
@@ -93,8 +93,9 @@ def in_blocks(routes: DataFrame, queries: DataFrame, data: DataFrame, solve: Cal
 
 
 def search_cells(routes: DataFrame, queries: DataFrame, data: DataFrame, k: int) -> DataFrame:
-    """The ``k`` largest inner products of each query within each block it visits (see ``in_blocks``)."""
-    return in_blocks(routes, queries.select("query", "vec"), data.select("cell", "row", "vec_id", "vec"), _solve(k))
+    """The ``k`` largest inner products of each query within each block it visits (see
+    ``in_blocks``), without those below the query's ``floor``."""
+    return in_blocks(routes, queries.select("query", "vec", "floor"), data.select("cell", "row", "vec_id", "vec"), _solve(k))
 
 
 def best(found: DataFrame, k: int) -> DataFrame:

@@ -1,10 +1,11 @@
 """Exact top-k search by inner product with a Voronoi partition.
 
-Rows belong to the nearest of a set of pivots. A cell's summary, its radius and its number
-of rows, bounds the inner product of a query with anything in it: at most the product with
-the pivot plus the query's length times the radius. Each query first searches the cells
-with the best pivots, enough of them to hold k rows. Its k-th score there is a floor, and
-the query is sent on only to the cells whose bound reaches it.
+Rows and queries are grouped by the nearest of a set of pivots. Summaries of two groups
+bound every inner product between them: with pivots p and c, queries at most s from p and
+at most l long, and rows at most r from c, it is at most p.c + s|c| + l r. Each group of
+queries first searches the cells with the best pivots, enough of them to hold k rows. The
+lowest k-th score of its queries is the group's floor, and the group is sent on only to the
+cells whose bound reaches it. Within those, a query takes only rows that reach its own floor.
 """
 
 from __future__ import annotations
@@ -35,25 +36,25 @@ def _place(pivots: np.ndarray):
     return run
 
 
-def _routes(pivots: np.ndarray, radius: np.ndarray, sizes: np.ndarray, k: int, first: bool):
-    """First the cells with the best pivots that hold more than ``k`` rows together, then
-    the others whose bound reaches the query's floor."""
+def _group_routes(pivots: np.ndarray, radius: np.ndarray, sizes: np.ndarray, k: int, first: bool):
+    """The cells each group of queries must see: first those with the best pivots that hold
+    more than ``k`` rows together, then the others whose bound reaches the group's floor."""
+    lengths = np.linalg.norm(pivots, axis=1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            queries, cells = [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
-            floors = batch.column("floor").to_numpy(zero_copy_only=False)
-            for query, point, floor in zip(batch.column("query").to_numpy(), matrix(batch.column("vec")), floors, strict=True):
-                centre = pivots @ point
+            groups, far, longest, floors = (batch.column(c).to_numpy() for c in ("group", "far", "longest", "floor"))
+            routes = []
+            for group, spread, length, floor in zip(groups, far, longest, floors, strict=True):
+                centre = pivots @ pivots[group]
                 order = np.argsort(-centre, kind="stable")
                 home = np.searchsorted(np.cumsum(sizes[order]), k + 1) + 1
                 chosen = order[:home]
                 if not first:
-                    bound = centre + np.linalg.norm(point) * radius
-                    chosen = order[home:][bound[order[home:]] + 1e-9 * np.abs(bound[order[home:]]) + 1e-3 >= floor]
-                chosen = chosen[sizes[chosen] > 0]
-                queries.append(np.full(len(chosen), query)), cells.append(chosen)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), pa.int64()) for c in (queries, cells)], ["query", "cell"])
+                    bound = centre + spread * lengths + length * radius
+                    chosen = order[home:][(bound + 1e-9 * np.abs(bound) + 1e-3 >= floor)[order[home:]]]
+                routes.append(chosen[sizes[chosen] > 0])
+            yield pa.RecordBatch.from_arrays([batch.column("group"), pa.array(routes, pa.list_(pa.int64()))], ["group", "cells"])
 
     return run
 
@@ -80,14 +81,21 @@ def exact_neighbours(vectors: DataFrame, every: int = 100, k: int = 10, scale: i
     for r in data.groupBy("cell").agg(F.max("far").alias("far"), F.count("*").alias("n")).collect():  # a row per pivot
         radius[r["cell"]], sizes[r["cell"]] = r["far"], r["n"]
 
-    queries = data.where(F.col("vec_id") % every == 0).select(F.col("row").alias("query"), F.col("vec_id").alias("query_id"), "vec")
-    ask = queries.withColumn("floor", F.lit(0.0)).select("query", "vec", "floor")
-    near = stage(ask.mapInArrow(_routes(pivots, radius, sizes, k, True), "query long, cell long"), "near")
-    found = stage(best(search_cells(near, queries, data, k), k), "found")
-    floors = found.where(F.col("rank") == k).select("query", F.col("score").alias("floor"))
-    ask = queries.join(floors, "query", "left").select("query", "vec", F.coalesce("floor", F.lit(float("-inf"))).alias("floor"))
-    more = stage(ask.mapInArrow(_routes(pivots, radius, sizes, k, False), "query long, cell long"), "more")
-    both = found.drop("rank").unionByName(search_cells(more, queries, data, k))
+    queries = data.where(F.col("vec_id") % every == 0).select(
+        F.col("row").alias("query"), F.col("vec_id").alias("query_id"), "vec", F.col("cell").alias("group"), "far",
+        F.sqrt(F.aggregate("vec", F.lit(0.0), lambda total, x: total + x * x)).alias("length"), F.lit(float("-inf")).alias("floor"),
+    )
+
+    def routes(asked: DataFrame, first: bool) -> DataFrame:
+        groups = asked.groupBy("group").agg(F.max("far").alias("far"), F.max("length").alias("longest"), F.min("floor").alias("floor"))
+        cells = groups.mapInArrow(_group_routes(pivots, radius, sizes, k, first), "group long, cells array<long>")
+        # At most MOST_PIVOTS groups with as many cells each: 32 MB.
+        return stage(asked.join(F.broadcast(cells), "group").select("query", F.explode("cells").alias("cell")), "routes")
+
+    found = stage(best(search_cells(routes(queries, True), queries, data, k), k), "found")
+    floors = found.where(F.col("rank") == k).select("query", F.col("score").alias("reached"))
+    asked = queries.join(floors, "query", "left").withColumn("floor", F.coalesce("reached", "floor")).drop("reached")
+    both = found.drop("rank").unionByName(search_cells(routes(asked, False), asked, data, k))
     return best(both, k).join(queries.select("query", "query_id"), "query").select(
         "query_id", "rank", "vec_id", F.col("score").cast("long").alias("score")
     )
