@@ -29,6 +29,7 @@ CASES = {
     "growth_contributions": q.GROWTH_CONTRIBUTIONS,
     "completed_exports": q.COMPLETED_EXPORTS,
     "diversification_products": q.DIVERSIFICATION_PRODUCTS,
+    "constant_market_share": q.CONSTANT_MARKET_SHARE,
     "gravity_benchmark": q.GRAVITY_BENCHMARK,
     "reports_to_potential": q.REPORTS_TO_POTENTIAL,
     "canonical_flows": q.CANONICAL_FLOWS,

@@ -192,6 +192,32 @@ SELECT country, hs_code, count(*) AS n_rows, count(tariff_pct) AS n_rates, min(t
 FROM tariff_rates GROUP BY ALL HAVING count(*) >= 2"""
 
 
+CONSTANT_MARKET_SHARE = f"""
+WITH {_FLOWS},
+v AS (SELECT ref_year AS y, reporter AS i, partner AS j, hs_code AS k, sum(value) AS v FROM flows WHERE flow = 'Export' GROUP BY ALL HAVING sum(value) > 0),
+years AS (SELECT y, sum(v) AS w FROM v GROUP BY y),
+pairs AS (SELECT b.y, b.w / a.w AS g FROM years a JOIN years b ON b.y = a.y + 1),
+products AS (SELECT y, k, sum(v) AS w FROM v GROUP BY ALL),
+markets AS (SELECT y, j, k, sum(v) AS w FROM v GROUP BY ALL),
+kept AS (
+  SELECT v.i, p.y, sum(v.v) AS v0, sum(v.v * p.g) AS at_world, sum(v.v * coalesce(k1.w, 0) / k0.w) AS at_products,
+         sum(v.v * coalesce(m1.w, 0) / m0.w) AS at_markets
+  FROM v JOIN pairs p ON p.y = v.y + 1
+  JOIN products k0 ON k0.y = v.y AND k0.k = v.k LEFT JOIN products k1 ON k1.y = p.y AND k1.k = v.k
+  JOIN markets m0 ON m0.y = v.y AND m0.j = v.j AND m0.k = v.k LEFT JOIN markets m1 ON m1.y = p.y AND m1.j = v.j AND m1.k = v.k
+  GROUP BY ALL),
+now AS (
+  SELECT v.i, v.y, sum(v.v) AS v1, coalesce(sum(v.v) FILTER (WHERE m0.w IS NULL), 0) AS new
+  FROM v JOIN pairs p ON p.y = v.y LEFT JOIN markets m0 ON m0.y = v.y - 1 AND m0.j = v.j AND m0.k = v.k GROUP BY ALL),
+both_years AS (
+  SELECT i, y, coalesce(v0, 0) AS v0, coalesce(v1, 0) AS v1, coalesce(at_world, 0) AS at_world, coalesce(at_products, 0) AS at_products,
+         coalesce(at_markets, 0) AS at_markets, coalesce(new, 0) AS new
+  FROM kept FULL JOIN now USING (i, y))
+SELECT i AS exporter, y AS ref_year, v0 AS exports_before, v1 AS exports, at_world - v0 AS world_growth, at_products - at_world AS product_mix,
+       at_markets - at_products AS market_mix, new AS new_markets, v1 - new - at_markets AS competitiveness
+FROM both_years"""
+
+
 def _key_check(table: str, keys: list[str], repeats_ok: bool) -> str:
     null = " OR ".join(f"{k} IS NULL" for k in keys)
     grp = ", ".join(keys)

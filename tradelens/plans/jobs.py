@@ -22,6 +22,7 @@ from tradelens.operators.balance import fit_diagnostics
 from tradelens.operators.completion import complete_exports
 from tradelens.operators.diversification import diversification_products as find_diversification
 from tradelens.operators.gravity import gravity_benchmark as fit_gravity
+from tradelens.operators.market_share import constant_market_share as split_export_changes
 from tradelens.operators.names import country_name_matches as match_names
 from tradelens.plans import chain
 from tradelens.plans import loading as ld
@@ -223,6 +224,11 @@ def diversification_products(spark: SparkSession, root: str) -> DataFrame:
     return find_diversification(model(spark, root).v_ik)
 
 
+def constant_market_share(spark: SparkSession, root: str) -> DataFrame:
+    """Why each exporter's exports changed from year to year."""
+    return split_export_changes(load_table(spark, root, "trade_flows"))
+
+
 # -- grid ----------------------------------------------------------------------------
 GRID_KEY = ("exporter", "importer", "hs_code")
 
