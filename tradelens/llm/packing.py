@@ -13,7 +13,9 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heappop, heappush
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -48,16 +50,23 @@ class WordTokens(dict):
         if word.isascii() and word.isalpha() and not word.islower():
             return self[word.lower()]
         if len(self) >= CACHED_WORDS:
-            self.clear()
+            for old in list(islice(self, CACHED_WORDS // 2)):
+                del self[old]
         ids = np.asarray(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
         if len(word) <= 64:
             self[word] = ids
         return ids
 
 
+@lru_cache(maxsize=1)
+def word_tokens(vocabulary: str) -> WordTokens:
+    """The words seen by this Python worker, kept from task to task."""
+    return WordTokens(Tokenizer.from_str(vocabulary))
+
+
 def _pieces(vocabulary: str, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(Tokenizer.from_str(vocabulary))
+        tokens = word_tokens(vocabulary)
         end = np.asarray([END_OF_DOCUMENT], dtype="<u4").tobytes()
         for batch in batches:
             out = []
