@@ -17,7 +17,7 @@ def numpy_fit(seed, pair_tot, mkt_tot, rounds=2000):
     return x
 
 
-@pytest.mark.parametrize("task_rows", [1000, 0])  # in tasks, and across tasks
+@pytest.mark.parametrize("task_rows", [1000, 5, 0])  # in tasks, both ways, and across tasks
 def test_fit_matches_numpy(spark, task_rows):
     rng = np.random.default_rng(7)
     exporters, products = ["A", "B", "C"], ["p", "q", "r", "s"]
@@ -92,7 +92,7 @@ def test_groups_within_one_importer_are_scaled_and_fitted_separately(spark):
     assert (found["A"].exporters, found["A"].products, found["A"].fit_rows, found["A"].fitted) == (2, 1, 2, True)
 
 
-@pytest.mark.parametrize("task_rows", [1000, 0])
+@pytest.mark.parametrize("task_rows", [1000, 2, 0])
 def test_group_without_a_fit_is_null(spark, task_rows):
     # b sells only product 1, whose market is smaller than b's scaled total, so no values can match.
     rows = [("a", "m", "1", 1.0, 2.0, 3.0), ("a", "m", "2", 1.0, 2.0, 4.0), ("b", "m", "1", 1.0, 5.0, 3.0), ("b", "n", "1", 1.0, 5.0, 3.0)]
@@ -113,3 +113,15 @@ def test_margins_hold_on_given_trade(spark, sf_small):
     for _, group in rows.groupby(["importer", "group"]):
         pairs, markets = group.drop_duplicates("exporter").u_ij.sum(), group.drop_duplicates("hs_code").v_jk.sum()
         assert pairs == pytest.approx(markets)
+
+
+def test_a_large_market_is_fitted_without_a_job_for_each_round(spark):
+    # 500 exporters and 500 products of one importer, every cell in use.
+    cells = spark.range(250_000).selectExpr("cast(id % 500 as string) exporter", "'J' importer", "cast(id div 500 as string) hs_code", "1.0D + pmod(hash(id), 97) v_eq2", "500.0D v_ij", "500.0D v_jk")
+    spark.sparkContext.setJobGroup("fit", "balanced fit")
+    try:
+        (found,) = fit_diagnostics(spark, cells).collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert found.fitted and found.fit_rows == 250_000 and found.fitted_total == pytest.approx(250_000)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("fit")) <= 10

@@ -6,20 +6,22 @@ the problem splits into groups of exporters and products that rows connect, alwa
 importer. Importers' reports include freight and exporters' don't, so the two sides of a group
 rarely add up: its pair totals are first scaled to its market totals (``u_ij``).
 
-1. Groups are found from the distinct (importer, exporter, first exporter of the same market)
-   rows. These are bounded by the square of the number of countries, however many products and
-   records there are, and connect the same exporters as the grid's rows.
-2. Groups of up to ``TASK_ROWS`` rows are fitted side by side, each in one task. Larger groups are
-   fitted by a Spark loop with the same rounds, in which no task holds a group: each round
-   aggregates the rows by pair and by market and checkpoints the small factor tables.
-
-A group's rows are its distinct (exporter, product) cells.
+1. An importer's grid rows are its distinct (exporter, product) cells, so there are never more than
+   countries times products (about a million), however many records there are. Importers of up to
+   ``TASK_ROWS`` rows are handled side by side: one task finds, scales and fits all groups of one
+   importer, after a single shuffle and without intermediate tables.
+2. For larger importers, groups are found from the distinct (importer, exporter, first exporter of
+   the same market) rows, which connect the same exporters as the grid's rows. Groups of up to
+   ``TASK_ROWS`` rows are again fitted in one task each, still larger ones by a Spark loop with the
+   same rounds, in which no task holds a group: each round aggregates the rows by pair and by market
+   and checkpoints the small factor tables.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ CELL = ["exporter", "importer", "hs_code"]
 PAIR = ["exporter", "importer"]
 MARKET = ["importer", "hs_code"]
 GROUP = ["importer", "group"]
-TASK_ROWS = 200_000
+TASK_ROWS = 2_000_000  # about 100 bytes each in a task
 TOLERANCE = 1e-6
 ROUNDS = 200
 
@@ -81,31 +83,56 @@ def grouped_rows(grid: DataFrame) -> DataFrame:
     return scaled.withColumn("u_ij", F.col("v_ij") * F.col("scale"))
 
 
-def fit_group(rows: pd.DataFrame, rounds: int = ROUNDS, tolerance: float = TOLERANCE) -> np.ndarray:
-    """``v_fit`` of each row of one group; NaN on all of them if ``rounds`` do not suffice."""
-    exporter, _ = pd.factorize(rows["exporter"])
-    product, _ = pd.factorize(rows["hs_code"])
-    start = rows["v_eq2"].to_numpy()
+def fit_group(
+    exporter: np.ndarray, product: np.ndarray, start: np.ndarray, u_ij: np.ndarray, v_jk: np.ndarray, rounds: int = ROUNDS, tolerance: float = TOLERANCE
+) -> np.ndarray:
+    """``v_fit`` of each row of one group, given the numbers of its exporter and product; NaN on all
+    of them if ``rounds`` do not suffice."""
     pair_totals, market_totals = np.zeros(exporter.max() + 1), np.zeros(product.max() + 1)
-    pair_totals[exporter], market_totals[product] = rows["u_ij"], rows["v_jk"]
+    pair_totals[exporter], market_totals[product] = u_ij, v_jk
     b = np.ones(len(market_totals))
     with np.errstate(all="ignore"):  # factors of groups without a fit grow without bound
+        sums = np.bincount(exporter, start * b[product])
         for _ in range(rounds):
-            a = pair_totals / np.bincount(exporter, start * b[product])
+            a = pair_totals / sums
             b = market_totals / np.bincount(product, start * a[exporter])
-            fitted = start * a[exporter] * b[product]
-            if np.all(np.abs(np.bincount(exporter, fitted) - pair_totals) <= tolerance * pair_totals):
-                return fitted
-    return np.full(len(rows), np.nan)
-
-
-def _fit_in_tasks(rows: DataFrame, rounds: int) -> DataFrame:
-    def fit(group: pd.DataFrame) -> pd.DataFrame:
-        return group[CELL].assign(v_fit=pd.Series(fit_group(group, rounds), index=group.index).astype(object).where(lambda v: v.notna(), None))
-
-    return rows.select(*CELL, "group", "v_eq2", "u_ij", "v_jk").groupBy(*GROUP).applyInPandas(
-        fit, "exporter string, importer string, hs_code string, v_fit double"
-    )
+            sums = np.bincount(exporter, start * b[product])
+            if np.all(np.abs(a * sums - pair_totals) <= tolerance * pair_totals):
+                return start * a[exporter] * b[product]
+    return np.full(len(start), np.nan)
+
+
+FITTED = "exporter string, importer string, hs_code string, v_jk double, group string, scale double, u_ij double, v_fit double"
+
+
+def _fit_importer(rows: pa.Table, rounds: int) -> pa.Table:
+    """The ``FITTED`` columns of rows of one importer that hold whole groups."""
+    takes_part = np.logical_and.reduce([rows[c].to_numpy() > 0 for c in ("v_eq2", "v_ij", "v_jk")])
+    count, names = rows.num_rows, np.full(rows.num_rows, None, dtype=object)
+    scale, u_ij, v_fit = np.full(count, np.nan), np.full(count, np.nan), np.full(count, np.nan)
+    at = np.flatnonzero(takes_part)
+    if len(at):
+        exporter, exporters = pd.factorize(rows["exporter"].to_pandas().to_numpy(dtype=object)[at], sort=True)
+        product, products = pd.factorize(rows["hs_code"].to_pandas().to_numpy(dtype=object)[at])
+        v_eq2, v_ij, v_jk = (rows[c].to_numpy()[at] for c in ("v_eq2", "v_ij", "v_jk"))
+        group = component_ids(exporter, product, len(exporters), len(products))
+        order = np.argsort(group, kind="stable")
+        for one in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+            i, first_i = np.unique(exporter[one], return_index=True)
+            k, first_k = np.unique(product[one], return_index=True)
+            ratio = v_jk[one][first_k].sum() / v_ij[one][first_i].sum()
+            scaled = v_ij[one] * ratio
+            here = at[one]
+            names[here], scale[here], u_ij[here] = exporters[group[one[0]]], ratio, scaled
+            v_fit[here] = fit_group(np.searchsorted(i, exporter[one]), np.searchsorted(k, product[one]), v_eq2[one], scaled, v_jk[one], rounds)
+    numbers = [pa.array(v, pa.float64(), mask=np.isnan(v)) for v in (scale, u_ij, v_fit)]
+    columns = [*(rows[c] for c in (*CELL, "v_jk")), pa.array(names, pa.string()), *numbers]
+    return pa.table(columns, [*CELL, "v_jk", "group", "scale", "u_ij", "v_fit"])
+
+
+def _fit_in_tasks(rows: DataFrame, together: list[str], rounds: int) -> DataFrame:
+    """Fit rows whose groups lie whole within the ``together`` columns, one task for each value of these."""
+    return rows.select(*together[1:], *CELL, "v_eq2", "v_ij", "v_jk").groupBy(*together).applyInArrow(lambda table: _fit_importer(table, rounds), FITTED)
 
 
 def _fit_across_tasks(rows: DataFrame, rounds: int) -> DataFrame:
@@ -131,26 +158,44 @@ def _fit_across_tasks(rows: DataFrame, rounds: int) -> DataFrame:
     return fitted.select(*CELL, F.when(F.col("done"), F.col("v_eq2") * F.col("a") * F.col("b")).alias("v_fit"))
 
 
-def fitted_rows(spark: SparkSession, grid: DataFrame, rounds: int = ROUNDS, task_rows: int = TASK_ROWS) -> DataFrame:
-    """``grouped_rows`` with their ``v_fit``, NULL on all rows of a group that has no fit or none
-    after ``rounds`` of scaling to ``u_ij`` and then to ``v_jk``."""
-    checkpoint_root(spark)
-    rows = grouped_rows(grid).checkpoint()
+def _fit_large_importers(rows: DataFrame, rounds: int, task_rows: int) -> DataFrame:
+    rows = grouped_rows(rows).checkpoint()
     small, large = rows.where(F.col("n_rows") <= task_rows), rows.where(F.col("n_rows") > task_rows)
-    fit = _fit_in_tasks(small, rounds)
-    if not large.isEmpty():
-        fit = fit.unionByName(_fit_across_tasks(large, rounds))
-    return rows.join(fit, CELL)
+    fit = _fit_in_tasks(small, GROUP, rounds)
+    if large.isEmpty():
+        return fit
+    across = large.select(*CELL, "v_jk", "group", "scale", "u_ij").join(_fit_across_tasks(large, rounds), CELL)
+    return fit.unionByName(across)
+
+
+def _fit_all(spark: SparkSession, grid: DataFrame, rounds: int, task_rows: int) -> DataFrame:
+    """The ``FITTED`` columns of the rows of ``grid`` with ``v_eq2 > 0``; ``group`` and all that follows from
+    it are NULL on rows that take no part in a fit."""
+    rows = grid.where("v_eq2 > 0").select(*CELL, "v_eq2", "v_ij", "v_jk")
+    large = rows.groupBy("importer").count().where(F.col("count") > task_rows).select("importer")
+    names = [r.importer for r in large.collect()]  # countries
+    if not names:
+        return _fit_in_tasks(rows, ["importer"], rounds)
+    checkpoint_root(spark)
+    is_large = F.coalesce(F.col("importer").isin(names), F.lit(False))
+    rows = rows.checkpoint()
+    fit = _fit_large_importers(rows.where(is_large), rounds, task_rows)
+    idle = rows.where(is_large & ~F.coalesce(F.expr("v_ij > 0 AND v_jk > 0"), F.lit(False))).select(*CELL, "v_jk")
+    return _fit_in_tasks(rows.where(~is_large), ["importer"], rounds).unionByName(fit).unionByName(idle, allowMissingColumns=True)
+
+
+def fitted_rows(spark: SparkSession, grid: DataFrame, rounds: int = ROUNDS, task_rows: int = TASK_ROWS) -> DataFrame:
+    """The rows of ``grid`` that a fit covers with their ``group``, its ``scale``, the scaled pair total
+    ``u_ij`` and ``v_fit``, which is NULL on all rows of a group that has no fit or none after ``rounds``
+    of scaling to ``u_ij`` and then to ``v_jk``."""
+    return _fit_all(spark, grid, rounds, task_rows).where(F.col("group").isNotNull())
 
 
 def balanced_bilateral_estimate(spark: SparkSession, grid: DataFrame, rounds: int = ROUNDS, task_rows: int = TASK_ROWS) -> DataFrame:
     """``grid`` has ``exporter, importer, hs_code, v_eq2, v_ij, v_jk``; returns
     ``exporter, importer, hs_code, v_fit, converged`` for the rows with ``v_eq2 > 0``. Rows whose
     ``v_ij`` or ``v_jk`` isn't above 0 take no part in the fit and have none."""
-    checkpoint_root(spark)
-    grid = grid.where("v_eq2 > 0").select(*CELL, "v_eq2", "v_ij", "v_jk").checkpoint()
-    fit = fitted_rows(spark, grid, rounds, task_rows).select(*CELL, "v_fit")
-    return grid.select(*CELL).join(fit, CELL, "left").select(*CELL, "v_fit", F.col("v_fit").isNotNull().alias("converged"))
+    return _fit_all(spark, grid, rounds, task_rows).select(*CELL, "v_fit", F.col("v_fit").isNotNull().alias("converged"))
 
 
 def fit_diagnostics(spark: SparkSession, grid: DataFrame, rounds: int = ROUNDS) -> DataFrame:
