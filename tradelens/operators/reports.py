@@ -170,7 +170,8 @@ IMPORTER_FIGURES = ("gdp_2020", "gdp_2021", "gdp_2026", "gdp_change", "pop_2021"
 def with_importer_figures(df: DataFrame, gdp: DataFrame, gdp_growth: DataFrame, population: DataFrame) -> DataFrame:
     """``df`` with the GDP and population figures of its ``importer``, NULL where a lookup lacks it."""
     figures = gdp.join(gdp_growth.select("country", "gdp_change"), "country").join(population, "country", "full")
-    joined = df.join(figures.select(F.col("country").alias("importer"), *IMPORTER_FIGURES), "importer", "left")
+    figures = F.broadcast(figures.select(F.col("country").alias("importer"), *IMPORTER_FIGURES))  # one row for each country
+    joined = df.join(figures, "importer", "left")
     return joined.select(*df.columns, *IMPORTER_FIGURES)
 
 
