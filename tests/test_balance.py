@@ -103,7 +103,7 @@ def test_group_without_a_fit_is_null(spark, task_rows):
 
 def test_margins_hold_on_given_trade(spark, sf_small):
     """Every fitted value of the given tables keeps both margins; groups without one are NULL throughout."""
-    grid = jobs.model(spark, sf_small).grid_lazy.select("exporter", "importer", "hs_code", "v_eq2", "v_ij", "v_jk")
+    grid = jobs.model(spark, sf_small).grid.select("exporter", "importer", "hs_code", "v_eq2", "v_ij", "v_jk")
     rows = fitted_rows(spark, grid).toPandas()
     fitted = rows[rows.v_fit.notna()]
     assert len(fitted) > 20 and rows.groupby(["importer", "group"]).v_fit.apply(lambda v: v.notna().nunique()).eq(1).all()

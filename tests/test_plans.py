@@ -40,14 +40,14 @@ def test_materialized_model_scans_the_facts_once(spark, sf_small):
 
 
 def test_grid_windows_reuse_the_product_partitioning(spark, sf_small):
-    text = plan_text(jobs.model(spark, sf_small, materialize=False).grid_lazy)
+    text = plan_text(jobs.model(spark, sf_small, materialize=False).grid)
     # The (importer, product) window runs on the product-partitioned expansion: the only
     # exchanges by hs_code are the two explicit repartitions of the small sides.
     assert text.count("hashpartitioning(hs_code#") >= 2
 
 
 def test_no_sort_or_window_of_the_grid_carries_a_map(spark, sf_small):
-    grid = jobs.model(spark, sf_small, materialize=False).grid_lazy
+    grid = jobs.model(spark, sf_small, materialize=False).grid
     plan = grid._jdf.queryExecution().optimizedPlan()
     stack, windows = [plan], 0
     while stack:
@@ -60,6 +60,14 @@ def test_no_sort_or_window_of_the_grid_carries_a_map(spark, sf_small):
     assert windows
 
 
+@pytest.mark.parametrize("cfg", [standard(), literal()], ids=["standard", "literal"])
+def test_report_streams_grid_rows_without_sorting_or_writing_them(spark, sf_small, cfg):
+    model = jobs.model(spark, sf_small, cfg)
+    report = plan_text(model.report)
+    assert "Window" not in report and "/grid" not in report  # no sorted and no written copy of the grid
+    assert report.count("hashpartitioning(exporter#") <= 1  # only the sums for the ease of each pair
+
+
 def test_trade_totals_do_not_need_sound_lookups(spark):
     data = worked_example(spark)
     data.gdp = data.gdp.unionByName(data.gdp.limit(1))

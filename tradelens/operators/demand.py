@@ -2,8 +2,8 @@
 
 Projected imports are computed per (importer, product) and distances per trading pair,
 their natural grains; only the market tariff advantage and the distance factor need the
-candidate grid, and both come from one window over (importer, product) on the
-product-partitioned grid (see ``operators.grid.market_window``).
+candidate grid, and both come from its (importer, product) statistics (see
+``operators.grid.market_statistics``).
 """
 
 from __future__ import annotations

@@ -10,10 +10,11 @@ and keeping pairs present in ``v_ij``:
   the data, and the explicit partitioning keeps adaptive execution from coalescing the
   small sides into a handful of tasks.
 * The pair table is broadcast only when its row count is under the configured limit.
-* Every statistic over (importer, product), (exporter, product) or product is a window
-  on this product-partitioned grid, so it needs no further shuffle; statistics over
-  (exporter, importer) are aggregated (map-side combined) and joined back as a small
-  pair table.
+* Every statistic over (importer, product) or (exporter, product) is aggregated from this
+  product-partitioned grid without another shuffle and joined to the small side of the
+  same grain before the next expansion; statistics over (exporter, importer) are
+  aggregated (map-side combined) and joined to the small pair table. So grid rows are
+  only ever streamed, never sorted, shuffled or written on the way.
 """
 
 from __future__ import annotations
@@ -78,23 +79,15 @@ def bilateral_estimate(grid: DataFrame) -> DataFrame:
     )
 
 
-def market_window(cfg: ModelConfig) -> Window:
-    return Window.partitionBy(*cfg.scope, "hs_code", "importer")
-
-
 def market_statistics(grid: DataFrame, cfg: ModelConfig) -> DataFrame:
-    """Per (importer, product) over its grid exporters, in one window:
-    ``norm_jk`` (Equation 3), ``n_jk``, the pooled tariff mean ``t_jk`` and the mean log
-    distance of its suppliers."""
-    w = market_window(cfg)
-    tcnt = F.sum("tariff_count").over(w)
-    return grid.withColumns(
-        {
-            "norm_jk": F.sum("norm_term").over(w),
-            "n_jk": F.count(F.lit(1)).over(w),
-            "t_jk": F.when(tcnt > 0, F.sum("tariff_sum").over(w) / tcnt),
-            "mean_log_distance": F.avg("log_distance").over(w),
-        }
+    """Per (importer, product) over its grid exporters: ``norm_jk`` (Equation 3), ``n_jk``,
+    the pooled tariff mean ``t_jk`` and the mean log distance of its suppliers."""
+    tcnt = F.sum("tariff_count")
+    return grid.groupBy(*cfg.scope, "importer", "hs_code").agg(
+        F.sum("norm_term").alias("norm_jk"),
+        F.count(F.lit(1)).alias("n_jk"),
+        F.when(tcnt > 0, F.sum("tariff_sum") / tcnt).alias("t_jk"),
+        F.avg("log_distance").alias("mean_log_distance"),
     )
 
 
@@ -107,8 +100,7 @@ def normalized_estimate(grid: DataFrame) -> DataFrame:
 
 def exporter_product_counts(grid: DataFrame, cfg: ModelConfig) -> DataFrame:
     """``n_ik``: the number of grid importers of each (exporter, product)."""
-    w = Window.partitionBy(*cfg.scope, "hs_code", "exporter")
-    return grid.withColumn("n_ik", F.count(F.lit(1)).over(w))
+    return grid.groupBy(*cfg.scope, "exporter", "hs_code").agg(F.count(F.lit(1)).alias("n_ik"))
 
 
 WORD_BITS = 64

@@ -8,7 +8,7 @@ are joined through ``lookup_join``, which broadcasts only lookups of a checked s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.config import ModelConfig
@@ -86,26 +86,26 @@ def exporter_supply_base(
     return lookup_join(out, sig, "hs_code", "left", substitution_rows, cfg.broadcast_max_rows)
 
 
-def market_share(supply: DataFrame, cfg: ModelConfig) -> DataFrame:
+def market_share(supply: DataFrame, cfg: ModelConfig, copies: Column | None = None) -> DataFrame:
     """Projected world supply ``w_k`` and market share ``ms`` (exporters with a GDP row).
 
     ``w_k = sum(v_ik * g_i)`` over the rows of the product whose exporter has a GDP row;
-    ``ms = div0(v_ik * g_i, w_k)``. Applied to the ``v_ik`` table this counts each
-    exporter once (standard); applied to grid rows it counts an exporter once per grid
-    importer, as the literal profile does."""
+    ``ms = div0(v_ik * g_i, w_k)``. Each exporter counts once (standard) or ``copies``
+    times; the literal profile counts it once per grid importer."""
     wk = Window.partitionBy(*cfg.scope, "hs_code")
     term = F.col("v_ik") * F.col("g_i")
-    w_k = F.sum(F.when(F.col("has_gdp"), term)).over(wk)
+    w_k = F.sum(F.when(F.col("has_gdp"), term if copies is None else term * copies)).over(wk)
     return supply.withColumn("w_k", w_k).withColumn("ms", F.when(F.col("has_gdp"), div0(term, "w_k")))
 
 
-def supply_tariff_means(supply: DataFrame, cfg: ModelConfig) -> DataFrame:
+def supply_tariff_means(supply: DataFrame, cfg: ModelConfig, copies: Column | None = None) -> DataFrame:
     """``t_k``: one mean over the tariff rows of every exporter of k that has a GDP row.
-    On the ``v_ik`` table each tariff row counts once (standard); on grid rows once per
-    grid importer of its exporter (literal)."""
+    Each tariff row counts once (standard) or ``copies`` times; in the literal profile once
+    per grid importer of its exporter."""
     wk = Window.partitionBy(*cfg.scope, "hs_code")
-    tsum = F.sum(F.when(F.col("has_gdp"), F.col("tariff_sum"))).over(wk)
-    tcnt = F.sum(F.when(F.col("has_gdp"), F.col("tariff_count"))).over(wk)
+    times = F.lit(1) if copies is None else copies
+    tsum = F.sum(F.when(F.col("has_gdp"), F.col("tariff_sum") * times)).over(wk)
+    tcnt = F.sum(F.when(F.col("has_gdp"), F.col("tariff_count") * times)).over(wk)
     return supply.withColumn("t_k", F.when(tcnt > 0, tsum / tcnt))
 
 

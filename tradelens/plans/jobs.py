@@ -234,27 +234,27 @@ GRID_KEY = ("exporter", "importer", "hs_code")
 
 
 def candidate_grid(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).grid_lazy.select(*GRID_KEY, "v_ik", "v_ij", "v_jk", "v_k")
+    return model(spark, root).grid.select(*GRID_KEY, "v_ik", "v_ij", "v_jk", "v_k")
 
 
 def literal_candidate_grid(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root, literal()).grid_lazy.select(*GRID_KEY, "v_ik", "v_ij", "v_jk", "v_k")
+    return model(spark, root, literal()).grid.select(*GRID_KEY, "v_ik", "v_ij", "v_jk", "v_k")
 
 
 def global_share(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).grid_lazy.select(*GRID_KEY, "global_share", "export_amount")
+    return model(spark, root).grid.select(*GRID_KEY, "global_share", "export_amount")
 
 
 def bilateral_estimate(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).grid_lazy.select(*GRID_KEY, "s_ij", "v_eq2")
+    return model(spark, root).grid.select(*GRID_KEY, "s_ij", "v_eq2")
 
 
 def normalized_estimate(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).grid_lazy.select(*GRID_KEY, "norm_factor", "v_ijk")
+    return model(spark, root).grid.select(*GRID_KEY, "norm_factor", "v_ijk")
 
 
 def market_demand_totals(spark: SparkSession, root: str) -> DataFrame:
-    g = model(spark, root).grid_lazy
+    g = model(spark, root).grid
     return g.dropDuplicates(["importer", "hs_code"]).select(
         "importer", "hs_code", "n_jk", F.col("v_jk").alias("base_jk"), (F.col("n_jk") * F.col("v_jk")).alias("base_literal")
     )
@@ -267,13 +267,13 @@ def grid_size_estimate(spark: SparkSession, root: str) -> DataFrame:
 
 def balanced_bilateral_estimate(spark: SparkSession, root: str) -> DataFrame:
     m = model(spark, root)
-    return fit_balanced(spark, m.grid_lazy.select(*GRID_KEY, "v_eq2", "v_ij", "v_jk"))
+    return fit_balanced(spark, m.grid.select(*GRID_KEY, "v_eq2", "v_ij", "v_jk"))
 
 
 def balanced_fit_diagnostics(spark: SparkSession, root: str) -> DataFrame:
     """The groups the balanced estimate fits, the scale between exporters' and importers' reports
     in each, and which groups have no fit."""
-    return fit_diagnostics(spark, model(spark, root).grid_lazy.select(*GRID_KEY, "v_eq2", "v_ij", "v_jk"))
+    return fit_diagnostics(spark, model(spark, root).grid.select(*GRID_KEY, "v_eq2", "v_ij", "v_jk"))
 
 
 # -- lookups -------------------------------------------------------------------------
@@ -366,23 +366,23 @@ def supply_potential_summary(spark: SparkSession, root: str, target: str | None
 
 # -- demand --------------------------------------------------------------------------
 def projected_imports(spark: SparkSession, root: str) -> DataFrame:
-    g = model(spark, root).grid_lazy
+    g = model(spark, root).grid
     return g.dropDuplicates(["importer", "hs_code"]).select("importer", "hs_code", "g_j", "p_j", "elasticity", "m_jk")
 
 
 def market_growth_outlook(spark: SparkSession, root: str) -> DataFrame:
     """Importing markets by projected growth of their imports."""
     m = model(spark, root)
-    markets = m.grid_lazy.dropDuplicates(["importer", "hs_code"]).select("importer", "hs_code", "v_jk", "m_jk", "elasticity")
+    markets = m.grid.dropDuplicates(["importer", "hs_code"]).select("importer", "hs_code", "v_jk", "m_jk", "elasticity")
     return rp.market_growth_outlook(rp.with_importer_figures(markets, m.inputs.gdp, m.gdp_growth, m.inputs.population))
 
 
 def market_tariff_means(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).grid_lazy.select(*GRID_KEY, "t_ijk", "t_jk")
+    return model(spark, root).grid.select(*GRID_KEY, "t_ijk", "t_jk")
 
 
 def market_tariff_advantage(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).grid_lazy.select(*GRID_KEY, "sigma", "mta")
+    return model(spark, root).grid.select(*GRID_KEY, "sigma", "mta")
 
 
 def pair_distances(spark: SparkSession, root: str) -> DataFrame:
@@ -390,16 +390,16 @@ def pair_distances(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mean_log_distance(spark: SparkSession, root: str) -> DataFrame:
-    g = model(spark, root).grid_lazy
+    g = model(spark, root).grid
     return g.dropDuplicates(["importer", "hs_code"]).select("importer", "hs_code", "mean_log_distance")
 
 
 def distance_factor(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).grid_lazy.select(*GRID_KEY, "log_distance", "mean_log_distance", "dist_factor")
+    return model(spark, root).grid.select(*GRID_KEY, "log_distance", "mean_log_distance", "dist_factor")
 
 
 def demand(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).grid_lazy.select(*GRID_KEY, "m_jk", "mta", "dist_factor", "demand")
+    return model(spark, root).grid.select(*GRID_KEY, "m_jk", "mta", "dist_factor", "demand")
 
 
 # -- ease and potential --------------------------------------------------------------

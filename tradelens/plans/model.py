@@ -9,13 +9,14 @@
    the standard profile market share and global tariff advantage) and importer-product
    side (``v_jk`` with projected-import growth and recorded trade by exporter).
 4. Pair side (``v_ij`` with distances, then ``s_ij`` from a first grid pass).
-5. ``grid``: the expansion partitioned by product with all row-level indicators; the
-   (importer, product) statistics come from one window without another shuffle.
+5. Market side (importer-product side with the statistics of a second grid pass), then
+   ``grid``: the expansion partitioned by product with all row-level indicators.
 6. Ease (a pair-level aggregate joined back), potential and unrealized potential.
 
-With ``materialize=True`` the base aggregate and the grid are written as Parquet stages
-under the session's shared checkpoint folder and read back, which cuts the lineage and
-avoids recomputing the window stage for each consumer.
+With ``materialize=True`` the base aggregate and the sides are written as Parquet stages
+under the session's shared checkpoint folder and read back, which cuts the lineage. The
+grid is many times larger than its sides, so each consumer streams it from them anew
+instead of reading a written copy.
 """
 
 from __future__ import annotations
@@ -41,13 +42,13 @@ REPORT_COLUMNS = (
     "ease_denominator", "ease", "potential", "unrealized", "trade_value",
 )
 
-# Grid columns kept in the materialized grid stage.
+# Grid columns besides the scope.
 GRID_COLUMNS = (
     "exporter", "importer", "hs_code", "v_ik", "v_ij", "v_jk", "v_k", "has_gdp", "g_i", "m_ik", "tb",
     "t_ik", "t_k", "sigma", "w_k", "ms", "gta", "share0", "tariff_rows", "global_share",
     "export_amount", "s_ij", "v_eq2", "norm_jk", "norm_factor", "v_ijk", "n_jk", "t_jk", "t_ijk",
     "mta", "distance_km", "log_distance", "mean_log_distance", "dist_factor", "g_j", "p_j",
-    "elasticity", "m_jk", "demand", "n_ik", "row_weight", "trade_value",
+    "elasticity", "m_jk", "demand", "n_ik", "row_weight", "trade_value", "recorded",
 )
 
 
@@ -176,8 +177,19 @@ class PotentialModel:
         """Recorded trade per (importer, product) as a map exporter -> value. A map holds
         at most one entry per exporting country, so it stays small; it lets the grid carry
         recorded trade without a join that would reshuffle the grid."""
-        return self.observed.groupBy(*self.scope, "importer", "hs_code").agg(
-            F.map_from_entries(F.collect_list(F.struct("exporter", "trade_value"))).alias("trade_by_exporter")
+        return self._by_exporter(self.observed, "trade_value", self.scope)
+
+    @cached_property
+    def records_by_exporter(self) -> DataFrame:
+        """Every recorded export of any year per (importer, product), as a map exporter -> values
+        (the literal report has a row for each), so that the grid needs no join for them either."""
+        cell = mg.observed_records(self.inputs.facts, self.cfg).groupBy("exporter", "importer", "hs_code")
+        return self._by_exporter(cell.agg(F.collect_list(F.struct("trade_value")).alias("records")), "records", [])
+
+    @staticmethod
+    def _by_exporter(trade: DataFrame, value: str, scope: list[str]) -> DataFrame:
+        return trade.where(F.col("exporter").isNotNull()).groupBy(*scope, "importer", "hs_code").agg(
+            F.map_from_entries(F.collect_list(F.struct("exporter", value))).alias("trade_by_exporter")
         )
 
     # -- pair side ------------------------------------------------------------------
@@ -208,7 +220,7 @@ class PotentialModel:
     def jk_side(self) -> DataFrame:
         """Importer-product rows with every (j, k) indicator; staged like ``ik_side``."""
         if self.cfg.observed_all_records:
-            side = self.importer_base
+            side = self.importer_base.join(self.records_by_exporter, ["importer", "hs_code"], "left")
         else:
             side = self.importer_base.join(self.trade_by_exporter, [*self.scope, "importer", "hs_code"], "left")
         return self._stage(side, "importer_side")
@@ -218,13 +230,13 @@ class PotentialModel:
         rows = gr.expansion_rows(self.v_ik, self.v_jk, self.cfg)
         return gr.grid_partitions(rows, self.cfg, self.spark.sparkContext.defaultParallelism)
 
-    def _expand(self, pairs: DataFrame) -> DataFrame:
-        grid = gr.expand_grid(self.ik_side, self.jk_side, pairs, self.cfg, self.partitions, self.broadcast_pairs)
-        if self.cfg.observed_all_records:
-            grid = grid.withColumn("trade_value", F.lit(None).cast("double"))
-        else:
-            # Read each row's value at once, so that no sort or window carries the map.
-            grid = grid.withColumn("trade_value", F.try_element_at("trade_by_exporter", F.col("exporter"))).drop("trade_by_exporter")
+    def _expand(self, pairs: DataFrame, ik: DataFrame | None = None, jk: DataFrame | None = None) -> DataFrame:
+        ik, jk = self.ik_side if ik is None else ik, self.jk_side if jk is None else jk
+        grid = gr.expand_grid(ik, jk, pairs, self.cfg, self.partitions, self.broadcast_pairs)
+        # Read each row's trade at once, so that nothing further on carries the map.
+        trade = F.try_element_at("trade_by_exporter", F.col("exporter"))
+        recorded = F.coalesce(F.expr("map_contains_key(trade_by_exporter, exporter)"), F.lit(False))
+        grid = grid.withColumns({"trade_value": trade, "recorded": recorded}).drop("trade_by_exporter")
         return gr.global_share(grid)
 
     @cached_property
@@ -232,31 +244,41 @@ class PotentialModel:
         return gr.pair_sums(self._expand(self.v_ij), self.cfg)
 
     @cached_property
-    def grid_lazy(self) -> DataFrame:
+    def pair_side(self) -> DataFrame:
+        return self._stage(self.pairs.join(self.s_ij, [*self.scope, *gr.PAIR], "left"), "pair_side")
+
+    @cached_property
+    def market_side(self) -> DataFrame:
+        """``jk_side`` with each market's statistics over its grid exporters."""
+        rows = gr.bilateral_estimate(self._expand(self.pair_side))
+        return self._stage(self.jk_side.join(gr.market_statistics(rows, self.cfg), [*self.scope, "importer", "hs_code"]), "market_side")
+
+    @cached_property
+    def supply_side(self) -> DataFrame:
+        """``ik_side`` with the indicators that depend on how often the grid repeats an exporter."""
         cfg = self.cfg
-        pairs = self._stage(self.pairs.join(self.s_ij, [*self.scope, *gr.PAIR], "left"), "pair_side")
-        g = gr.bilateral_estimate(self._expand(pairs)).withColumn("t_ijk", F.col("t_ik"))
-        g = gr.normalized_estimate(gr.market_statistics(g, cfg))
+        if not (cfg.repeated_supply_rows or cfg.share_over_grid_rows or cfg.tariff_mean_over_grid_rows):
+            return self.ik_side.withColumn("n_ik", F.lit(None).cast("bigint"))
+        counts = gr.exporter_product_counts(self._expand(self.v_ij), cfg)
+        side = self.ik_side.join(counts, [*self.scope, "exporter", "hs_code"])
         if cfg.share_over_grid_rows:
-            g = sp.market_share(g, cfg)
+            side = sp.market_share(side, cfg, F.col("n_ik"))
         if cfg.tariff_mean_over_grid_rows:
-            g = sp.global_tariff_advantage(sp.supply_tariff_means(g, cfg))
-        if cfg.repeated_supply_rows:
-            g = gr.exporter_product_counts(g, cfg)
-            weight = F.col("n_ik") * F.greatest(F.lit(1), F.coalesce("tariff_rows", F.lit(0)))
-        else:
-            g = g.withColumn("n_ik", F.lit(None).cast("bigint"))
-            weight = F.lit(1)
+            side = sp.global_tariff_advantage(sp.supply_tariff_means(side, cfg, F.col("n_ik")))
+        return self._stage(side, "supply_side")
+
+    @cached_property
+    def grid(self) -> DataFrame:
+        cfg = self.cfg
+        g = gr.bilateral_estimate(self._expand(self.pair_side, self.supply_side, self.market_side)).withColumn("t_ijk", F.col("t_ik"))
+        g = gr.normalized_estimate(g)
+        weight = F.col("n_ik") * F.greatest(F.lit(1), F.coalesce("tariff_rows", F.lit(0))) if cfg.repeated_supply_rows else F.lit(1)
         base = F.col("n_jk") * F.col("v_jk") if cfg.market_base_over_grid_rows else F.col("v_jk")
         g = dm.projected_imports(g.withColumn("m_base", base), "m_base")
         g = dm.demand(dm.distance_factor(dm.market_tariff_advantage(g)))
         g = g.withColumn("row_weight", weight.cast("bigint"))
         return g.select(*self.scope, *GRID_COLUMNS)
 
-    @cached_property
-    def grid(self) -> DataFrame:
-        return self._stage(self.grid_lazy, "grid")
-
     @cached_property
     def supply_rows(self) -> DataFrame:
         """Grid rows whose exporter has a GDP row: the rows of the report."""
@@ -278,8 +300,7 @@ class PotentialModel:
         if cfg.row_level_ease:
             rows = pt.ease_of_trade(rows, cfg)
         rows = pt.unrealized_potential(pt.export_potential(rows, cfg), cfg)
-        extra = ["row_weight"] if cfg.repeated_supply_rows else []
+        extra = ["row_weight"] if cfg.repeated_supply_rows else ["recorded"]
         if cfg.observed_all_records:
-            records = mg.observed_records(self.inputs.facts, cfg)
-            rows = rows.drop("trade_value").join(records, ["exporter", "importer", "hs_code"], "left")
+            rows = rows.withColumn("record", F.explode_outer("trade_value")).withColumn("trade_value", F.col("record.trade_value"))
         return rows.select(*self.scope, *REPORT_COLUMNS, *extra, "supply")
