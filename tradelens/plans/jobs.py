@@ -502,7 +502,7 @@ def opportunity_backtest(spark: SparkSession, root: str, later_years: tuple[int,
 def trade_outside_model(spark: SparkSession, root: str) -> DataFrame:
     """Recorded exports the report can't assess, by exporter and what is missing."""
     m = model(spark, root)
-    return rp.trade_outside_model(m.observed, m.grid, m.report)
+    return rp.trade_outside_model(m.observed, m.grid.where("recorded"), m.report.where("recorded"))
 
 
 def growth_contributions(spark: SparkSession, root: str) -> DataFrame:
