@@ -41,7 +41,7 @@ def test_materialized_model_scans_the_facts_once(spark, sf_small):
 
 def test_grid_windows_reuse_the_product_partitioning(spark, sf_small):
     text = plan_text(jobs.model(spark, sf_small, materialize=False).grid)
-    # The (importer, product) window runs on the product-partitioned expansion: the only
+    # The (importer, product) statistics come from the product-partitioned expansion: the only
     # exchanges by hs_code are the two explicit repartitions of the small sides.
     assert text.count("hashpartitioning(hs_code#") >= 2
 
