@@ -7,6 +7,7 @@ import pytest
 
 from tests.model_inputs import worked_example
 from tradelens.config import literal, standard
+from tradelens.operators.cleaning import clean_trade
 from tradelens.operators.coverage import LookupRejected
 from tradelens.plans import jobs
 from tradelens.plans.model import PotentialModel
@@ -96,3 +97,7 @@ def test_session_batches_partition_discovery(spark):
     # Folder listing runs in at most a few tasks per core, not one task per partition folder.
     expected = DISCOVERY_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
     assert spark.conf.get(DISCOVERY_KEY) == str(expected)
+
+
+def test_cleaning_matches_each_number_once(spark, sf_small):
+    assert plan_text(clean_trade(jobs.raw_lines(spark, sf_small))).count("RLIKE") == 2  # the year and the value

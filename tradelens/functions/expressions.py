@@ -99,17 +99,30 @@ def is_missing(text: str | Column) -> Column:
     return text.isNull() | text.isin(*MISSING_TOKENS)
 
 
+# A column expression is evaluated anew wherever it is mentioned, so the checks and the casts below
+# stay apart: nested into each other they would match the pattern many times for every line.
+def is_number(text: str | Column) -> Column:
+    """Whether the text is a plain or exponent number that is finite."""
+    text = col(text)
+    return F.coalesce(text.rlike(NUMBER_PATTERN) & (F.abs(text.try_cast("double")) < _INF), F.lit(False))
+
+
+def is_year(text: str | Column) -> Column:
+    """Whether the text is an integral decimal number in the range of an int."""
+    text = col(text)
+    number = text.try_cast("double")
+    return F.coalesce(text.rlike(NUMBER_PATTERN) & (F.abs(number) < 2.0**31) & (number == F.floor(number)), F.lit(False))
+
+
 def parse_number(text: str | Column) -> Column:
     """Decimal text to double; NULL when the text is not a plain or exponent number or
     the number is not finite."""
-    text = col(text)
-    return F.when(text.rlike(NUMBER_PATTERN), finite(text.try_cast("double")))
+    return F.when(is_number(text), col(text).try_cast("double"))
 
 
 def parse_year(text: str | Column) -> Column:
     """Integral decimal text to int ('2021' and '2021.0' give 2021; '2021.5' gives NULL)."""
-    d = parse_number(text)
-    return F.when((d == F.floor(d)) & (F.abs(d) < 2.0**31), d.cast("int"))
+    return F.when(is_year(text), col(text).try_cast("double").cast("int"))
 
 
 def is_hs6(code: str | Column) -> Column:

@@ -21,6 +21,8 @@ from tradelens.functions.expressions import (
     WORLD_PARTNER,
     is_hs6,
     is_missing,
+    is_number,
+    is_year,
     parse_number,
     parse_year,
 )
@@ -77,7 +79,7 @@ def drop_incomplete(df: DataFrame, columns: tuple[str, ...] = PROJECTED_NAMES) -
 
 
 def unparseable(year: str = "ref_year", value: str = "value") -> Column:
-    return parse_year(year).isNull() | parse_number(value).isNull()
+    return ~is_year(year) | ~is_number(value)
 
 
 def cast_trade_types(df: DataFrame, on_error: str = "drop", year: str = "ref_year", value: str = "value") -> DataFrame:
@@ -136,9 +138,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 def clean_trade(lines: DataFrame, passthrough: tuple[str, ...] = ("source_file",)) -> DataFrame:
     """The whole keep rule: kept lines as typed facts plus ``passthrough`` columns."""
-    classified = classify_lines(lines)
-    keep = [c for c in passthrough if c in classified.columns]
-    return classified.where(F.col("reason").isNull()).select(*PROJECTED_NAMES, *keep)
+    projected = select_trade_columns(lines, passthrough)
+    kept = projected.where(rejection_reason().isNull())
+    # The filter has checked both texts, so they only need their type.
+    number = {c: F.col(c).try_cast("double") for c in ("ref_year", "value")}
+    return kept.withColumns(number | {"ref_year": number["ref_year"].try_cast("int")})
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
