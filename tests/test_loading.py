@@ -105,6 +105,15 @@ def test_files_older_than_the_last_one_are_ingested(spark, tmp_path):
     assert len(staged_rows(spark, target)) == 2
 
 
+def test_a_batch_adds_one_file_to_a_partition(spark, tmp_path):
+    landing, target = str(tmp_path / "landing"), tmp_path / "staged"
+    for name in "abc":
+        deliver(landing, f"exports/{name}.csv", ["2021,A,Export,B,520100,x,1,,,"], 1_700_000_000)
+    ingest.ingest_new_files(ingest.report_file_stream(spark, landing), str(target), str(tmp_path / "ck"))
+    assert len(staged_rows(spark, str(target))) == 3
+    assert len(list(target.rglob("*.parquet"))) == 1
+
+
 def test_loading_again_replaces_rows_and_quarantine(spark, sf_small, tmp_path):
     target = str(tmp_path / "load")
     loaded = jobs.export_load(spark, sf_small, target).count()

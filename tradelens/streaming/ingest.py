@@ -42,9 +42,13 @@ def report_file_stream(spark: SparkSession, landing: str, encoding: str = ENCODI
 
 
 def ingest_new_files(lines: DataFrame, target: str, checkpoint: str) -> None:
-    """Clean the lines of every file not yet ingested and append the rows to ``target``."""
+    """Clean the lines of every file not yet ingested and append the rows to ``target``.
+
+    The rows of a partition meet in one task, so that a batch adds one file to each partition it
+    holds, however its lines are spread over the files that arrived."""
     query = (
         clean_trade(lines, passthrough=("source_file",))
+        .repartition(*sinks.STAGED_PARTITIONS)
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .partitionBy(*sinks.STAGED_PARTITIONS)
