@@ -99,6 +99,24 @@ def test_pairs_at_the_threshold_around_a_common_passage(spark, monkeypatch, pass
     assert sum(found[2 * k + 1] == 2 * k for k in range(400)) >= 396
 
 
+def test_sets_that_share_many_nodes_are_paired_once(spark):
+    sets, nodes = range(20), range(30)
+    leaves = spark.createDataFrame([(n, v, v, 20) for n in nodes for v in sets], "node long, v long, label long, size long")
+    bits = [0] * (near_duplicates.SKETCH_BITS // 64)
+    sketches = spark.createDataFrame([(v, (9, bits)) for v in sets], "v long, me struct<n: long, bits: array<long>>")
+    pairs = near_duplicates._cross_pairs(leaves, sketches, 75)
+    assert Counter(map(tuple, pairs.collect())) == Counter((a, b) for a in sets for b in range(a + 1, 20))
+
+    def last_join(plan):
+        if plan.nodeName().endswith("Join"):
+            return plan
+        stage = plan.getClass().getSimpleName().endswith("QueryStageExec")
+        return last_join(plan.plan() if stage else plan.children().head())
+
+    join = last_join(pairs._jdf.queryExecution().executedPlan().executedPlan())
+    assert join.metrics().apply("numOutputRows").value() == 190
+
+
 def test_different_texts_stay_where_ids_are_missing_or_repeated(spark):
     rows = [(None, "one two three", "s"), (None, "four five six", "s"), (7, "red green blue", "s"), (7, "north south east", "s"), (8, "red green blue", "s")]
     kept = near_duplicates.without_near_duplicates(table(spark, rows)).collect()
