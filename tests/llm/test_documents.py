@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import weakref
 import zlib
 from collections import Counter, defaultdict
 
@@ -258,6 +259,17 @@ def test_tokens_of_words_match_those_of_whole_texts():
         assert b"".join(words[w] for w in text.split(" ")) == ids, text
 
 
+def test_packing_leaves_no_words_in_workers_that_go_on_to_other_work():
+    vocabulary = Tokenizer(models.WordLevel({"one": 5, "?": 0}, unk_token="?")).to_str()
+    words = packing.word_tokens(vocabulary)
+    assert words["one"] and packing.word_tokens(vocabulary) is words
+    for task in (toxicity._trigrams, near_duplicates._sketch(5)):
+        kept = weakref.ref(packing.word_tokens(vocabulary))
+        words = None
+        list(task(iter([])))
+        assert kept() is None
+
+
 def test_packing_is_gapless_and_whole(spark, tmp_path):
     names = ["[unk]", "[end]", *"abc", "ab", "!"]
     tokenizer = Tokenizer(models.BPE(vocab={w: k for k, w in enumerate(names)}, merges=[("a", "b")], unk_token="[unk]"))
