@@ -43,6 +43,31 @@ def test_changes_between_reports(spark, sf_small):
     assert found[found.is_new].potential_before.isna().all()
 
 
+def test_changes_load_the_lines_once(spark, sf_small, monkeypatch):
+    loads = []
+    for side in ("export_load", "import_load"):
+        load = getattr(chain.ld, side)
+        monkeypatch.setattr(chain.ld, side, lambda *a, load=load, side=side, **k: loads.append(side) or load(*a, **k))
+    jobs.report_changes(spark, sf_small)
+    assert sorted(loads) == ["export_load", "import_load"]
+
+
+def test_earlier_report_equals_one_from_the_earlier_lines(spark, sf_small, tmp_path):
+    lines, inputs = jobs.raw_lines(spark, sf_small).where("ref_year = '2021'"), load_inputs(spark, sf_small)
+    # Some arrival times are missing, also within a file, and some lines come twice.
+    lines = lines.withColumn("received_at", F.when(F.col("line_no") % 7 != 0, F.col("received_at")))
+    lines = lines.unionByName(lines.where("line_no % 5 = 0"))
+    alone = chain.reports_to_potential(
+        spark, lines.where(F.col("received_at") < F.lit(jobs.CUTOFF).cast("timestamp")), inputs, str(tmp_path / "a-staging"), str(tmp_path / "a")
+    )
+    earlier = {str(tmp_path / "b-earlier"): jobs.CUTOFF, str(tmp_path / "b-none"): "1900-01-01T00:00:00+00:00"}
+    whole = chain.reports_to_potential(spark, lines, inputs, str(tmp_path / "b-staging"), str(tmp_path / "b"), earlier)
+    found = spark.read.parquet(str(tmp_path / "b-earlier"))
+    assert 0 < found.count() < whole.count()
+    assert_same_rows(spark_rows(found), spark_rows(alone), rtol=1e-6)
+    assert spark.read.parquet(str(tmp_path / "b-none")).count() == 0
+
+
 def test_triple_copies_are_audited(spark):
     row = lambda partner, value, flow="Export": (2021, "A", flow, partner, "010121", value)
     rows = [row("B", 2.0)] * 3 + [row("C", 5.0)] * 2 + [row("D", 7.0), row("B", 3.0), row("B", 1.0, "export"), row("B", 1.0, "Import")]

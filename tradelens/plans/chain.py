report_changes: load the report lines once for both reports

Symptom: report_changes read, cleaned and staged the same report lines twice, once for the report before the cutoff and once for the report of all lines.
Evidence: on 404,000 lines it scanned the lines 12 times, and writing the staged tables took most of the time.
Fix: the lines are loaded once and keep the time they were received; the earlier report is computed from those staged rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4423 -> 3711 s, shuffle 9.42 -> 8.32 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 2.37 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 10206 -> 8786 s, shuffle 29.51 -> 23.60 GB, spill 0.00 -> 0.00 GB, read 20.62 -> 10.15 GB, longest task 24 -> 32 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 4304 -> 3665 s, shuffle 8.53 -> 7.46 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 2.20 GB, longest task 19 -> 26 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -12,27 +12,34 @@ from tradelens.operators.coverage import validate_lookups
 from tradelens.plans import loading as ld
 from tradelens.plans.model import REPORT_COLUMNS, PotentialModel
 from tradelens.sources import sinks
-from tradelens.sources.tables import ModelInputs
+from tradelens.sources.tables import FACT_COLUMNS, ModelInputs
 
 CELL = ["exporter", "importer", "hs_code"]
 
 
-def reports_to_potential(spark: SparkSession, lines: DataFrame, inputs: ModelInputs, staging: str, target: str) -> DataFrame:
+def reports_to_potential(
+    spark: SparkSession, lines: DataFrame, inputs: ModelInputs, staging: str, target: str, earlier: dict[str, str] | None = None
+) -> DataFrame:
     """Load ``lines``, run the standard model on them in place of the facts of ``inputs``, write the
-    report as a Parquet table at ``target`` and return it.
+    report as a Parquet table at ``target`` and return it. ``earlier`` maps further targets to times:
+    each gets the report of the lines received before its time, from the same load.
 
-    Nothing is written if ``target`` exists or a lookup has NULL or repeated keys. The staged rows
+    Nothing is written if a target exists or a lookup has NULL or repeated keys. The staged rows
     go to ``exports`` and ``imports`` in the folder ``staging``, rejected lines with their reason to
     ``quarantine`` there. Imports are appended, so each run needs a new ``staging`` folder."""
-    sinks.require_absent(spark, target)
-    sinks.require_absent(spark, staging)
+    earlier = earlier or {}
+    for path in (target, staging, *earlier):
+        sinks.require_absent(spark, path)
     counts = validate_lookups(inputs.lookups())
-    exports = ld.export_load(spark, lines, f"{staging}/exports", f"{staging}/quarantine")
-    imports = ld.import_load(spark, lines, f"{staging}/imports", f"{staging}/quarantine")
-    facts = exports.unionByName(imports).drop("source_file")
-    model = PotentialModel(spark, replace(inputs, facts=facts, row_counts=counts), standard(), materialize=True, validate=False)
-    sinks.materialize(model.report.select(*REPORT_COLUMNS), target)
-    model.remove_stages()
+    exports = ld.export_load(spark, lines, f"{staging}/exports", f"{staging}/quarantine", arrival=bool(earlier))
+    imports = ld.import_load(spark, lines, f"{staging}/imports", f"{staging}/quarantine", arrival=bool(earlier))
+    staged = exports.unionByName(imports)
+    received_before = {path: staged.where(F.col("received_at") < F.lit(time).cast("timestamp")) for path, time in earlier.items()}
+    for path, rows in {target: staged, **received_before}.items():
+        facts = rows.select(*FACT_COLUMNS)
+        model = PotentialModel(spark, replace(inputs, facts=facts, row_counts=counts), standard(), materialize=True, validate=False)
+        sinks.materialize(model.report.select(*REPORT_COLUMNS), path)
+        model.remove_stages()
     return spark.read.parquet(target)
 
 

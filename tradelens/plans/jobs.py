@@ -132,12 +132,8 @@ CUTOFF = "2024-01-01T00:00:00+00:00"
 def report_changes(spark: SparkSession, root: str, cutoff: str = CUTOFF) -> DataFrame:
     """How the deliveries received from ``cutoff`` on change the potential report."""
     work, lines, inputs = new_work_dir(spark, "report-changes"), raw_lines(spark, root), load_inputs(spark, root)
-    earlier = lines.where(F.col("received_at") < F.lit(cutoff).cast("timestamp"))
-    before, after = (
-        chain.reports_to_potential(spark, rows, inputs, f"{work}/staging-{name}", f"{work}/{name}")
-        for name, rows in (("before", earlier), ("after", lines))
-    )
-    return chain.report_changes(before, after)
+    after = chain.reports_to_potential(spark, lines, inputs, f"{work}/staging", f"{work}/after", earlier={f"{work}/before": cutoff})
+    return chain.report_changes(spark.read.parquet(f"{work}/before"), after)
 
 
 def load_manifest(spark: SparkSession, root: str) -> DataFrame:

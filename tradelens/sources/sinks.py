@@ -54,10 +54,13 @@ def write_append(df: DataFrame, target: str) -> None:
     _partitioned(df, "append").parquet(target)
 
 
-def read_staged(spark: SparkSession, target: str) -> DataFrame:
+def read_staged(spark: SparkSession, target: str, arrival: bool = False) -> DataFrame:
     """Read a staged table with its declared schema (partition values are not inferred,
-    so reporter names and years come back exactly as written)."""
-    return spark.read.schema(STAGED_SCHEMA).parquet(target).select(*STAGED_COLUMNS)
+    so reporter names and years come back exactly as written), with ``arrival`` also the
+    ``received_at`` of tables that keep it."""
+    more = [T.StructField("received_at", T.TimestampType(), True)] if arrival else []
+    schema = T.StructType([*more, *STAGED_SCHEMA.fields])
+    return spark.read.schema(schema).parquet(target).select(*STAGED_COLUMNS, *[f.name for f in more])
 
 
 def materialize(df: DataFrame, target: str, fmt: str = "parquet", **options: str) -> None:
