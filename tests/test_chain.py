@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.frames import assert_same_rows, spark_rows
 from tests.model_inputs import worked_example
+from tradelens.operators.cleaning import rejected_lines
 from tradelens.operators.coverage import LookupRejected, repeated_load_audit
 from tradelens.operators.reports import growth_contributions, opportunity_backtest, power_of_ten, supply_potential_summary
 from tradelens.plans import chain, jobs
@@ -52,6 +53,21 @@ def test_changes_load_the_lines_once(spark, sf_small, monkeypatch):
     assert sorted(loads) == ["export_load", "import_load"]
 
 
+def test_chain_notes_rejected_lines_of_both_sides_in_one_pass(spark, sf_small, tmp_path, monkeypatch):
+    passes, write = [], chain.ld.write_quarantine
+    monkeypatch.setattr(chain.ld, "write_quarantine", lambda lines, *a: passes.append(lines) or write(lines, *a))
+    lines, staging = jobs.raw_lines(spark, sf_small).where("ref_year NOT IN ('2017', '2018', '2019', '2020', '2022', '2023')"), str(tmp_path / "staging")
+    # Lines that belong to no side, or to no file, are not loaded.
+    odd = [lines.limit(3).withColumn("source_file", F.lit(name).cast("string")) for name in ("other/a.csv", None)]
+    lines = lines.unionByName(lines.where("line_no % 3 = 0"))  # some lines come twice
+    chain.reports_to_potential(spark, lines.unionByName(odd[0]).unionByName(odd[1]), load_inputs(spark, sf_small), staging, str(tmp_path / "report"))
+    assert len(passes) == 1
+    sides = chain.ld.side_lines(lines, "exports").unionByName(chain.ld.side_lines(lines, "imports"))
+    found = spark_rows(read_quarantine(spark, f"{staging}/quarantine"))
+    assert len(found) > 0
+    assert_same_rows(found, spark_rows(rejected_lines(sides)))
+
+
 def test_earlier_report_equals_one_from_the_earlier_lines(spark, sf_small, tmp_path):
     lines, inputs = jobs.raw_lines(spark, sf_small).where("ref_year = '2021'"), load_inputs(spark, sf_small)
     # Some arrival times are missing, also within a file, and some lines come twice.

@@ -31,8 +31,9 @@ def reports_to_potential(
     for path in (target, staging, *earlier):
         sinks.require_absent(spark, path)
     counts = validate_lookups(inputs.lookups())
-    exports = ld.export_load(spark, lines, f"{staging}/exports", f"{staging}/quarantine", arrival=bool(earlier))
-    imports = ld.import_load(spark, lines, f"{staging}/imports", f"{staging}/quarantine", arrival=bool(earlier))
+    exports = ld.export_load(spark, lines, f"{staging}/exports", arrival=bool(earlier))
+    imports = ld.import_load(spark, lines, f"{staging}/imports", arrival=bool(earlier))
+    ld.write_quarantine(ld.loaded_lines(lines), f"{staging}/quarantine")  # both sides in one pass
     staged = exports.unionByName(imports)
     received_before = {path: staged.where(F.col("received_at") < F.lit(time).cast("timestamp")) for path, time in earlier.items()}
     for path, rows in {target: staged, **received_before}.items():
