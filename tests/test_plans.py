@@ -5,10 +5,12 @@ import io
 
 import pytest
 
+from tests.frames import assert_same_rows, spark_rows
 from tests.model_inputs import worked_example
 from tradelens.config import literal, standard
 from tradelens.operators.cleaning import clean_trade
 from tradelens.operators.coverage import LookupRejected
+from tradelens.operators.grid import expansion_rows
 from tradelens.plans import jobs
 from tradelens.plans.model import PotentialModel
 from tradelens.session import DISCOVERY_KEY, DISCOVERY_TASKS_PER_CORE
@@ -69,6 +71,18 @@ def test_report_streams_grid_rows_without_sorting_or_writing_them(spark, sf_smal
     assert report.count("hashpartitioning(exporter#") <= 1  # only the sums for the ease of each pair
 
 
+@pytest.mark.parametrize("cfg", [standard(), standard(all_base_years=True, lookup_base_year=2021)], ids=["one year", "all years"])
+def test_report_sums_the_trade_of_pairs_once(spark, cfg):
+    data = worked_example(spark)
+    # Names may be missing, rows may come twice, and a year may lack imports.
+    odd = [(2021, None, "Export", "C", "010121", 5.0), (2021, "A", "Export", None, "010121", 5.0), (2021, None, "Import", "A", "010121", 5.0), (2020, "A", "Export", "C", "010121", 5.0)]
+    data.facts = data.facts.unionByName(data.facts.limit(3)).unionByName(spark.createDataFrame(odd, data.facts.schema))
+    staged, lazy = (PotentialModel(spark, data, cfg, materialize=m) for m in (True, False))
+    assert "/base" not in plan_text(staged.report)  # reads the staged sides and pairs only
+    assert expansion_rows(staged.ik_side, staged.jk_side, cfg) == expansion_rows(staged.v_ik, staged.v_jk, cfg) > 0
+    assert_same_rows(spark_rows(staged.report), spark_rows(lazy.report))
+
+
 def test_trade_totals_do_not_need_sound_lookups(spark):
     data = worked_example(spark)
     data.gdp = data.gdp.unionByName(data.gdp.limit(1))

@@ -195,11 +195,13 @@ class PotentialModel:
     # -- pair side ------------------------------------------------------------------
     @cached_property
     def pairs(self) -> DataFrame:
-        return dm.pair_distances(self.v_ij, self.inputs.geo, self.cfg, self.counts.get("country_geo"))
+        """``v_ij`` with distances, one row per trading pair; staged since its count, the grid and
+        the ease of trade all read it."""
+        return self._stage(dm.pair_distances(self.v_ij, self.inputs.geo, self.cfg, self.counts.get("country_geo")), "pairs")
 
     @cached_property
     def pair_count(self) -> int:
-        return self.v_ij.count()
+        return self.pairs.count()
 
     @property
     def broadcast_pairs(self) -> bool:
@@ -227,7 +229,9 @@ class PotentialModel:
 
     @cached_property
     def partitions(self) -> int:
-        rows = gr.expansion_rows(self.v_ik, self.v_jk, self.cfg)
+        # The staged sides have the same keys as the totals, without summing the trade again.
+        ik, jk = (self.ik_side, self.jk_side) if self.materialize else (self.v_ik, self.v_jk)
+        rows = gr.expansion_rows(ik, jk, self.cfg)
         return gr.grid_partitions(rows, self.cfg, self.spark.sparkContext.defaultParallelism)
 
     def _expand(self, pairs: DataFrame, ik: DataFrame | None = None, jk: DataFrame | None = None) -> DataFrame:
@@ -241,7 +245,7 @@ class PotentialModel:
 
     @cached_property
     def s_ij(self) -> DataFrame:
-        return gr.pair_sums(self._expand(self.v_ij), self.cfg)
+        return gr.pair_sums(self._expand(self.pairs), self.cfg)
 
     @cached_property
     def pair_side(self) -> DataFrame:
@@ -259,7 +263,7 @@ class PotentialModel:
         cfg = self.cfg
         if not (cfg.repeated_supply_rows or cfg.share_over_grid_rows or cfg.tariff_mean_over_grid_rows):
             return self.ik_side.withColumn("n_ik", F.lit(None).cast("bigint"))
-        counts = gr.exporter_product_counts(self._expand(self.v_ij), cfg)
+        counts = gr.exporter_product_counts(self._expand(self.pairs), cfg)
         side = self.ik_side.join(counts, [*self.scope, "exporter", "hs_code"])
         if cfg.share_over_grid_rows:
             side = sp.market_share(side, cfg, F.col("n_ik"))
@@ -290,7 +294,7 @@ class PotentialModel:
         den = pt.ease_denominator(pt.ease_terms(self.supply_rows, self.cfg), self.cfg)
         if self.cfg.row_level_ease:
             return den
-        return pt.pair_ease(den.join(self.v_ij, [*self.scope, *gr.PAIR]))
+        return pt.pair_ease(den.join(self.pairs.select(*self.scope, *gr.PAIR, "v_ij"), [*self.scope, *gr.PAIR]))
 
     @cached_property
     def report(self) -> DataFrame:
